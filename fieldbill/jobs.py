@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldbill.plans import reports
+from fieldbill.plans import audit, reports, turnaround
 from fieldbill.session import prepare
 from fieldbill.sources.tables import read_table
 
@@ -93,3 +93,181 @@ def combined_monthly_by_buyer_wide(spark: SparkSession, tables_dir: str) -> Data
 def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly ticket report in its published order, with positions."""
     return reports.order_report(ticket_monthly_kpis(spark, tables_dir))
+
+
+# Legacy turnaround reports ---------------------------------------------------
+
+def latest_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently ingested logged version per ticket number."""
+    t = _tables(spark, tables_dir)
+    return turnaround.latest_tickets(t("ticket_log"))
+
+
+def latest_invoice_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently ingested logged row per invoice number and status."""
+    t = _tables(spark, tables_dir)
+    return turnaround.latest_invoice_statuses(t("invoice_log"))
+
+
+def active_invoice_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged invoice rows that are neither cancelled nor disputed."""
+    t = _tables(spark, tables_dir)
+    return turnaround.active_invoice_events(t("invoice_log"))
+
+
+def _ticket_turnaround(spark, tables_dir, dims, monthly=False):
+    t = _tables(spark, tables_dir)
+    return turnaround.ticket_turnaround(turnaround.latest_tickets(t("ticket_log")), dims, monthly)
+
+
+def ticket_turnaround_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per supplier id and channel."""
+    return _ticket_turnaround(spark, tables_dir, ["supplier_duns"])
+
+
+def ticket_turnaround_by_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per buyer id and channel."""
+    return _ticket_turnaround(spark, tables_dir, ["buyer_duns"])
+
+
+def ticket_turnaround_by_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per supplier id, buyer id and channel."""
+    return _ticket_turnaround(spark, tables_dir, ["supplier_duns", "buyer_duns"])
+
+
+def ticket_turnaround_supplier_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per supplier id, channel and month of submission."""
+    return _ticket_turnaround(spark, tables_dir, ["supplier_duns"], monthly=True)
+
+
+def ticket_turnaround_buyer_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per buyer id, channel and month of submission."""
+    return _ticket_turnaround(spark, tables_dir, ["buyer_duns"], monthly=True)
+
+
+def supplier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical supplier name per supplier id over the latest logged tickets."""
+    t = _tables(spark, tables_dir)
+    return turnaround.supplier_names(turnaround.latest_tickets(t("ticket_log")))
+
+
+def buyer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical buyer name per buyer id over the latest logged tickets."""
+    t = _tables(spark, tables_dir)
+    return turnaround.buyer_names(turnaround.latest_tickets(t("ticket_log")))
+
+
+def _named(spark, tables_dir, dims, monthly=False):
+    t = _tables(spark, tables_dir)
+    latest = turnaround.latest_tickets(t("ticket_log"))
+    report = turnaround.ticket_turnaround(latest, dims, monthly)
+    lookups = []
+    if "supplier_duns" in dims:
+        lookups.append((turnaround.supplier_names(latest), "supplier_duns", "supplier"))
+    if "buyer_duns" in dims:
+        lookups.append((turnaround.buyer_names(latest), "buyer_duns", "buyer"))
+    return turnaround.with_names(report, *lookups)
+
+
+def ticket_turnaround_by_supplier_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per supplier id and channel, with the supplier's name."""
+    return _named(spark, tables_dir, ["supplier_duns"])
+
+
+def ticket_turnaround_by_buyer_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per buyer id and channel, with the buyer's name."""
+    return _named(spark, tables_dir, ["buyer_duns"])
+
+
+def ticket_turnaround_by_pair_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy ticket turnaround per supplier and buyer id, with both names."""
+    return _named(spark, tables_dir, ["supplier_duns", "buyer_duns"])
+
+
+def ticket_turnaround_supplier_monthly_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy monthly ticket turnaround per supplier id, with the supplier's name."""
+    return _named(spark, tables_dir, ["supplier_duns"], monthly=True)
+
+
+def ticket_turnaround_buyer_monthly_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy monthly ticket turnaround per buyer id, with the buyer's name."""
+    return _named(spark, tables_dir, ["buyer_duns"], monthly=True)
+
+
+def invoice_turnaround_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy invoice turnaround per supplier name, channel and month of status date."""
+    t = _tables(spark, tables_dir)
+    return turnaround.invoice_turnaround(turnaround.latest_invoice_statuses(t("invoice_log")))
+
+
+def invoice_supplier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical supplier name per supplier id over the latest logged invoice statuses."""
+    t = _tables(spark, tables_dir)
+    return turnaround.invoice_supplier_names(
+        turnaround.latest_invoice_statuses(t("invoice_log")))
+
+
+def invoice_turnaround_monthly_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy invoice turnaround per supplier id, with the supplier's canonical name."""
+    t = _tables(spark, tables_dir)
+    latest = turnaround.latest_invoice_statuses(t("invoice_log"))
+    report = turnaround.invoice_turnaround(latest, by="supplier_duns")
+    return turnaround.with_names(
+        report, (turnaround.invoice_supplier_names(latest), "supplier_duns", "supplier"))
+
+
+# Audits ----------------------------------------------------------------------
+
+def resubmitted_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets whose number occurs more than once, with group size and creation order."""
+    t = _tables(spark, tables_dir)
+    return audit.resubmitted_tickets(t("ticket_store"))
+
+
+def resubmitted_tickets_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resubmission audit by join; NULL ticket numbers drop out."""
+    t = _tables(spark, tables_dir)
+    return audit.resubmitted_tickets_joined(t("ticket_store"))
+
+
+def duplicate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets sharing number and creation time, joined back to every row of the number."""
+    t = _tables(spark, tables_dir)
+    return audit.duplicate_tickets(t("ticket_store"))
+
+
+def resubmission_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus repeats of ticket numbers."""
+    t = _tables(spark, tables_dir)
+    return audit.resubmission_count(t("ticket_store"))
+
+
+def surplus_bridge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bridge rows repeating a pair already present."""
+    t = _tables(spark, tables_dir)
+    return audit.surplus_bridge_rows(t("ticket_invoice_links"))
+
+
+def singleton_bridge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bridge pairs seen exactly once."""
+    t = _tables(spark, tables_dir)
+    return audit.singleton_bridge_rows(t("ticket_invoice_links"))
+
+
+def dedupe_ticket_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bridge with repeated pairs removed, lowest id kept."""
+    t = _tables(spark, tables_dir)
+    return audit.dedupe_ticket_invoices(t("ticket_invoice_links"))
+
+
+def flipped_ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket matches against the external invoice ledger per supplier and buyer."""
+    t = _tables(spark, tables_dir)
+    return audit.flipped_ticket_counts(t("ticket_store"), t("ledger_invoices"))
+
+
+def reconcile_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven distinct reconciliation counts per supplier and buyer."""
+    t = _tables(spark, tables_dir)
+    return audit.reconcile_ledgers(t("ticket_store"), t("ticket_invoice_links"),
+                                   t("ledger_tickets"), t("ledger_invoices"))
