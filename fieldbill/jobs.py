@@ -8,10 +8,20 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from fieldbill.plans import audit, reports, turnaround
-from fieldbill.session import prepare
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldbill.functions import CHANNEL_RULES, channel, parse_ticket_time
+from fieldbill.operators import constraints, merge, normalize, parties, quarantine
+from fieldbill.plans import audit, ingest, reports, turnaround, views
+from fieldbill.schemas import (INVOICE_DATA, INVOICE_KEY, INVOICE_TABLE, TICKET_GUARDED,
+                               TICKET_GUARDED_STORED)
+from fieldbill.session import prepare, run_dir
+from fieldbill.sources import archive as archive_source
+from fieldbill.sources import export, logs, receipts, workbooks
+from fieldbill.sources.receipts import DOCUMENT_IDENTITY, FETCH_ORDER
 from fieldbill.sources.tables import read_table
 
 
@@ -271,3 +281,387 @@ def reconcile_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return audit.reconcile_ledgers(t("ticket_store"), t("ticket_invoice_links"),
                                    t("ledger_tickets"), t("ledger_invoices"))
+
+
+# Receipt documents -----------------------------------------------------------
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _docs(t) -> DataFrame:
+    return normalize.distinct_documents(ingest.fetched_documents(t("receipt_docs")),
+                                        DOCUMENT_IDENTITY)
+
+
+def flatten_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt documents flattened to ticket text columns, one row per link."""
+    t = _tables(spark, tables_dir)
+    return normalize.flatten_receipts(_docs(t), DOCUMENT_IDENTITY)
+
+
+def extract_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creation, cancellation and last-dispute details per document."""
+    t = _tables(spark, tables_dir)
+    acts = normalize.extract_actions(F.col("actions"))
+    return _docs(t).select(*DOCUMENT_IDENTITY, *[v.alias(k) for k, v in acts.items()])
+
+
+def enforce_ticket_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed times and amount per document."""
+    t = _tables(spark, tables_dir)
+    docs = _docs(t)
+    return docs.select(*DOCUMENT_IDENTITY, *[v.alias(k) for k, v in
+                                             normalize.enforce_ticket_schema(docs).items()])
+
+
+def normalize_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw channel value seen, mapped under each of the four channel rules."""
+    t = _tables(spark, tables_dir)
+    raw = (t("receipt_docs").select(F.col("submissionSource").alias("raw_value"))
+           .unionByName(t("ticket_log").select(F.col("submission_source").alias("raw_value")))
+           .unionByName(t("workbook_lines").select(F.col("submission_type").alias("raw_value")))
+           .unionByName(t("invoice_log").select(F.col("submission_type").alias("raw_value")))
+           .distinct())
+    return raw.select("raw_value", *[channel("raw_value", rule).alias(rule)
+                                     for rule in CHANNEL_RULES])
+
+
+def split_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (receipt, invoice number) pairs from the stored tickets' lists."""
+    t = _tables(spark, tables_dir)
+    return normalize.split_invoice_numbers(t("ticket_store"))
+
+
+def extract_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier and buyer ids with names from the documents, suppliers first."""
+    t = _tables(spark, tables_dir)
+    return normalize.extract_parties(_docs(t), FETCH_ORDER)
+
+
+def merge_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parties to add: extracted ids not yet registered."""
+    t = _tables(spark, tables_dir)
+    return merge.add_unseen_parties(t("party_registry"),
+                                    normalize.extract_parties(_docs(t), FETCH_ORDER))
+
+
+def merge_ticket_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bridge pairs to add from the documents' invoice lists."""
+    t = _tables(spark, tables_dir)
+    docs = _docs(t)
+    return merge.add_absent_pairs(t("ticket_invoice_links"),
+                                  ingest.bridge_candidates(docs, t("ticket_store")))
+
+
+def _upsert(spark, tables_dir, guarded):
+    t = _tables(spark, tables_dir)
+    changes = ingest.mergeable(ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, _now()))
+    return merge.upsert_tickets(t("ticket_store"), changes, ingest.TICKET_CHANGE_ORDER, guarded)
+
+
+def upsert_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched versions merged into the ticket table, all 19 guarded columns."""
+    return _upsert(spark, tables_dir, TICKET_GUARDED)
+
+
+def upsert_tickets_three_guards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticket merge as the stored upsert behaves: three guarded columns."""
+    return _upsert(spark, tables_dir, TICKET_GUARDED_STORED)
+
+
+def stamp_audit_columns(spark: SparkSession, tables_dir: str,
+                        as_of: dt.datetime | None = None) -> DataFrame:
+    """Creation and last-change times of the merged tickets."""
+    t = _tables(spark, tables_dir)
+    as_of = as_of or _now()
+    changes = ingest.mergeable(ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, as_of))
+    stored = t("ticket_store")
+    after = merge.upsert_tickets(stored, changes, ingest.TICKET_CHANGE_ORDER)
+    return merge.stamp_audit_columns(stored, after, F.lit(as_of)).select(
+        "receipt_id", "created_at", "last_updated")
+
+
+def incremental_ticket_window(spark: SparkSession, tables_dir: str,
+                              as_of: dt.date | None = None,
+                              lookback_days: int = receipts.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Documents last acted on in the lookback window before the run date.
+
+    Without ``as_of``, the run date is the UTC date of the latest parsable
+    last-action time, so the window covers the most recent week of activity.
+    """
+    t = _tables(spark, tables_dir)
+    docs = t("receipt_docs")
+    if as_of is None:
+        latest = F.max(F.to_date(parse_ticket_time("lastActionDatetime")))
+        as_of = docs.agg(latest).first()[0] or dt.date.today()
+    return receipts.incremental_window(docs, as_of, lookback_days)
+
+
+def backfill_fetch_requests(spark: SparkSession, tables_dir: str,
+                            start_date: dt.date = dt.date(2024, 1, 15),
+                            end_date: dt.date = dt.date(2025, 6, 10)) -> DataFrame:
+    """Historical fetch plan: one window per supplier and calendar month."""
+    t = _tables(spark, tables_dir)
+    return receipts.backfill_requests(t("party_registry"), start_date, end_date)
+
+
+def check_ticket_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations of the conformed document rows."""
+    t = _tables(spark, tables_dir)
+    conformed = ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, _now())
+    return constraints.ticket_violations(conformed, DOCUMENT_IDENTITY + ["link_index"])
+
+
+def check_party_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations of the party table."""
+    t = _tables(spark, tables_dir)
+    return constraints.party_violations(t("party_registry"))
+
+
+def check_bridge_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations of the bridge table."""
+    t = _tables(spark, tables_dir)
+    return constraints.bridge_violations(t("ticket_invoice_links"), t("ticket_store"))
+
+
+# Archive, replay and logs ----------------------------------------------------
+
+def _archive(t):
+    return ingest.archived_documents(t("receipt_archive").select("file_name", "payload"))
+
+
+def parse_receipt_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved responses parsed into documents; unparsable files are quarantined."""
+    t = _tables(spark, tables_dir)
+    docs, rejects = _archive(t)
+    quarantine.append_rejects(rejects, f"{run_dir(spark, 'parse_receipt_archive')}/rejects")
+    return docs.select("file_name", "position", "supplier_duns", "file_time",
+                       F.col("itemID").alias("receipt_id"),
+                       F.col("invoiceNumber").alias("invoice_number"),
+                       F.col("lastActionDatetime").alias("last_action_text"))
+
+
+def backfill_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tickets whose invoice number the latest archived document overwrites.
+
+    Writes the ticket table with the numbers replaced.
+    """
+    t = _tables(spark, tables_dir)
+    docs, _ = _archive(t)
+    stored = t("ticket_store")
+    latest = ingest.replay_archive(stored, docs)
+    out = run_dir(spark, "backfill_invoice_numbers")
+    merge.apply_invoice_numbers(stored, latest).drop("changed").write.parquet(f"{out}/tickets")
+    return merge.backfill_invoice_numbers(stored, latest)
+
+
+def replay_receipt_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive replay: invoice numbers backfilled and absent bridge pairs added.
+
+    Writes the updated ticket table, the bridge additions and the rejects.
+    """
+    t = _tables(spark, tables_dir)
+    docs, rejects = _archive(t)
+    stored, links = t("ticket_store"), t("ticket_invoice_links")
+    out = run_dir(spark, "replay_receipt_archive")
+    quarantine.append_rejects(rejects, f"{out}/rejects")
+    updated = merge.apply_invoice_numbers(stored, ingest.replay_archive(stored, docs))
+    updated.drop("changed").write.parquet(f"{out}/tickets")
+    ingest.replay_bridge_additions(links, stored, docs).write.parquet(f"{out}/bridge_added")
+    written = spark.read.parquet(f"{out}/tickets")
+    changed = updated.select("receipt_id", "changed")
+    return written.select("receipt_id", "invoice_number").join(changed, "receipt_id")
+
+
+def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected input: broken archive files, incomplete workbooks, bad documents."""
+    t = _tables(spark, tables_dir)
+    _, archive_rejects = _archive(t)
+    _, workbook_rejects = workbooks.read_workbook_rows(t("workbooks"), t("workbook_lines"))
+    docs = _docs(t)
+    doc_rejects = quarantine.document_rejects(docs, normalize.document_rejections(docs))
+    found = quarantine.rejects(archive_rejects, workbook_rejects, doc_rejects)
+    path = f"{run_dir(spark, 'quarantine_rejects')}/rejects"
+    quarantine.append_rejects(found, path)
+    return spark.read.parquet(path)
+
+
+def archive_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw response per fetch written to the archive before any cleaning."""
+    t = _tables(spark, tables_dir)
+    responses = archive_source.documents_for_archive(_docs(t))
+    archive_source.write_archive(responses, f"{run_dir(spark, 'archive')}/receipts")
+    return responses.select("fetch_id", "file_name", "supplier_duns", "fetched_at",
+                            "document_count")
+
+
+def append_ticket_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append this ingest's conformed rows, raw channel kept, to the ticket log."""
+    t = _tables(spark, tables_dir)
+    docs = ingest.fetched_documents(t("receipt_docs"))
+    rows = ingest.ticket_log_rows(docs, DOCUMENT_IDENTITY, _now())
+    path = f"{run_dir(spark, 'logs')}/ticket_log"
+    logs.append_log(rows, path)
+    return logs.read_log(spark, path).select(
+        "fetch_id", "position", "receipt_id", "href", "submission_source",
+        "last_action_timestamp")
+
+
+# Workbooks -------------------------------------------------------------------
+
+def read_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows of the uploaded workbooks, stamped with the report's supplier."""
+    t = _tables(spark, tables_dir)
+    rows, rejects = workbooks.read_workbook_rows(t("workbooks"), t("workbook_lines"))
+    quarantine.append_rejects(rejects, f"{run_dir(spark, 'read_workbook_rows')}/rejects")
+    return rows.drop("uploaded_at")
+
+
+def normalize_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook rows renamed to invoice columns with blank buyers replaced."""
+    t = _tables(spark, tables_dir)
+    rows, _ = workbooks.read_workbook_rows(t("workbooks"), t("workbook_lines"))
+    return normalize.normalize_invoices(rows.drop("uploaded_at"))
+
+
+def enforce_invoice_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed dates and amount of every workbook line."""
+    t = _tables(spark, tables_dir)
+    lines = t("workbook_lines")
+    return normalize.enforce_invoice_schema(lines).select(
+        "file_id", "row_no", "invoice_date", "status_date", "amount")
+
+
+def resolve_party_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier and buyer ids of the workbook rows, by exact registered name."""
+    t = _tables(spark, tables_dir)
+    rows, _ = workbooks.read_workbook_rows(t("workbooks"), t("workbook_lines"))
+    return parties.resolve_party_ids(rows, t("party_registry")).select(
+        "file_id", "row_no", "supplier", "supplier_duns", "buyer", "buyer_duns")
+
+
+def check_invoice_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations of the normalised invoice rows; violators are quarantined."""
+    t = _tables(spark, tables_dir)
+    rows, _ = ingest.invoice_rows(t("workbooks"), t("workbook_lines"), t("party_registry"),
+                                  _now())
+    found = constraints.invoice_violations(rows)
+    quarantine.append_rejects(
+        quarantine.violation_rejects(found, "workbook_lines", ["file_id", "row_no"]),
+        f"{run_dir(spark, 'check_invoice_constraints')}/rejects")
+    return found
+
+
+def upsert_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook rows merged into the invoice table, latest status date winning."""
+    t = _tables(spark, tables_dir)
+    as_of = _now()
+    rows, _ = ingest.invoice_rows(t("workbooks"), t("workbook_lines"), t("party_registry"),
+                                  as_of)
+    stored = t("invoice_store")
+    merged = merge.upsert_invoices(stored, rows.where(F.col("invoice_number").isNotNull()),
+                                   ingest.INVOICE_CHANGE_ORDER)
+    return merge.stamp_audit_columns(stored, merged, F.lit(as_of), key=INVOICE_KEY,
+                                     data=INVOICE_DATA).select(*INVOICE_TABLE)
+
+
+def append_invoice_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the workbooks' normalised rows, raw submission type kept, to the invoice log."""
+    t = _tables(spark, tables_dir)
+    rows, _ = ingest.invoice_rows(t("workbooks"), t("workbook_lines"), t("party_registry"),
+                                  _now(), raw_channel=True)
+    path = f"{run_dir(spark, 'logs')}/invoice_log"
+    logs.append_log(rows.select("file_id", "row_no", *INVOICE_DATA), path)
+    return logs.read_log(spark, path).select(
+        "file_id", "row_no", "invoice_number", "supplier", "buyer", "supplier_duns",
+        "status_date", "amount", "submission_type")
+
+
+# Ingest flows ----------------------------------------------------------------
+
+def _write_ticket_ingest(spark, result: ingest.TicketIngest, out: str) -> DataFrame:
+    quarantine.append_rejects(
+        quarantine.rejects(result.rejects, quarantine.violation_rejects(
+            result.violations, "receipt_docs", DOCUMENT_IDENTITY + ["link_index"])),
+        f"{out}/rejects")
+    result.tickets.write.parquet(f"{out}/tickets")
+    result.bridge_added.write.mode("append").parquet(f"{out}/bridge_added")
+    result.parties_added.write.mode("append").parquet(f"{out}/parties_added")
+    return spark.read.parquet(f"{out}/tickets")
+
+
+def ingest_ticket_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly ticket ingest of the fetched documents into tickets, bridge and parties.
+
+    Archives each raw response, conforms and validates the documents,
+    quarantines rejects, writes the merged ticket table and appends the new
+    bridge pairs and parties.  Returns the new ticket table.
+    """
+    t = _tables(spark, tables_dir)
+    out = run_dir(spark, "ingest_ticket_fetch")
+    as_of = _now()
+    docs = ingest.fetched_documents(t("receipt_docs"))
+    distinct = normalize.distinct_documents(docs, DOCUMENT_IDENTITY)
+    archive_source.write_archive(archive_source.documents_for_archive(distinct),
+                                 f"{out}/archive")
+    result = ingest.ingest_tickets(t("ticket_store"), t("ticket_invoice_links"),
+                                   t("party_registry"), docs, DOCUMENT_IDENTITY, as_of)
+    return _write_ticket_ingest(spark, result, out)
+
+
+def ingest_invoice_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice report ingest of the uploaded workbooks into the invoice table.
+
+    Rejects incomplete files, quarantines rows without an invoice number and
+    rows breaking constraints, writes the merged invoice table and returns it.
+    """
+    t = _tables(spark, tables_dir)
+    out = run_dir(spark, "ingest_invoice_workbooks")
+    result = ingest.ingest_invoices(t("invoice_store"), t("workbooks"), t("workbook_lines"),
+                                    t("party_registry"), _now())
+    quarantine.append_rejects(
+        quarantine.rejects(result.rejects, quarantine.violation_rejects(
+            result.violations, "workbook_lines", ["file_id", "row_no"])), f"{out}/rejects")
+    result.invoices.write.parquet(f"{out}/invoices")
+    return spark.read.parquet(f"{out}/invoices")
+
+
+def rebuild_tickets_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current ticket table rebuilt from the legacy log, written as a new snapshot."""
+    t = _tables(spark, tables_dir)
+    out = run_dir(spark, "rebuild_tickets_from_log")
+    ingest.rebuild_tickets(t("ticket_log")).write.parquet(f"{out}/tickets")
+    return spark.read.parquet(f"{out}/tickets")
+
+
+def evolve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy ticket log read under the current ticket table's wider schema.
+
+    Log files stay as written; the audit columns they lack read as NULL.  The
+    log is appended to a dataset alongside current rows, and reading it with
+    ``mergeSchema`` shows the old rows with NULL in the new columns.
+    """
+    t = _tables(spark, tables_dir)
+    path = f"{run_dir(spark, 'evolve_table')}/tickets"
+    logs.append_log(t("ticket_log"), path)
+    logs.append_log(t("ticket_store"), path)
+    return merge.evolve_table(logs.read_log(spark, path), t("ticket_store"))
+
+
+def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly ticket report written as CSV with a header, read back typed."""
+    report = ticket_monthly_kpis(spark, tables_dir)
+    path = f"{run_dir(spark, 'export_report_csv')}/ticket_monthly_kpis"
+    export.write_csv(report, path)
+    return export.read_csv(spark, path, report.schema)
+
+
+def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the nine current and seventeen legacy reports as SQL views.
+
+    Returns each view's name and row count, computed by SQL over the views.
+    """
+    prepare(spark)
+    names = views.publish_views(spark, tables_dir)
+    return views.view_row_counts(spark, names)
