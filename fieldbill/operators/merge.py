@@ -20,17 +20,23 @@ from fieldbill.schemas import (INVOICE_DATA, INVOICE_GUARDED, INVOICE_KEY, TICKE
 
 _ARRIVAL = "_arrival"
 
+#: Hidden columns that make a merged table mergeable again in any order: the
+#: arrival of each key's first row and of its current winner.
+TICKET_STATE = ["_first_arrival", "_winner_arrival"]
+#: For invoices: the first row's arrival, whether its date was NULL (which
+#: freezes the key), its guarded values, and the best dated row so far.
+INVOICE_STATE = ["_first_arrival", "_first_frozen", "_first_guarded", "_best", "_best_guarded"]
 
-def _arrivals(stored: DataFrame, changes: DataFrame, columns: Sequence[str],
-              change_order: Sequence[str]) -> DataFrame:
-    """Stored rows and changes in one frame with a sortable ``_arrival`` struct.
 
-    Stored rows come first (batch 0); changes follow in ``change_order``.
-    """
+def stored_arrival(changes: DataFrame, change_order: Sequence[str]) -> Column:
+    """The arrival of stored rows: before every change (batch 0)."""
     nulls = [F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in change_order]
-    s = stored.select(*columns, F.struct(F.lit(0).alias("_b"), *nulls).alias(_ARRIVAL))
-    order = F.struct(F.lit(1).alias("_b"), *[F.col(c).alias(c) for c in change_order])
-    return s.unionByName(changes.select(*columns, order.alias(_ARRIVAL)))
+    return F.struct(F.lit(0).alias("_b"), *nulls)
+
+
+def change_arrival(change_order: Sequence[str]) -> Column:
+    """The arrival of changes: after stored rows (batch 1), in ``change_order``."""
+    return F.struct(F.lit(1).alias("_b"), *[F.col(c).alias(c) for c in change_order])
 
 
 def _descending(version: Column) -> Column:
@@ -38,28 +44,37 @@ def _descending(version: Column) -> Column:
     return F.coalesce(-F.unix_micros(version), F.lit(2 ** 63 - 1))
 
 
-def versioned_merge(rows: DataFrame, key: Sequence[str], columns: Sequence[str],
-                    guarded: Sequence[str], version: str) -> DataFrame:
-    """Fold ``rows`` per key in ``_arrival`` order; one output row per key.
+def ticket_state(rows: DataFrame, arrival: Column,
+                 extra: Sequence[str] = ()) -> DataFrame:
+    """Ticket rows as merge state: each row is its own first row and winner."""
+    return rows.select(*TICKET_DATA, *extra, arrival.alias("_first_arrival"),
+                       arrival.alias("_winner_arrival"))
+
 
-    The first row by arrival supplies every column not in ``guarded``.  The
-    winner has the greatest ``version``, the earliest arrival winning ties, so
-    only a strictly newer version replaces; guarded columns take the winner's
-    values, NULLs included.  ``min_by`` of (reversed version, arrival) picks
-    that row in one partial-aggregating pass.
+def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED,
+                       extra: Sequence[str] = ()) -> DataFrame:
+    """Merge ticket state rows per ``receipt_id``; the result is state again.
+
+    The first row (least first arrival) supplies every column not in
+    ``guarded``; the winner (greatest ``last_action_timestamp``, earliest
+    arrival on ties) supplies the guarded columns, NULLs included.  Both picks
+    are ``min_by`` aggregations, associative and combinable on the map side,
+    so merging batch by batch gives the same table as merging all at once.
+    ``extra`` columns travel with the first row.
     """
-    key = list(key)
-    others = [c for c in columns if c not in key and c not in guarded]
-    arrival = F.col(_ARRIVAL)
-    winner = F.min_by(F.struct(*[F.col(c) for c in guarded]),
-                      F.struct(_descending(F.col(version)).alias("v"), arrival.alias("a")))
-    aggs = [winner.alias("_w")]
-    if others:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in others]), arrival).alias("_f"))
-    merged = rows.groupBy(*key).agg(*aggs)
-    return merged.select(*[F.col(c) if c in key else
+    others = [c for c in TICKET_DATA if c != "receipt_id" and c not in guarded] + list(extra)
+    first = F.min_by(F.struct(*[F.col(c) for c in others], F.col("_first_arrival")),
+                     F.col("_first_arrival"))
+    winner = F.min_by(F.struct(*[F.col(c) for c in guarded], F.col("_winner_arrival")),
+                      F.struct(_descending(F.col("last_action_timestamp")).alias("v"),
+                               F.col("_winner_arrival").alias("a")))
+    merged = state.groupBy("receipt_id").agg(first.alias("_f"), winner.alias("_w"))
+    return merged.select(*[F.col(c) if c == "receipt_id" else
                            F.col(f"_w.{c}").alias(c) if c in guarded else
-                           F.col(f"_f.{c}").alias(c) for c in columns])
+                           F.col(f"_f.{c}").alias(c) for c in TICKET_DATA],
+                         *[F.col(f"_f.{c}").alias(c) for c in extra],
+                         F.col("_f._first_arrival").alias("_first_arrival"),
+                         F.col("_w._winner_arrival").alias("_winner_arrival"))
 
 
 def upsert_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence[str],
@@ -72,42 +87,66 @@ def upsert_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence
     a tie keeps the earlier row; other columns keep the first row's values.
     Returns the 32 data columns.
     """
-    rows = _arrivals(stored, changes, TICKET_DATA, change_order)
-    return versioned_merge(rows, ["receipt_id"], TICKET_DATA, guarded, "last_action_timestamp")
+    state = ticket_state(stored, stored_arrival(changes, change_order)).unionByName(
+        ticket_state(changes, change_arrival(change_order)))
+    return merge_ticket_state(state, guarded).select(*TICKET_DATA)
+
+
+def invoice_state(rows: DataFrame, arrival: Column, extra: Sequence[str] = ()) -> DataFrame:
+    """Invoice rows as merge state: each row is its own first row and best row."""
+    guarded = F.struct(*[F.col(c) for c in INVOICE_GUARDED])
+    dated = F.col("status_date").isNotNull()
+    return rows.select(
+        *INVOICE_DATA, *extra, arrival.alias("_first_arrival"),
+        F.col("status_date").isNull().alias("_first_frozen"), guarded.alias("_first_guarded"),
+        F.when(dated, F.struct(F.col("status_date").alias("v"), arrival.alias("a")))
+        .alias("_best"),
+        F.when(dated, guarded).alias("_best_guarded"))
+
+
+def merge_invoice_state(state: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Merge invoice state rows per (number, supplier, buyer); the result is state again.
+
+    Folding rows in arrival order, a row replaces the guarded columns when its
+    ``status_date`` and the current one are both non-NULL and its date is
+    later or equal.  So if the first row's date is NULL the key is frozen on
+    the first row; otherwise the winner is the latest arrival among the rows
+    with the greatest date.  First row and best row are kept separately, which
+    makes the merge associative.
+    """
+    key = list(INVOICE_KEY)
+    others = [c for c in INVOICE_DATA if c not in key and c not in INVOICE_GUARDED] + list(extra)
+    first = F.min_by(F.struct(*[F.col(c) for c in others], "_first_arrival", "_first_frozen",
+                              "_first_guarded"), F.col("_first_arrival"))
+    best = F.max_by(F.struct("_best", "_best_guarded"), F.col("_best"))
+    merged = state.groupBy(*key).agg(first.alias("_f"), best.alias("_b"))
+    use_first = F.col("_f._first_frozen") | F.col("_b._best").isNull()
+    win = F.when(use_first, F.col("_f._first_guarded")).otherwise(F.col("_b._best_guarded"))
+    merged = merged.withColumn("_win", win)
+    return merged.select(*[F.col(c) if c in key else
+                           F.col(f"_win.{c}").alias(c) if c in INVOICE_GUARDED else
+                           F.col(f"_f.{c}").alias(c) for c in INVOICE_DATA],
+                         *[F.col(f"_f.{c}").alias(c) for c in extra],
+                         F.col("_f._first_arrival").alias("_first_arrival"),
+                         F.col("_f._first_frozen").alias("_first_frozen"),
+                         F.col("_f._first_guarded").alias("_first_guarded"),
+                         F.col("_b._best").alias("_best"),
+                         F.col("_b._best_guarded").alias("_best_guarded"))
 
 
 def upsert_invoices(stored: DataFrame, changes: DataFrame, change_order: Sequence[str]
                     ) -> DataFrame:
     """Merge normalised invoice rows into the invoice table by (number, supplier, buyer).
 
-    Folding in arrival order, a row replaces the guarded columns when both its
-    ``status_date`` and the current one are non-NULL and its date is later or
-    equal (so the later row wins ties).  An incoming NULL date never updates
-    and a stored NULL date freezes the key.  ``supplier_duns``, ``buyer_duns``
-    and ``invoice_type`` keep the first row's values.
-
-    As a set operation: if the first row's date is NULL it is the winner;
-    otherwise the winner is the latest arrival among rows with the greatest
-    non-NULL date.
+    A row replaces the guarded columns when both its ``status_date`` and the
+    current one are non-NULL and its date is later or equal (so the later row
+    wins ties).  An incoming NULL date never updates and a stored NULL date
+    freezes the key.  ``supplier_duns``, ``buyer_duns`` and ``invoice_type``
+    keep the first row's values.  Returns the 13 data columns.
     """
-    rows = _arrivals(stored, changes, INVOICE_DATA, change_order)
-    key = list(INVOICE_KEY)
-    others = [x for x in INVOICE_DATA if x not in key and x not in INVOICE_GUARDED]
-    arrival = F.col(_ARRIVAL)
-    guarded_struct = F.struct(*[F.col(x) for x in INVOICE_GUARDED])
-    dated = F.col("status_date").isNotNull()
-    best = F.max_by(F.when(dated, guarded_struct),
-                    F.when(dated, F.struct(F.col("status_date").alias("v"), arrival.alias("a"))))
-    first_all = F.min_by(F.struct(F.col("status_date").isNull().alias("_frozen"),
-                                  guarded_struct.alias("_g"),
-                                  *[F.col(x) for x in others]), arrival)
-    merged = rows.groupBy(*key).agg(best.alias("_w"), first_all.alias("_f"))
-    winner = F.when(F.col("_f._frozen") | F.col("_w").isNull(), F.col("_f._g")).otherwise(
-        F.col("_w"))
-    merged = merged.withColumn("_win", winner)
-    return merged.select(*[F.col(x) if x in key else
-                           F.col(f"_win.{x}").alias(x) if x in INVOICE_GUARDED else
-                           F.col(f"_f.{x}").alias(x) for x in INVOICE_DATA])
+    state = invoice_state(stored, stored_arrival(changes, change_order)).unionByName(
+        invoice_state(changes, change_arrival(change_order)))
+    return merge_invoice_state(state).select(*INVOICE_DATA)
 
 
 def add_absent_pairs(target: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -132,10 +132,9 @@ def rebuild_tickets(ticket_log: DataFrame) -> DataFrame:
     rows = (ticket_log.where(F.col("receipt_id").isNotNull()
                              & F.col("last_action_timestamp").isNotNull())
             .withColumn("submission_source", channel("submission_source", "current_ticket")))
-    rows = rows.withColumn("_arrival", F.struct(
-        F.col("ingested_at").alias("i"), F.xxhash64(*[F.col(c) for c in TICKET_DATA]).alias("h")))
-    return merge.versioned_merge(rows.select(*TICKET_DATA, "_arrival"), ["receipt_id"],
-                                 TICKET_DATA, merge.TICKET_GUARDED, "last_action_timestamp")
+    arrival = F.struct(F.col("ingested_at").alias("i"),
+                       F.xxhash64(*[F.col(c) for c in TICKET_DATA]).alias("h"))
+    return merge.merge_ticket_state(merge.ticket_state(rows, arrival)).select(*TICKET_DATA)
 
 
 def replay_archive(stored: DataFrame, archive_docs: DataFrame) -> DataFrame:
