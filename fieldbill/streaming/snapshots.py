@@ -1,0 +1,68 @@
+"""Versioned Parquet snapshots and per-batch appends for streaming state.
+
+Plain Parquet cannot be updated in place, so each micro-batch writes the new
+state to a folder named by its batch id (``v=<id>``) and readers take the
+highest complete version.  Additions to append-only tables go to
+``batch=<id>`` folders.  A batch that is replayed after a failure reads the
+state *before* its id and overwrites its own folder, so replaying changes
+nothing, and no batch's effect is lost or doubled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def complete_versions(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Ids of the complete ``<prefix>=<id>`` folders under ``path``, ascending."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+class SnapshotTable:
+    """A table whose every version is a complete snapshot in ``v=<id>``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        versions = [v for v in complete_versions(self.spark, self.path, "v")
+                    if before is None or v < before]
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={versions[-1]}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+
+
+class BatchAppends:
+    """An append-only table stored as one ``batch=<id>`` folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        ids = [b for b in complete_versions(self.spark, self.path, "batch")
+               if before is None or b < before]
+        if not ids:
+            return None
+        return self.spark.read.parquet(*[f"{self.path}/batch={b}" for b in ids])
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
