@@ -3,9 +3,10 @@
 Two layouts are supported.  Saved API responses are one file per fetch, named
 ``{duns}-{yyyyMMdd}-{HHmmss}.json`` and holding one JSON array; they are read
 whole (``wholetext``) and their names carry the supplier and fetch time.  The
-archive this package writes is partitioned by supplier and fetch second, with
-one response per line, so it is read line by line with an explicit schema
-(partition inference would turn the id ``007`` into ``7``).
+archive this package writes is a Parquet dataset with one row per response
+(its file name and raw text), partitioned by supplier and fetch month, and is
+read with an explicit schema (partition inference would turn the id ``007``
+into ``7``).
 
 Parsing is per element: the payload is split into its array elements as JSON
 text, and each element is parsed on its own, so one odd element never loses a
@@ -115,32 +116,39 @@ def documents_for_archive(docs: DataFrame) -> DataFrame:
         F.concat_ws("-", F.col("requested_duns"), stamp).alias("_stem"),
         F.col("requested_duns").alias("supplier_duns"), "fetched_at",
         F.col("document_count").cast("long").alias("document_count"),
-        stamp.alias("fetch_second"),
         payload.alias("value")).withColumn(
             "file_name", F.concat(F.col("_stem"), F.lit(".json"))).drop("_stem")
 
 
 def write_archive(responses: DataFrame, path: str) -> bool:
-    """Append responses to the archive, partitioned by supplier and fetch second.
+    """Append responses to the archive dataset, partitioned by supplier and fetch month.
 
-    A failed write is logged and reported as False; the ingest goes on.
+    Each row is one raw response with the file name it is known by.  Rows,
+    not files, keep the archive from turning millions of fetches into
+    millions of tiny files; rows of one (supplier, month) are written by one
+    task.  A failed write is logged and reported as False; the ingest goes on.
     """
     try:
-        (responses.select("value", "supplier_duns", "fetch_second")
-         .write.mode("append").partitionBy("supplier_duns", "fetch_second").text(path))
+        (responses
+         .select("file_name", "fetched_at", F.col("value").alias("payload"), "supplier_duns",
+                 F.date_format("fetched_at", "yyyy-MM").alias("fetch_month"))
+         .repartition("supplier_duns", "fetch_month")
+         .write.mode("append").partitionBy("supplier_duns", "fetch_month").parquet(path))
         return True
     except Exception:
         log.exception("archiving raw responses to %s failed", path)
         return False
 
 
+ARCHIVE_SCHEMA = ("file_name string, fetched_at timestamp, payload string, "
+                  "supplier_duns string, fetch_month string")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Responses written by :func:`write_archive`: ``(file_name, payload)``.
 
-    The file name is rebuilt from the partition values, as the saved-response
-    layout names it.
+    The schema is given, so partition values are read as text (the id ``007``
+    stays ``007``) and a filter on supplier or month prunes partitions.
     """
-    schema = "value string, supplier_duns string, fetch_second string"
-    raw = spark.read.schema(schema).option("basePath", path).text(path)
-    name = F.concat(F.col("supplier_duns"), F.lit("-"), F.col("fetch_second"), F.lit(".json"))
-    return raw.select(name.alias("file_name"), F.col("value").alias("payload"))
+    raw = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(path)
+    return raw.select("file_name", "payload")
