@@ -18,7 +18,7 @@ from fieldbill.operators import constraints, merge, normalize, parties, quaranti
 from fieldbill.plans import audit, ingest, reports, turnaround, views
 from fieldbill.schemas import (INVOICE_DATA, INVOICE_KEY, INVOICE_TABLE, TICKET_GUARDED,
                                TICKET_GUARDED_STORED)
-from fieldbill.session import prepare, run_dir
+from fieldbill.session import cut_lineage, prepare, run_dir
 from fieldbill.sources import archive as archive_source
 from fieldbill.sources import export, logs, receipts, workbooks
 from fieldbill.sources.receipts import DOCUMENT_IDENTITY, FETCH_ORDER
@@ -601,12 +601,13 @@ def ingest_ticket_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     out = run_dir(spark, "ingest_ticket_fetch")
     as_of = _now()
-    docs = ingest.fetched_documents(t("receipt_docs"))
-    distinct = normalize.distinct_documents(docs, DOCUMENT_IDENTITY)
-    archive_source.write_archive(archive_source.documents_for_archive(distinct),
-                                 f"{out}/archive")
+    # The distinct documents feed five writes; materialising them once in the
+    # shared folder saves re-reading and re-deduplicating the input each time.
+    docs = cut_lineage(_docs(t))
+    archive_source.write_archive(archive_source.documents_for_archive(docs), f"{out}/archive")
     result = ingest.ingest_tickets(t("ticket_store"), t("ticket_invoice_links"),
-                                   t("party_registry"), docs, DOCUMENT_IDENTITY, as_of)
+                                   t("party_registry"), docs, DOCUMENT_IDENTITY, as_of,
+                                   deduplicated=True)
     return _write_ticket_ingest(spark, result, out)
 
 

@@ -72,16 +72,18 @@ class TicketIngest:
 
 
 def ingest_tickets(stored: DataFrame, links: DataFrame, parties: DataFrame, docs: DataFrame,
-                   unit: list[str], as_of: dt.datetime,
-                   guarded=None) -> TicketIngest:
+                   unit: list[str], as_of: dt.datetime, guarded=None,
+                   deduplicated: bool = False) -> TicketIngest:
     """Conform, validate and merge fetched documents.
 
     ``docs`` are documents with ``requested_duns``, ``fetched_at`` and an
-    ``_arrival`` order, identified by ``unit``; repeated deliveries count once.
-    Returns the new ticket table (34 columns), the bridge pairs and parties to
-    add, the rejected documents and all constraint violations.
+    ``_arrival`` order, identified by ``unit``; repeated deliveries count once
+    (pass ``deduplicated`` when they are already distinct).  Returns the new
+    ticket table (34 columns), the bridge pairs and parties to add, the
+    rejected documents and all constraint violations.
     """
-    docs = normalize.distinct_documents(docs, unit)
+    if not deduplicated:
+        docs = normalize.distinct_documents(docs, unit)
     conformed = conformed_tickets(docs, unit, as_of)
     changes = mergeable(conformed)
     kwargs = {"guarded": guarded} if guarded else {}

@@ -4,7 +4,7 @@ Two layouts are supported.  Saved API responses are one file per fetch, named
 ``{duns}-{yyyyMMdd}-{HHmmss}.json`` and holding one JSON array; they are read
 whole (``wholetext``) and their names carry the supplier and fetch time.  The
 archive this package writes is a Parquet dataset with one row per response
-(its file name and raw text), partitioned by supplier and fetch month, and is
+(its file name and raw text), partitioned by supplier and fetch year, and is
 read with an explicit schema (partition inference would turn the id ``007``
 into ``7``).
 
@@ -121,19 +121,22 @@ def documents_for_archive(docs: DataFrame) -> DataFrame:
 
 
 def write_archive(responses: DataFrame, path: str) -> bool:
-    """Append responses to the archive dataset, partitioned by supplier and fetch month.
+    """Append responses to the archive dataset, partitioned by supplier and fetch year.
 
     Each row is one raw response with the file name it is known by.  Rows,
     not files, keep the archive from turning millions of fetches into
-    millions of tiny files; rows of one (supplier, month) are written by one
-    task.  A failed write is logged and reported as False; the ingest goes on.
+    millions of tiny files.  Rows are range-partitioned on (supplier, fetch
+    time) first, so each task writes a contiguous slice into one or two
+    folders and a supplier with a large share of the fetches is spread over
+    many tasks.  A failed write is logged and reported as False; the ingest
+    goes on.
     """
     try:
         (responses
          .select("file_name", "fetched_at", F.col("value").alias("payload"), "supplier_duns",
-                 F.date_format("fetched_at", "yyyy-MM").alias("fetch_month"))
-         .repartition("supplier_duns", "fetch_month")
-         .write.mode("append").partitionBy("supplier_duns", "fetch_month").parquet(path))
+                 F.year("fetched_at").cast("string").alias("fetch_year"))
+         .repartitionByRange("supplier_duns", "fetched_at", "file_name")
+         .write.mode("append").partitionBy("supplier_duns", "fetch_year").parquet(path))
         return True
     except Exception:
         log.exception("archiving raw responses to %s failed", path)
@@ -141,14 +144,14 @@ def write_archive(responses: DataFrame, path: str) -> bool:
 
 
 ARCHIVE_SCHEMA = ("file_name string, fetched_at timestamp, payload string, "
-                  "supplier_duns string, fetch_month string")
+                  "supplier_duns string, fetch_year string")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Responses written by :func:`write_archive`: ``(file_name, payload)``.
 
     The schema is given, so partition values are read as text (the id ``007``
-    stays ``007``) and a filter on supplier or month prunes partitions.
+    stays ``007``) and a filter on supplier or year prunes partitions.
     """
     raw = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).parquet(path)
     return raw.select("file_name", "payload")
