@@ -515,14 +515,14 @@ def read_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     rows, rejects = workbooks.read_workbook_rows(t("workbooks"), t("workbook_lines"))
     quarantine.append_rejects(rejects, f"{run_dir(spark, 'read_workbook_rows')}/rejects")
-    return rows.drop("uploaded_at")
+    return rows.drop("uploaded_at", "file_name")
 
 
 def normalize_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbook rows renamed to invoice columns with blank buyers replaced."""
     t = _tables(spark, tables_dir)
     rows, _ = workbooks.read_workbook_rows(t("workbooks"), t("workbook_lines"))
-    return normalize.normalize_invoices(rows.drop("uploaded_at"))
+    return normalize.normalize_invoices(rows.drop("uploaded_at", "file_name"))
 
 
 def enforce_invoice_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
