@@ -407,10 +407,14 @@ def backfill_fetch_requests(spark: SparkSession, tables_dir: str,
 
 
 def check_ticket_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Constraint violations of the conformed document rows."""
+    """Constraint violations of the conformed document rows; violators are quarantined."""
     t = _tables(spark, tables_dir)
     conformed = ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, _now())
-    return constraints.ticket_violations(conformed, DOCUMENT_IDENTITY + ["link_index"])
+    unit = DOCUMENT_IDENTITY + ["link_index"]
+    found = constraints.ticket_violations(conformed, unit)
+    quarantine.append_rejects(quarantine.violation_rejects(found, "receipt_docs", unit),
+                              f"{run_dir(spark, 'check_ticket_constraints')}/rejects")
+    return found
 
 
 def check_party_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ def flipped_ticket_counts(tickets: DataFrame, ledger_invoices: DataFrame) -> Dat
 
     Instead of a join on list membership, each ticket's distinct list elements
     are exploded and equi-joined to the ledger reduced to one row per key with
-    its multiplicity.
+    its multiplicity; only matched tickets are aggregated per ticket, and the
+    ticket table itself is only counted per (supplier, buyer), never joined.
     """
     ledger = (ledger_invoices
               .where(F.col("number").isNotNull() & F.col("remit_to_duns").isNotNull()
@@ -116,20 +117,28 @@ def flipped_ticket_counts(tickets: DataFrame, ledger_invoices: DataFrame) -> Dat
     elements = (tickets
                 .where(F.col("invoice_number").isNotNull() & F.col("supplier_duns").isNotNull()
                        & F.col("buyer_duns").isNotNull())
-                .select("receipt_id", collated("supplier_duns").alias("_sup"),
+                .select("receipt_id", "supplier", "buyer",
+                        collated("supplier_duns").alias("_sup"),
                         collated("buyer_duns").alias("_buy"),
                         F.explode(F.split(F.replace(F.col("invoice_number"), F.lit(" "),
                                                     F.lit("")), ",", -1)).alias("_el"))
-                .select("receipt_id", "_sup", "_buy", collated("_el").alias("_num"))
+                .select("receipt_id", "supplier", "buyer", "_sup", "_buy",
+                        collated("_el").alias("_num"))
                 .distinct())
-    matches = (elements.join(ledger, ["_num", "_sup", "_buy"], "inner")
-               .groupBy("receipt_id").agg(F.sum("_rows").alias("_m")))
-    per_ticket = tickets.select("receipt_id", "supplier", "buyer").join(
-        matches, "receipt_id", "left")
-    m = F.coalesce(F.col("_m"), F.lit(0))
-    return per_ticket.groupBy("supplier", "buyer").agg(
-        F.sum(m).cast("long").alias("EMI_flipped_count"),
-        F.sum(F.greatest(m, F.lit(1))).cast("long").alias("ticket_count"))
+    per_ticket = (elements.join(ledger, ["_num", "_sup", "_buy"], "inner")
+                  .groupBy("receipt_id", "supplier", "buyer").agg(F.sum("_rows").alias("_m")))
+    # Matched tickets add m joined rows instead of one; the rest add one each.
+    matched = per_ticket.groupBy(F.col("supplier").alias("_ms"),
+                                 F.col("buyer").alias("_mb")).agg(
+        F.sum("_m").alias("_matches"), F.sum(F.col("_m") - 1).alias("_extra"))
+    counts = tickets.groupBy("supplier", "buyer").agg(F.count(F.lit(1)).alias("_tickets"))
+    cond = [F.col("supplier").eqNullSafe(F.col("_ms")), F.col("buyer").eqNullSafe(F.col("_mb"))]
+    joined = counts.join(matched, cond, "left")
+    return joined.select(
+        "supplier", "buyer",
+        F.coalesce(F.col("_matches"), F.lit(0)).cast("long").alias("EMI_flipped_count"),
+        (F.col("_tickets") + F.coalesce(F.col("_extra"), F.lit(0))).cast("long")
+        .alias("ticket_count"))
 
 
 def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: DataFrame,
