@@ -141,23 +141,45 @@ def flipped_ticket_counts(tickets: DataFrame, ledger_invoices: DataFrame) -> Dat
         .alias("ticket_count"))
 
 
+def _distinct_count_per_group(rows: DataFrame, group: list[str], value: str,
+                              flags: dict[str, str]) -> DataFrame:
+    """Per group, the number of distinct non-NULL ``value``s, and of those with each flag.
+
+    Two aggregations (per group and value, then per group) instead of several
+    ``count(DISTINCT ...)`` at once, which Spark would plan by multiplying
+    every input row once per distinct count.
+    """
+    if flags:
+        per_value = rows.groupBy(*group, value).agg(
+            *[F.max(F.col(src).cast("int")).alias(src) for src in flags.values()])
+    else:
+        per_value = rows.select(*group, value).distinct()
+    present = F.col(value).isNotNull().cast("long")
+    return per_value.groupBy(*group).agg(
+        F.sum(present).alias(f"_{value}_count"),
+        *[F.sum(F.when(F.col(value).isNotNull(), F.col(src))).cast("long").alias(name)
+          for name, src in flags.items()])
+
+
 def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: DataFrame,
                       ledger_invoices: DataFrame) -> DataFrame:
     """Seven distinct counts per supplier and buyer across tickets, bridge and ledgers.
 
     Distinct counts are insensitive to row multiplication, so each count is
-    computed from its own narrow join and the per-(supplier, buyer) results are
-    joined at the end, rather than joining all four inputs row by row.
+    computed from its own narrow join, and the per-(supplier, buyer) results
+    are joined at the end rather than joining all four inputs row by row.
+    Ledger keys compare under the ledger collation, so ledger numbers equal
+    under it count once.
     """
     group = ["supplier", "buyer"]
     t = tickets.select("receipt_id", "ticket_number", "supplier", "buyer", "supplier_duns",
                        "buyer_duns", "submission_source", "invoice_number")
-    base = t.groupBy(*group).agg(
-        F.countDistinct("ticket_number").alias("api_ticket_cnt"),
-        F.countDistinct(F.when(F.col("submission_source") == F.lit(AUTOMATED),
-                               F.col("ticket_number"))).alias("api_ticket_cnt_EMI"),
-        F.countDistinct(F.when(F.col("invoice_number").isNotNull(),
-                               F.col("ticket_number"))).alias("api_flipped_ticket_cnt"))
+    base = _distinct_count_per_group(
+        t.withColumns({"_emi": F.col("submission_source") == F.lit(AUTOMATED),
+                       "_flip": F.col("invoice_number").isNotNull()}),
+        group, "ticket_number",
+        {"api_ticket_cnt_EMI": "_emi", "api_flipped_ticket_cnt": "_flip"}
+    ).withColumnRenamed("_ticket_number_count", "api_ticket_cnt")
 
     ledger_t = (ledger_tickets
                 .groupBy(collated("number").alias("_num"), collated("vendor_duns").alias("_sup"),
@@ -166,38 +188,41 @@ def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: Data
     tk = t.where(F.col("ticket_number").isNotNull()).select(
         *group, collated("ticket_number").alias("_num"), collated("supplier_duns").alias("_sup"),
         collated("buyer_duns").alias("_buy")).distinct()
-    ticket_hits = (tk.join(ledger_t, ["_num", "_sup", "_buy"], "inner")
-                   .groupBy(*group).agg(
-                       F.countDistinct("_num").alias("db_ticket_cnt_EMI"),
-                       F.countDistinct(F.when(F.col("_flipped").isNotNull(), F.col("_num")))
-                       .alias("db_flipped_ticket_cnt_EMI")))
+    ticket_hits = _distinct_count_per_group(
+        tk.join(ledger_t, ["_num", "_sup", "_buy"], "inner")
+        .withColumn("_has_flip", F.col("_flipped").isNotNull()),
+        group, "_num", {"db_flipped_ticket_cnt_EMI": "_has_flip"}
+    ).withColumnRenamed("__num_count", "db_ticket_cnt_EMI")
 
     pairs = links.select("receipt_id", "invoice_number").distinct()
     ti = t.select("receipt_id", *group, "supplier_duns", "buyer_duns").join(
         pairs, "receipt_id", "inner")
-    bridge = ti.groupBy(*group).agg(
-        F.countDistinct("invoice_number").alias("api_flipped_invoice_cnt"))
+    bridge = _distinct_count_per_group(ti, group, "invoice_number", {}).withColumnRenamed(
+        "_invoice_number_count", "api_flipped_invoice_cnt")
     ledger_i = (ledger_invoices
                 .select(collated("number").alias("_num"), collated("remit_to_duns").alias("_sup"),
                         collated("bill_to_duns").alias("_buy")).distinct())
     ik = ti.where(F.col("invoice_number").isNotNull()).select(
         *group, collated("invoice_number").alias("_num"), collated("supplier_duns").alias("_sup"),
         collated("buyer_duns").alias("_buy")).distinct()
-    invoice_hits = (ik.join(ledger_i, ["_num", "_sup", "_buy"], "inner")
-                    .groupBy(*group).agg(F.countDistinct("_num").alias("db_flipped_invoice_cnt_EMI")))
+    invoice_hits = _distinct_count_per_group(
+        ik.join(ledger_i, ["_num", "_sup", "_buy"], "inner"), group, "_num", {}
+    ).withColumnRenamed("__num_count", "db_flipped_invoice_cnt_EMI")
 
     def attach(left: DataFrame, right: DataFrame) -> DataFrame:
         r = right.select(*[F.col(c).alias(f"_r_{c}") if c in group else F.col(c)
                            for c in right.columns])
-        cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in group]
+        cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in group]
         return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in group])
 
     out = attach(attach(attach(base, ticket_hits), bridge), invoice_hits)
     zero = F.lit(0).cast("long")
     return out.select(
-        *group, "api_ticket_cnt", "api_ticket_cnt_EMI",
+        *group,
+        F.coalesce("api_ticket_cnt", zero).alias("api_ticket_cnt"),
+        F.coalesce("api_ticket_cnt_EMI", zero).alias("api_ticket_cnt_EMI"),
         F.coalesce("db_ticket_cnt_EMI", zero).alias("db_ticket_cnt_EMI"),
-        "api_flipped_ticket_cnt",
+        F.coalesce("api_flipped_ticket_cnt", zero).alias("api_flipped_ticket_cnt"),
         F.coalesce("db_flipped_ticket_cnt_EMI", zero).alias("db_flipped_ticket_cnt_EMI"),
         F.coalesce("api_flipped_invoice_cnt", zero).alias("api_flipped_invoice_cnt"),
         F.coalesce("db_flipped_invoice_cnt_EMI", zero).alias("db_flipped_invoice_cnt_EMI"))
