@@ -623,8 +623,13 @@ def ingest_invoice_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = _tables(spark, tables_dir)
     out = run_dir(spark, "ingest_invoice_workbooks")
-    result = ingest.ingest_invoices(t("invoice_store"), t("workbooks"), t("workbook_lines"),
-                                    t("party_registry"), _now())
+    as_of = _now()
+    rows, file_rejects = ingest.invoice_rows(t("workbooks"), t("workbook_lines"),
+                                             t("party_registry"), as_of)
+    # The typed rows feed the merge, the violations and the rejects; they are
+    # materialised once in the shared folder instead of being rebuilt for each.
+    result = ingest.ingest_invoices(t("invoice_store"), None, None, None, as_of,
+                                    prepared=(cut_lineage(rows), file_rejects))
     quarantine.append_rejects(
         quarantine.rejects(result.rejects, quarantine.violation_rejects(
             result.violations, "workbook_lines", ["file_id", "row_no"])), f"{out}/rejects")

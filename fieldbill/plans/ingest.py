@@ -181,9 +181,13 @@ class InvoiceIngest:
 
 
 def ingest_invoices(stored: DataFrame, files: DataFrame, lines: DataFrame, parties: DataFrame,
-                    as_of: dt.datetime) -> InvoiceIngest:
-    """Read, normalise, validate and merge workbook rows into the invoice table."""
-    rows, file_rejects = invoice_rows(files, lines, parties, as_of)
+                    as_of: dt.datetime, prepared=None) -> InvoiceIngest:
+    """Read, normalise, validate and merge workbook rows into the invoice table.
+
+    ``prepared`` may pass the ``(rows, file_rejects)`` of :func:`invoice_rows`
+    when the caller has already built (and materialised) them.
+    """
+    rows, file_rejects = prepared or invoice_rows(files, lines, parties, as_of)
     found = constraints.invoice_violations(rows)
     null_numbers = rows.where(F.col("invoice_number").isNull()).select(
         F.lit("workbook_lines").alias("source"),
