@@ -286,7 +286,27 @@ def reconcile_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Receipt documents -----------------------------------------------------------
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def _run_time(frame: DataFrame, column: str) -> dt.datetime:
+    """The run time of a job over stored inputs: the latest time in ``column``.
+
+    Stamping merged rows with the latest input time instead of the wall clock
+    makes a rerun over the same inputs produce the same table.
+    """
+    micros = frame.agg(F.max(F.unix_micros(column))).first()[0]
+    if micros is None:
+        return _now()
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def _fetch_time(t) -> dt.datetime:
+    return _run_time(t("receipt_docs"), "fetched_at")
+
+
+def _upload_time(t) -> dt.datetime:
+    return _run_time(t("workbooks"), "uploaded_at")
 
 
 def _docs(t) -> DataFrame:
@@ -356,7 +376,8 @@ def merge_ticket_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _upsert(spark, tables_dir, guarded):
     t = _tables(spark, tables_dir)
-    changes = ingest.mergeable(ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, _now()))
+    changes = ingest.mergeable(ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY,
+                                                        _fetch_time(t)))
     return merge.upsert_tickets(t("ticket_store"), changes, ingest.TICKET_CHANGE_ORDER, guarded)
 
 
@@ -374,7 +395,7 @@ def stamp_audit_columns(spark: SparkSession, tables_dir: str,
                         as_of: dt.datetime | None = None) -> DataFrame:
     """Creation and last-change times of the merged tickets."""
     t = _tables(spark, tables_dir)
-    as_of = as_of or _now()
+    as_of = as_of or _fetch_time(t)
     changes = ingest.mergeable(ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, as_of))
     stored = t("ticket_store")
     after = merge.upsert_tickets(stored, changes, ingest.TICKET_CHANGE_ORDER)
@@ -560,7 +581,7 @@ def check_invoice_constraints(spark: SparkSession, tables_dir: str) -> DataFrame
 def upsert_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbook rows merged into the invoice table, latest status date winning."""
     t = _tables(spark, tables_dir)
-    as_of = _now()
+    as_of = _upload_time(t)
     rows, _ = ingest.invoice_rows(t("workbooks"), t("workbook_lines"), t("party_registry"),
                                   as_of)
     stored = t("invoice_store")
@@ -604,7 +625,7 @@ def ingest_ticket_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = _tables(spark, tables_dir)
     out = run_dir(spark, "ingest_ticket_fetch")
-    as_of = _now()
+    as_of = _fetch_time(t)
     # The distinct documents feed five writes; materialising them once in the
     # shared folder saves re-reading and re-deduplicating the input each time.
     docs = cut_lineage(_docs(t))
@@ -623,7 +644,7 @@ def ingest_invoice_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = _tables(spark, tables_dir)
     out = run_dir(spark, "ingest_invoice_workbooks")
-    as_of = _now()
+    as_of = _upload_time(t)
     rows, file_rejects = ingest.invoice_rows(t("workbooks"), t("workbook_lines"),
                                              t("party_registry"), as_of)
     # The typed rows feed the merge, the violations and the rejects; they are

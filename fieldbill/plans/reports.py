@@ -145,18 +145,21 @@ def combined_keys(invoice_months: DataFrame, ticket_months: DataFrame) -> DataFr
             .distinct())
 
 
-def _align(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _align(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool = False
+           ) -> DataFrame:
     """One row per distinct key of either side, measures from plainly equal keys.
 
     A full outer join on NULL-safe keys yields each distinct key once; a key
     with any NULL part then loses all its measures, as a plain ``=`` join of
-    the two sides would never match it.  Each side is already one row per key.
+    the two sides would never match it.  ``null_safe`` keeps those measures
+    instead.  Each side is already one row per key.
     """
     cond = [left[k].eqNullSafe(right[k]) for k in keys]
     joined = left.join(right, cond, "full")
     any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.coalesce(left[k], right[k]).isNull()
+    if not null_safe:
+        for k in keys:
+            any_null = any_null | F.coalesce(left[k], right[k]).isNull()
     measures = [c for c in left.columns if c not in keys] + [
         c for c in right.columns if c not in keys]
     sides = {c: (left if c in left.columns else right) for c in measures}
@@ -165,17 +168,22 @@ def _align(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         *[F.when(~any_null, sides[c][c]).alias(c) for c in measures])
 
 
-def combined_monthly(invoice_months: DataFrame, ticket_months: DataFrame) -> DataFrame:
-    """Monthly invoice and ticket volumes side by side per supplier, month, channel."""
+def combined_monthly(invoice_months: DataFrame, ticket_months: DataFrame,
+                     null_safe: bool = False) -> DataFrame:
+    """Monthly invoice and ticket volumes side by side per supplier, month, channel.
+
+    A key with a NULL part has no measures unless ``null_safe``.
+    """
     keys = ["supplier", "month", "submission_type"]
     inv = invoice_months.select(*keys, "invoice_count", "invoice_amount")
     tic = ticket_months.select("supplier", "month",
                                F.col("submission_source").alias("submission_type"),
                                "ticket_count", "ticket_amount")
-    return _align(inv, tic, keys)
+    return _align(inv, tic, keys, null_safe)
 
 
-def combined_monthly_by_buyer(invoices: DataFrame, tickets: DataFrame) -> DataFrame:
+def combined_monthly_by_buyer(invoices: DataFrame, tickets: DataFrame,
+                              null_safe: bool = False) -> DataFrame:
     """Monthly invoice and ticket volumes per supplier, month, channel and buyer.
 
     Both sides are aggregated first, so the join sees one row per key.
@@ -191,7 +199,7 @@ def combined_monthly_by_buyer(invoices: DataFrame, tickets: DataFrame) -> DataFr
            .groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("ot_buyer_count"),
                 F.sum("total_amount").alias("ot_amount")))
-    return _align(inv, tic, keys)
+    return _align(inv, tic, keys, null_safe)
 
 
 def _pivot_channels(long: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:

@@ -38,7 +38,7 @@ def upload_stream(spark: SparkSession, source_dir: str,
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def upload_rows(files: DataFrame, parties: DataFrame, as_of: dt.datetime

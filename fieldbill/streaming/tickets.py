@@ -45,7 +45,7 @@ def archive_file_stream(spark: SparkSession, source_dir: str,
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _initial_state(stored: DataFrame, arrival_type) -> DataFrame:
