@@ -170,13 +170,7 @@ def buyer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _named(spark, tables_dir, dims, monthly=False):
     t = _tables(spark, tables_dir)
     latest = turnaround.latest_tickets(t("ticket_log"))
-    report = turnaround.ticket_turnaround(latest, dims, monthly)
-    lookups = []
-    if "supplier_duns" in dims:
-        lookups.append((turnaround.supplier_names(latest), "supplier_duns", "supplier"))
-    if "buyer_duns" in dims:
-        lookups.append((turnaround.buyer_names(latest), "buyer_duns", "buyer"))
-    return turnaround.with_names(report, *lookups)
+    return turnaround.ticket_turnaround_named(latest, dims, monthly)
 
 
 def ticket_turnaround_by_supplier_named(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,10 +214,8 @@ def invoice_supplier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_turnaround_monthly_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy invoice turnaround per supplier id, with the supplier's canonical name."""
     t = _tables(spark, tables_dir)
-    latest = turnaround.latest_invoice_statuses(t("invoice_log"))
-    report = turnaround.invoice_turnaround(latest, by="supplier_duns")
-    return turnaround.with_names(
-        report, (turnaround.invoice_supplier_names(latest), "supplier_duns", "supplier"))
+    return turnaround.invoice_turnaround_named(
+        turnaround.latest_invoice_statuses(t("invoice_log")))
 
 
 # Audits ----------------------------------------------------------------------

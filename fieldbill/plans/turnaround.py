@@ -9,7 +9,7 @@ side and a hot key never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbill.functions import channel, month_start, whole_days
@@ -73,6 +73,41 @@ def ticket_turnaround(latest: DataFrame, dims: list[str], monthly: bool = False)
         _mean(F.col("_lag")).alias("avg_submission_lag_days"))
 
 
+NAME_OF = {"supplier_duns": "supplier", "buyer_duns": "buyer"}
+
+
+def ticket_turnaround_named(latest: DataFrame, dims: list[str], monthly: bool = False
+                            ) -> DataFrame:
+    """:func:`ticket_turnaround` plus each id's canonical name, in one pass.
+
+    The canonical name of an id is the smallest name over all latest rows with
+    that id.  Every latest row falls in exactly one report group, so the
+    smallest name per group, then per id across the (small) report, is the
+    same value; the log is aggregated once instead of once more per lookup.
+    A NULL id gets a NULL name.
+    """
+    keys = dims + ["submission_source_group"] + (["activity_month"] if monthly else [])
+    names = [NAME_OF[d] for d in dims]
+    rows = latest.select(
+        *dims, *names,
+        channel("submission_source", "legacy_ticket").alias("submission_source_group"),
+        month_start("submitted_timestamp").alias("activity_month"),
+        "total_amount",
+        whole_days("last_submitted_timestamp", "approved_timestamp").alias("_approval"),
+        whole_days("service_date_to", "submitted_timestamp").alias("_lag"))
+    report = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("ticket_count"),
+        F.sum("total_amount").alias("total_amount"),
+        _mean(F.col("_approval")).alias("avg_approval_days"),
+        _mean(F.col("_lag")).alias("avg_submission_lag_days"),
+        *[F.min(n).alias(f"_min_{n}") for n in names])
+    out = report
+    for d, n in zip(dims, names):
+        per_id = F.min(f"_min_{n}").over(Window.partitionBy(d))
+        out = out.withColumn(n, F.when(F.col(d).isNotNull(), per_id))
+    return out.drop(*[f"_min_{n}" for n in names])
+
+
 def canonical_names(rows: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """One name per id: the smallest non-NULL name in code-point order."""
     return rows.groupBy(id_col).agg(F.min(name_col).alias(name_col))
@@ -124,5 +159,37 @@ def invoice_turnaround(latest_statuses: DataFrame, by: str = "supplier") -> Data
         _mean(F.col("_lag")).alias("avg_submission_lag_days"))
 
 
+def invoice_turnaround_named(latest_statuses: DataFrame) -> DataFrame:
+    """Invoice turnaround per supplier id, with the id's canonical supplier name.
+
+    The name is the smallest over *all* latest statuses of the id, while the
+    measures cover active statuses only; both come from one aggregation over
+    all latest statuses (measures restricted to active rows, groups without an
+    active row dropped afterwards), so the log is aggregated once.
+    """
+    status = F.col("status")
+    active = status.isNull() | ~status.isin(*INVOICE_ACTIVE_EXCLUDED)
+    days = whole_days("invoice_date", "status_date")
+    rows = latest_statuses.select(
+        "supplier_duns", "supplier",
+        channel("submission_type", "legacy_invoice").alias("submission_source_group"),
+        month_start("status_date").alias("invoice_month"),
+        active.alias("_active"),
+        F.when(active, F.col("amount")).alias("_amount"),
+        F.when(active & (status.isNull() | (status == F.lit("Approved"))), days)
+        .alias("_approval"),
+        F.when(active & (status.isNull() | status.isin("Submitted", "Saved", "Re-Submitted")),
+               days).alias("_lag"))
+    report = rows.groupBy("supplier_duns", "submission_source_group", "invoice_month").agg(
+        F.count(F.when(F.col("_active"), F.lit(1))).alias("invoice_count"),
+        F.sum("_amount").alias("total_amount"),
+        _mean(F.col("_approval")).alias("avg_approval_days"),
+        _mean(F.col("_lag")).alias("avg_submission_lag_days"),
+        F.min("supplier").alias("_min_supplier"))
+    name = F.min("_min_supplier").over(Window.partitionBy("supplier_duns"))
+    return (report.withColumn("supplier", F.when(F.col("supplier_duns").isNotNull(), name))
+            .where(F.col("invoice_count") > 0).drop("_min_supplier"))
+
+
 def invoice_supplier_names(latest_statuses: DataFrame) -> DataFrame:
     return canonical_names(latest_statuses, "supplier_duns", "supplier")
