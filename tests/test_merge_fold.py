@@ -105,3 +105,16 @@ def test_replaying_a_batch_changes_nothing(spark):
         "last_updated", F.lit(None).cast("timestamp"))
     twice = merge.upsert_tickets(stored, changes, ["_arrival", "link_index"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_merging_in_two_parts_equals_merging_at_once(spark):
+    rng = random.Random(5)
+    rows = _ticket_rows(rng, 300)
+    changes = tickets(spark, rows).withColumn("_arrival", F.monotonically_increasing_id()) \
+        .withColumn("link_index", F.lit(0))
+    arrival = merge.change_arrival(["_arrival", "link_index"])
+    state = merge.ticket_state(changes, arrival)
+    first, second = state.randomSplit([0.5, 0.5], seed=3)
+    at_once = merge.merge_ticket_state(state)
+    in_parts = merge.merge_ticket_state(merge.merge_ticket_state(second).unionByName(first))
+    assert sorted(map(repr, at_once.collect())) == sorted(map(repr, in_parts.collect()))
