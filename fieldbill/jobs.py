@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from fieldbill.functions import CHANNEL_RULES, channel, parse_ticket_time
 from fieldbill.operators import constraints, merge, normalize, parties, quarantine
 from fieldbill.plans import audit, ingest, reports, turnaround, views
-from fieldbill.schemas import (INVOICE_DATA, INVOICE_KEY, INVOICE_TABLE, TICKET_GUARDED,
-                               TICKET_GUARDED_STORED)
+from fieldbill.schemas import INVOICE_DATA, TICKET_GUARDED, TICKET_GUARDED_STORED
 from fieldbill.session import cut_lineage, prepare, run_dir
 from fieldbill.sources import archive as archive_source
 from fieldbill.sources import export, logs, receipts, workbooks
@@ -389,10 +388,9 @@ def stamp_audit_columns(spark: SparkSession, tables_dir: str,
     t = _tables(spark, tables_dir)
     as_of = as_of or _fetch_time(t)
     changes = ingest.mergeable(ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, as_of))
-    stored = t("ticket_store")
-    after = merge.upsert_tickets(stored, changes, ingest.TICKET_CHANGE_ORDER)
-    return merge.stamp_audit_columns(stored, after, F.lit(as_of)).select(
-        "receipt_id", "created_at", "last_updated")
+    stamped = merge.upsert_tickets_stamped(t("ticket_store"), changes,
+                                           ingest.TICKET_CHANGE_ORDER, F.lit(as_of))
+    return stamped.select("receipt_id", "created_at", "last_updated")
 
 
 def incremental_ticket_window(spark: SparkSession, tables_dir: str,
@@ -576,11 +574,9 @@ def upsert_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = _upload_time(t)
     rows, _ = ingest.invoice_rows(t("workbooks"), t("workbook_lines"), t("party_registry"),
                                   as_of)
-    stored = t("invoice_store")
-    merged = merge.upsert_invoices(stored, rows.where(F.col("invoice_number").isNotNull()),
-                                   ingest.INVOICE_CHANGE_ORDER)
-    return merge.stamp_audit_columns(stored, merged, F.lit(as_of), key=INVOICE_KEY,
-                                     data=INVOICE_DATA).select(*INVOICE_TABLE)
+    return merge.upsert_invoices_stamped(
+        t("invoice_store"), rows.where(F.col("invoice_number").isNotNull()),
+        ingest.INVOICE_CHANGE_ORDER, F.lit(as_of))
 
 
 def append_invoice_log(spark: SparkSession, tables_dir: str) -> DataFrame:

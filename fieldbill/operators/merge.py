@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbill.schemas import (INVOICE_DATA, INVOICE_GUARDED, INVOICE_KEY, TICKET_DATA,
-                               TICKET_GUARDED)
+from fieldbill.schemas import (INVOICE_DATA, INVOICE_GUARDED, INVOICE_KEY, INVOICE_TABLE,
+                               TICKET_DATA, TICKET_GUARDED, TICKET_TABLE)
 
 _ARRIVAL = "_arrival"
 
@@ -77,6 +77,19 @@ def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED
                          F.col("_w._winner_arrival").alias("_winner_arrival"))
 
 
+def split_touched(stored: DataFrame, changes: DataFrame, key: Sequence[str]
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose key the changes touch, and the rest.
+
+    A batch of changes is usually small next to the stored table: its key set
+    is broadcast once adaptive execution has measured it, so untouched rows
+    pass through a hash filter without being shuffled or re-aggregated.
+    """
+    keys = changes.select(*key).distinct()
+    return (stored.join(keys, list(key), "left_semi"),
+            stored.join(keys, list(key), "left_anti"))
+
+
 def upsert_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence[str],
                    guarded: Sequence[str] = TICKET_GUARDED) -> DataFrame:
     """Merge conformed ticket versions into the ticket table by ``receipt_id``.
@@ -85,13 +98,34 @@ def upsert_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence
     arrival (for example fetch time, fetch id, position, link index).  A
     strictly newer ``last_action_timestamp`` replaces the ``guarded`` columns;
     a tie keeps the earlier row; other columns keep the first row's values.
-    Returns the 32 data columns.
+    Only the keys the changes touch are re-aggregated.  Returns the 32 data
+    columns.
     """
-    state = ticket_state(stored, stored_arrival(changes, change_order)).unionByName(
+    touched, untouched = split_touched(stored, changes, ["receipt_id"])
+    return untouched.select(*TICKET_DATA).unionByName(
+        _merge_tickets(touched, changes, change_order, guarded))
+
+
+def _merge_tickets(touched: DataFrame, changes: DataFrame, change_order: Sequence[str],
+                   guarded: Sequence[str]) -> DataFrame:
+    state = ticket_state(touched, stored_arrival(changes, change_order)).unionByName(
         ticket_state(changes, change_arrival(change_order)))
     return merge_ticket_state(state, guarded).select(*TICKET_DATA)
 
 
+def upsert_tickets_stamped(stored: DataFrame, changes: DataFrame, change_order: Sequence[str],
+                           as_of: Column, guarded: Sequence[str] = TICKET_GUARDED) -> DataFrame:
+    """:func:`upsert_tickets` with ``created_at`` and ``last_updated`` (34 columns).
+
+    Untouched stored rows keep their stamps; only touched keys are compared
+    with their stored values.
+    """
+    touched, untouched = split_touched(stored, changes, ["receipt_id"])
+    merged = _merge_tickets(touched, changes, change_order, guarded)
+    stamped = stamp_audit_columns(touched, merged, as_of)
+    return untouched.select(*TICKET_TABLE).unionByName(stamped.select(*TICKET_TABLE))
+
+
 def invoice_state(rows: DataFrame, arrival: Column, extra: Sequence[str] = ()) -> DataFrame:
     """Invoice rows as merge state: each row is its own first row and best row."""
     guarded = F.struct(*[F.col(c) for c in INVOICE_GUARDED])
@@ -142,13 +176,30 @@ def upsert_invoices(stored: DataFrame, changes: DataFrame, change_order: Sequenc
     current one are non-NULL and its date is later or equal (so the later row
     wins ties).  An incoming NULL date never updates and a stored NULL date
     freezes the key.  ``supplier_duns``, ``buyer_duns`` and ``invoice_type``
-    keep the first row's values.  Returns the 13 data columns.
+    keep the first row's values.  Only touched keys are re-aggregated.
+    Returns the 13 data columns.
     """
-    state = invoice_state(stored, stored_arrival(changes, change_order)).unionByName(
+    touched, untouched = split_touched(stored, changes, INVOICE_KEY)
+    return untouched.select(*INVOICE_DATA).unionByName(
+        _merge_invoices(touched, changes, change_order))
+
+
+def _merge_invoices(touched: DataFrame, changes: DataFrame, change_order: Sequence[str]
+                    ) -> DataFrame:
+    state = invoice_state(touched, stored_arrival(changes, change_order)).unionByName(
         invoice_state(changes, change_arrival(change_order)))
     return merge_invoice_state(state).select(*INVOICE_DATA)
 
 
+def upsert_invoices_stamped(stored: DataFrame, changes: DataFrame,
+                            change_order: Sequence[str], as_of: Column) -> DataFrame:
+    """:func:`upsert_invoices` with ``created_at`` and ``last_updated`` (15 columns)."""
+    touched, untouched = split_touched(stored, changes, INVOICE_KEY)
+    merged = _merge_invoices(touched, changes, change_order)
+    stamped = stamp_audit_columns(touched, merged, as_of, key=INVOICE_KEY, data=INVOICE_DATA)
+    return untouched.select(*INVOICE_TABLE).unionByName(stamped.select(*INVOICE_TABLE))
+
+
 def add_absent_pairs(target: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate (receipt_id, invoice_number) pairs not yet in the bridge."""
     present = target.select("receipt_id", "invoice_number")

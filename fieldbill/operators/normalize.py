@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbill.functions import (channel, is_blank, parse_amount, parse_invoice_time,
-                                 parse_ticket_time, split_list, strip_space)
+                                 parse_ticket_time, split_list)
 from fieldbill.schemas import TICKET_DATA, UNKNOWN_BUYER, WORKBOOK_CELLS
 
 #: Ticket columns copied from document fields (or nested fields), unchanged.
@@ -224,9 +224,3 @@ def enforce_invoice_schema(rows: DataFrame) -> DataFrame:
         "amount": parse_amount("amount"),
     })
 
-
-__all__ = [
-    "WORKBOOK_CELLS", "conform_tickets", "distinct_documents", "document_rejections",
-    "enforce_invoice_schema", "enforce_ticket_schema", "extract_actions", "extract_parties",
-    "flatten_receipts", "normalize_invoices", "split_invoice_numbers", "strip_space",
-]

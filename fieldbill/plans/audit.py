@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbill.functions import collated, split_list
+from fieldbill.functions import collated
 from fieldbill.functions.channel import AUTOMATED
 from fieldbill.operators.ordering import numbered
 
@@ -227,9 +227,3 @@ def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: Data
         F.coalesce("api_flipped_invoice_cnt", zero).alias("api_flipped_invoice_cnt"),
         F.coalesce("db_flipped_invoice_cnt_EMI", zero).alias("db_flipped_invoice_cnt_EMI"))
 
-
-__all__ = [
-    "dedupe_ticket_invoices", "duplicate_tickets", "flipped_ticket_counts", "reconcile_ledgers",
-    "resubmission_count", "resubmitted_tickets", "resubmitted_tickets_joined",
-    "singleton_bridge_rows", "split_list", "surplus_bridge_rows",
-]

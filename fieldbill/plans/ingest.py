@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from fieldbill.functions import channel, parse_ticket_time
 from fieldbill.operators import constraints, merge, normalize, quarantine
 from fieldbill.operators.parties import resolve_party_ids
-from fieldbill.schemas import INVOICE_DATA, INVOICE_KEY, INVOICE_TABLE, TICKET_DATA, TICKET_TABLE
+from fieldbill.schemas import TICKET_DATA
 from fieldbill.sources import archive as archive_source
-from fieldbill.sources.receipts import DOCUMENT_IDENTITY, FETCH_ORDER, with_fetch_arrival
+from fieldbill.sources.receipts import DOCUMENT_IDENTITY, with_fetch_arrival
 from fieldbill.sources.workbooks import read_workbook_rows, with_file_arrival
 
 log = logging.getLogger(__name__)
@@ -87,8 +87,8 @@ def ingest_tickets(stored: DataFrame, links: DataFrame, parties: DataFrame, docs
     conformed = conformed_tickets(docs, unit, as_of)
     changes = mergeable(conformed)
     kwargs = {"guarded": guarded} if guarded else {}
-    merged = merge.upsert_tickets(stored, changes, TICKET_CHANGE_ORDER, **kwargs)
-    tickets = merge.stamp_audit_columns(stored, merged, _ts(as_of)).select(*TICKET_TABLE)
+    tickets = merge.upsert_tickets_stamped(stored, changes, TICKET_CHANGE_ORDER, _ts(as_of),
+                                           **kwargs)
 
     bridge_added = merge.add_absent_pairs(links, bridge_candidates(docs, stored))
     arrival = [c for c in ("fetched_at", *unit) if c in docs.columns]
@@ -195,15 +195,6 @@ def ingest_invoices(stored: DataFrame, files: DataFrame, lines: DataFrame, parti
         .alias("unit"),
         F.lit("null:invoice_number").alias("error"), F.lit(None).cast("string").alias("payload"))
     changes = rows.where(F.col("invoice_number").isNotNull())
-    merged = merge.upsert_invoices(stored, changes, INVOICE_CHANGE_ORDER)
-    invoices = merge.stamp_audit_columns(stored, merged, _ts(as_of), key=INVOICE_KEY,
-                                         data=INVOICE_DATA).select(*INVOICE_TABLE)
+    invoices = merge.upsert_invoices_stamped(stored, changes, INVOICE_CHANGE_ORDER, _ts(as_of))
     return InvoiceIngest(invoices, quarantine.rejects(file_rejects, null_numbers), found)
 
-
-__all__ = [
-    "FETCH_ORDER", "INVOICE_TABLE", "TICKET_DATA", "TICKET_TABLE", "archived_documents",
-    "conformed_tickets", "fetched_documents", "ingest_invoices", "ingest_tickets",
-    "invoice_rows", "rebuild_tickets", "replay_archive", "replay_bridge_additions",
-    "ticket_log_rows",
-]

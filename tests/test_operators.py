@@ -9,7 +9,7 @@ from builders import action, docs, invoices, tickets, ts
 from fieldbill.functions import channel, parse_amount, parse_ticket_time, split_list
 from fieldbill.operators import merge, normalize
 from fieldbill.plans import audit, reports, turnaround
-from fieldbill.schemas import TICKET_GUARDED_STORED
+from fieldbill.schemas import TICKET_GUARDED_STORED, WORKBOOK_CELLS
 from fieldbill.sources import archive
 from fieldbill.sources.receipts import backfill_requests, with_fetch_arrival
 from fieldbill.sources.workbooks import read_workbook_rows
@@ -256,7 +256,7 @@ def test_workbook_missing_sheet_and_blank_supplier(spark):
         "file_id long, file_name string, uploaded_at timestamp, criteria_supplier string, "
         "has_criteria_sheet boolean, has_results_sheet boolean")
     lines = spark.createDataFrame([(f, 2) for f in (1, 2, 3)], "file_id long, row_no int")
-    for c in normalize.WORKBOOK_CELLS:
+    for c in WORKBOOK_CELLS:
         lines = lines.withColumn(c, F.lit(None).cast("string"))
     rows, rejects = read_workbook_rows(files, lines)
     assert [(r.file_id, r.supplier) for r in rows.collect()] == [(1, "Acme")]
