@@ -129,13 +129,14 @@ def rebuild_tickets(ticket_log: DataFrame) -> DataFrame:
     Versions apply in ingest order: the greatest last-action time wins its
     guarded columns (earliest ingest on ties), the earliest ingest supplies
     the rest.  The channel follows the current ticket rule.  Rows tied on
-    ingest time are ordered by a hash of their values, so the pick is stable.
+    ingest time are ordered by their values, column by column (NULL first),
+    so the pick is stable and only exact repeats tie.
     """
     rows = (ticket_log.where(F.col("receipt_id").isNotNull()
                              & F.col("last_action_timestamp").isNotNull())
             .withColumn("submission_source", channel("submission_source", "current_ticket")))
-    arrival = F.struct(F.col("ingested_at").alias("i"),
-                       F.xxhash64(*[F.col(c) for c in TICKET_DATA]).alias("h"))
+    arrival = F.struct(F.col("ingested_at").alias("_i"),
+                       *[F.col(c) for c in TICKET_DATA if c != "ingested_at"])
     return merge.merge_ticket_state(merge.ticket_state(rows, arrival)).select(*TICKET_DATA)
 
 
