@@ -3,7 +3,7 @@ WITH c AS (
     SELECT f.*, a.created.action AS ticket_created_action, a.created.name AS ticket_created_name,
            a.created.email AS ticket_created_email,
            CASE WHEN d.submissionSource = 'EMI' THEN 'EMI' ELSE 'Direct Entry' END AS submission_source,
-           CASE WHEN regexp_full_match(d.lastActionDatetime, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(d.lastActionDatetime AS TIMESTAMPTZ) END AS last_action_timestamp
+           CASE WHEN regexp_full_match(d.lastActionDatetime, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN CASE WHEN regexp_matches(d.lastActionDatetime, '(Z|[+-]\d{2}:\d{2})$') THEN try_cast(d.lastActionDatetime AS TIMESTAMPTZ) ELSE try_cast(d.lastActionDatetime AS TIMESTAMP) AT TIME ZONE 'UTC' END END AS last_action_timestamp
     FROM (
     SELECT d.fetch_id, d.position,
            CASE WHEN len(d.links) > 0 THEN CAST(g.i - 1 AS INTEGER) END AS link_index,

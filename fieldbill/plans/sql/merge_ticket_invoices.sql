@@ -5,7 +5,7 @@ WITH d AS (SELECT DISTINCT ON (fetch_id, position) * FROM receipt_docs), pairs A
           FROM d WHERE itemID IS NOT NULL AND invoiceNumber IS NOT NULL)
 ), known AS (
     SELECT receipt_id FROM ticket_store
-    UNION SELECT itemID FROM d WHERE itemID IS NOT NULL AND (CASE WHEN regexp_full_match(lastActionDatetime, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN try_cast(lastActionDatetime AS TIMESTAMPTZ) END) IS NOT NULL
+    UNION SELECT itemID FROM d WHERE itemID IS NOT NULL AND (CASE WHEN regexp_full_match(lastActionDatetime, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN CASE WHEN regexp_matches(lastActionDatetime, '(Z|[+-]\d{2}:\d{2})$') THEN try_cast(lastActionDatetime AS TIMESTAMPTZ) ELSE try_cast(lastActionDatetime AS TIMESTAMP) AT TIME ZONE 'UTC' END END) IS NOT NULL
 )
 SELECT p.receipt_id, p.invoice_number FROM pairs p
 WHERE p.receipt_id IN (SELECT receipt_id FROM known)
