@@ -10,7 +10,7 @@ WITH docs AS (
            json_extract_string(a.payload, '$[' || (e.i - 1) || '].lastActionDatetime') AS last_action_text
     FROM receipt_archive a,
          LATERAL (SELECT unnest(generate_series(1, CAST(json_array_length(a.payload) AS BIGINT))) AS i) e
-    WHERE json_valid(a.payload) AND json_type(a.payload) = 'ARRAY'
+    WHERE CASE WHEN json_valid(a.payload) THEN json_type(a.payload) = 'ARRAY' ELSE false END
 ), latest AS (
     SELECT receipt_id, invoice_number FROM docs
     WHERE receipt_id IS NOT NULL AND invoice_number IS NOT NULL
