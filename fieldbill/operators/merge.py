@@ -77,15 +77,25 @@ def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED
                          F.col("_w._winner_arrival").alias("_winner_arrival"))
 
 
-def split_touched(stored: DataFrame, changes: DataFrame, key: Sequence[str]
-                  ) -> tuple[DataFrame, DataFrame]:
-    """Stored rows whose key the changes touch, and the rest.
+#: Largest batch key set that is split off by broadcast.  Keys are short ids,
+#: so this stays far below a broadcast's memory budget.
+SPLIT_KEY_LIMIT = 2_000_000
 
-    A batch of changes is usually small next to the stored table: its key set
-    is broadcast once adaptive execution has measured it, so untouched rows
-    pass through a hash filter without being shuffled or re-aggregated.
+
+def split_touched(stored: DataFrame, changes: DataFrame, key: Sequence[str],
+                  limit: int = SPLIT_KEY_LIMIT) -> tuple[DataFrame, DataFrame] | None:
+    """Stored rows whose key the changes touch, and the rest; None for large batches.
+
+    When the batch's distinct keys number at most ``limit`` (checked with a
+    count), they are broadcast and the stored table is split by a hash filter
+    without a shuffle, so only touched keys are re-aggregated.  A larger batch
+    (a backfill, say) touches much of the table anyway; then the caller merges
+    everything in one aggregation instead of paying two shuffled joins.
     """
     keys = changes.select(*key).distinct()
+    if keys.count() > limit:
+        return None
+    keys = F.broadcast(keys)
     return (stored.join(keys, list(key), "left_semi"),
             stored.join(keys, list(key), "left_anti"))
 
@@ -98,10 +108,12 @@ def upsert_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence
     arrival (for example fetch time, fetch id, position, link index).  A
     strictly newer ``last_action_timestamp`` replaces the ``guarded`` columns;
     a tie keeps the earlier row; other columns keep the first row's values.
-    Only the keys the changes touch are re-aggregated.  Returns the 32 data
-    columns.
+    Returns the 32 data columns.
     """
-    touched, untouched = split_touched(stored, changes, ["receipt_id"])
+    split = split_touched(stored, changes, ["receipt_id"])
+    if split is None:
+        return _merge_tickets(stored, changes, change_order, guarded)
+    touched, untouched = split
     return untouched.select(*TICKET_DATA).unionByName(
         _merge_tickets(touched, changes, change_order, guarded))
 
@@ -120,10 +132,11 @@ def upsert_tickets_stamped(stored: DataFrame, changes: DataFrame, change_order:
     Untouched stored rows keep their stamps; only touched keys are compared
     with their stored values.
     """
-    touched, untouched = split_touched(stored, changes, ["receipt_id"])
+    split = split_touched(stored, changes, ["receipt_id"])
+    touched, untouched = split if split is not None else (stored, None)
     merged = _merge_tickets(touched, changes, change_order, guarded)
-    stamped = stamp_audit_columns(touched, merged, as_of)
-    return untouched.select(*TICKET_TABLE).unionByName(stamped.select(*TICKET_TABLE))
+    stamped = stamp_audit_columns(touched, merged, as_of).select(*TICKET_TABLE)
+    return stamped if untouched is None else untouched.select(*TICKET_TABLE).unionByName(stamped)
 
 
 def invoice_state(rows: DataFrame, arrival: Column, extra: Sequence[str] = ()) -> DataFrame:
@@ -176,10 +189,12 @@ def upsert_invoices(stored: DataFrame, changes: DataFrame, change_order: Sequenc
     current one are non-NULL and its date is later or equal (so the later row
     wins ties).  An incoming NULL date never updates and a stored NULL date
     freezes the key.  ``supplier_duns``, ``buyer_duns`` and ``invoice_type``
-    keep the first row's values.  Only touched keys are re-aggregated.
-    Returns the 13 data columns.
+    keep the first row's values.  Returns the 13 data columns.
     """
-    touched, untouched = split_touched(stored, changes, INVOICE_KEY)
+    split = split_touched(stored, changes, INVOICE_KEY)
+    if split is None:
+        return _merge_invoices(stored, changes, change_order)
+    touched, untouched = split
     return untouched.select(*INVOICE_DATA).unionByName(
         _merge_invoices(touched, changes, change_order))
 
@@ -194,10 +209,12 @@ def _merge_invoices(touched: DataFrame, changes: DataFrame, change_order: Sequen
 def upsert_invoices_stamped(stored: DataFrame, changes: DataFrame,
                             change_order: Sequence[str], as_of: Column) -> DataFrame:
     """:func:`upsert_invoices` with ``created_at`` and ``last_updated`` (15 columns)."""
-    touched, untouched = split_touched(stored, changes, INVOICE_KEY)
+    split = split_touched(stored, changes, INVOICE_KEY)
+    touched, untouched = split if split is not None else (stored, None)
     merged = _merge_invoices(touched, changes, change_order)
-    stamped = stamp_audit_columns(touched, merged, as_of, key=INVOICE_KEY, data=INVOICE_DATA)
-    return untouched.select(*INVOICE_TABLE).unionByName(stamped.select(*INVOICE_TABLE))
+    stamped = stamp_audit_columns(touched, merged, as_of, key=INVOICE_KEY,
+                                  data=INVOICE_DATA).select(*INVOICE_TABLE)
+    return stamped if untouched is None else untouched.select(*INVOICE_TABLE).unionByName(stamped)
 
 
 def add_absent_pairs(target: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -68,9 +68,8 @@ def merge_batch(prev: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Data
     state = merge.invoice_state(
         changes.withColumn("created_at", ts).withColumn("last_updated", ts),
         merge.change_arrival(["_arrival"]), STATE_EXTRA)
-    keys = state.select(*INVOICE_KEY).distinct()
-    touched = prev.join(keys, INVOICE_KEY, "left_semi")
-    untouched = prev.join(keys, INVOICE_KEY, "left_anti")
+    split = merge.split_touched(prev, state, INVOICE_KEY)
+    touched, untouched = split if split is not None else (prev, None)
     merged = merge.merge_invoice_state(touched.unionByName(state), extra=["created_at"])
     data = [c for c in INVOICE_DATA if c not in INVOICE_KEY]
     old = touched.select(*INVOICE_KEY, *[F.col(c).alias(f"_old_{c}") for c in data],
@@ -83,7 +82,8 @@ def merge_batch(prev: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Data
     keep = F.col("_was_stored").isNotNull() & ~changed
     stamped = joined.withColumn("last_updated",
                                 F.when(keep, F.col("_old_updated")).otherwise(ts))
-    return untouched.unionByName(stamped.select(*prev.columns))
+    stamped = stamped.select(*prev.columns)
+    return stamped if untouched is None else untouched.unionByName(stamped)
 
 
 class InvoiceUploadStream:

@@ -57,18 +57,17 @@ def _initial_state(stored: DataFrame, arrival_type) -> DataFrame:
 def merge_batch(prev: DataFrame, conformed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One batch merged into the ticket state; only the batch's keys are re-aggregated.
 
-    The state is split by the batch's keys with a semi and an anti join (the
-    key set is as small as the batch and is broadcast once its measured size
-    allows), so untouched rows are passed through without a shuffle.
+    The state is split by the batch's keys (see
+    :func:`fieldbill.operators.merge.split_touched`), so untouched rows are
+    passed through without a shuffle.
     """
     ts = F.lit(as_of).cast("timestamp")
     arrival = merge.change_arrival(ingest.TICKET_CHANGE_ORDER)
     changes = merge.ticket_state(
         conformed.withColumn("created_at", ts).withColumn("last_updated", ts), arrival,
         STATE_EXTRA)
-    keys = changes.select("receipt_id").distinct()
-    touched = prev.join(keys, "receipt_id", "left_semi")
-    untouched = prev.join(keys, "receipt_id", "left_anti")
+    split = merge.split_touched(prev, changes, ["receipt_id"])
+    touched, untouched = split if split is not None else (prev, None)
     merged = merge.merge_ticket_state(touched.unionByName(changes), extra=["created_at"])
     old = touched.select("receipt_id", *[F.col(c).alias(f"_old_{c}") for c in TICKET_DATA
                                          if c != "receipt_id"],
@@ -82,7 +81,8 @@ def merge_batch(prev: DataFrame, conformed: DataFrame, as_of: dt.datetime) -> Da
     stored = F.col("_was_stored").isNotNull()
     stamped = joined.withColumn(
         "last_updated", F.when(stored & ~changed, F.col("_old_updated")).otherwise(ts))
-    return untouched.unionByName(stamped.select(*prev.columns))
+    stamped = stamped.select(*prev.columns)
+    return stamped if untouched is None else untouched.unionByName(stamped)
 
 
 class TicketArchiveStream:

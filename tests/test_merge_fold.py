@@ -118,3 +118,18 @@ def test_merging_in_two_parts_equals_merging_at_once(spark):
     at_once = merge.merge_ticket_state(state)
     in_parts = merge.merge_ticket_state(merge.merge_ticket_state(second).unionByName(first))
     assert sorted(map(repr, at_once.collect())) == sorted(map(repr, in_parts.collect()))
+
+
+def test_large_batches_merge_without_the_split(spark, monkeypatch):
+    rng = random.Random(9)
+    stored_rows = [{"receipt_id": f"R{i}", "last_action_timestamp": BASE,
+                    "ticket_status": "STORED", "href": "stored"} for i in range(0, 12, 2)]
+    rows = _ticket_rows(rng, 100)
+    stored = tickets(spark, stored_rows)
+    changes = tickets(spark, rows).withColumn("_arrival", F.monotonically_increasing_id()) \
+        .withColumn("link_index", F.lit(0))
+    assert merge.split_touched(stored, changes, ["receipt_id"], limit=0) is None
+    split = merge.upsert_tickets(stored, changes, ["_arrival", "link_index"])
+    monkeypatch.setattr(merge.split_touched, "__defaults__", (0,))
+    whole = merge.upsert_tickets(stored, changes, ["_arrival", "link_index"])
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
