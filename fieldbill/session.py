@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,18 +48,18 @@ def shared_dir(spark: SparkSession) -> str:
     without one gets a fresh private folder, so a cluster job never writes to a
     machine-local path.
     """
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         configured = tempfile.mkdtemp(prefix="fieldbill-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return jsc.sc().getCheckpointDir().get()
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -79,10 +78,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that lists a local folder in tests."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -10,7 +10,7 @@ from fieldbill.session import build_session
 def spark():
     session = build_session("local[4]", app_name="fieldbill-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldbill-ckpt-"))
     yield session
     session.stop()
