@@ -35,10 +35,18 @@ def complete_versions(spark: SparkSession, path: str, prefix: str) -> list[int]:
 
 
 class SnapshotTable:
-    """A table whose every version is a complete snapshot in ``v=<id>``."""
+    """A table whose every version is a complete snapshot in ``v=<id>``.
+
+    Micro-batches run one after another and batch ``n`` starts only after
+    batch ``n - 1`` is committed, so a replay of batch ``n`` needs version
+    ``n - 1`` at most.  Versions this object wrote that are older than that
+    are deleted after each write; versions written by earlier runs are left
+    alone.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._written: set[int] = set()
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         versions = [v for v in complete_versions(self.spark, self.path, "v")
@@ -49,6 +57,11 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self._written.add(version)
+        fs, _, jvm = _fs(self.spark, self.path)
+        for old in sorted(v for v in self._written if v < version - 1):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={old}"), True)
+            self._written.discard(old)
 
 
 class BatchAppends:
