@@ -32,3 +32,12 @@ def test_quarterly_counts_sum_monthly_counts(spark, data_root):
     monthly = jobs.ticket_monthly_kpis(spark, d).agg(F.sum("ticket_count")).first()[0]
     quarterly = jobs.ticket_quarterly_kpis(spark, d).agg(F.sum("ticket_count")).first()[0]
     assert monthly == quarterly
+
+
+def test_published_order_is_the_returned_order(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    rows = jobs.order_report(spark, d).collect()
+    assert [r.row_number for r in rows] == list(range(1, len(rows) + 1))
+    keys = [tuple((v is not None, v) for v in (r.supplier, r.month, r.submission_source))
+            for r in rows]
+    assert keys == sorted(keys)
