@@ -301,8 +301,7 @@ def _upload_time(t) -> dt.datetime:
 
 
 def _docs(t) -> DataFrame:
-    return normalize.distinct_documents(ingest.fetched_documents(t("receipt_docs")),
-                                        DOCUMENT_IDENTITY)
+    return normalize.distinct_documents(ingest.fetched_documents(t("receipt_docs")))
 
 
 def flatten_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,9 +44,16 @@ DOCUMENT_TIMES = {
 CREATION_ACTIONS = ["SAVE", "SUBMIT"]
 
 
-def distinct_documents(docs: DataFrame, identity: list[str]) -> DataFrame:
-    """One row per document identity: a delivery repeated whole counts once."""
-    return docs.dropDuplicates(identity)
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One row per document: a delivery repeated whole counts once.
+
+    Rows sharing a document identity (fetch and position, or file and
+    position) are whole-row copies, so a plain ``distinct`` suffices: it is a
+    hash aggregation that drops copies on the map side, where keeping "the
+    first row per identity" would need a sort-based aggregation over the
+    nested columns.
+    """
+    return docs.distinct()
 
 
 def flatten_receipts(docs: DataFrame, unit: list[str]) -> DataFrame:

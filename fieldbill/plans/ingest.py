@@ -83,7 +83,7 @@ def ingest_tickets(stored: DataFrame, links: DataFrame, parties: DataFrame, docs
     rejected documents and all constraint violations.
     """
     if not deduplicated:
-        docs = normalize.distinct_documents(docs, unit)
+        docs = normalize.distinct_documents(docs)
     conformed = conformed_tickets(docs, unit, as_of)
     changes = mergeable(conformed)
     kwargs = {"guarded": guarded} if guarded else {}

@@ -107,7 +107,7 @@ class TicketArchiveStream:
     def process(self, files: DataFrame, batch_id: int) -> None:
         as_of = self.as_of or _now()
         docs, file_rejects = ingest.archived_documents(files)
-        docs = normalize.distinct_documents(docs, ARCHIVE_UNIT)
+        docs = normalize.distinct_documents(docs)
         conformed = ingest.mergeable(ingest.conformed_tickets(docs, ARCHIVE_UNIT, as_of))
         arrival_type = conformed.select(
             merge.change_arrival(ingest.TICKET_CHANGE_ORDER).alias("a")).schema["a"].dataType

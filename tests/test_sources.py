@@ -20,8 +20,7 @@ def _bag(df):
 
 def test_archive_round_trip_keeps_documents(spark, data_root):
     d = os.path.join(data_root, "odd")
-    docs = normalize.distinct_documents(read_table(spark, d, "receipt_docs"),
-                                        ["fetch_id", "position"])
+    docs = normalize.distinct_documents(read_table(spark, d, "receipt_docs"))
     responses = archive.documents_for_archive(docs)
     path = os.path.join(tempfile.mkdtemp(), "archive")
     assert archive.write_archive(responses, path)
