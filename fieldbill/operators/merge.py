@@ -77,7 +77,7 @@ def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED
                          F.col("_w._winner_arrival").alias("_winner_arrival"))
 
 
-#: Largest batch key set that is split off by broadcast.  Keys are short ids,
+#: Largest batch (in rows) whose key set is split off by broadcast.  Keys are short ids,
 #: so this stays far below a broadcast's memory budget.
 SPLIT_KEY_LIMIT = 2_000_000
 
@@ -86,16 +86,16 @@ def split_touched(stored: DataFrame, changes: DataFrame, key: Sequence[str],
                   limit: int = SPLIT_KEY_LIMIT) -> tuple[DataFrame, DataFrame] | None:
     """Stored rows whose key the changes touch, and the rest; None for large batches.
 
-    When the batch's distinct keys number at most ``limit`` (checked with a
-    count), they are broadcast and the stored table is split by a hash filter
+    When the batch has at most ``limit`` rows (a count that Catalyst answers
+    from the few columns it needs, and an upper bound on its distinct keys),
+    the keys are broadcast and the stored table is split by a hash filter
     without a shuffle, so only touched keys are re-aggregated.  A larger batch
     (a backfill, say) touches much of the table anyway; then the caller merges
     everything in one aggregation instead of paying two shuffled joins.
     """
-    keys = changes.select(*key).distinct()
-    if keys.count() > limit:
+    if changes.select(*key).count() > limit:
         return None
-    keys = F.broadcast(keys)
+    keys = F.broadcast(changes.select(*key).distinct())
     return (stored.join(keys, list(key), "left_semi"),
             stored.join(keys, list(key), "left_anti"))
 
