@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 REJECT_COLUMNS = ["source", "unit", "error", "payload"]
 
 

@@ -9,7 +9,6 @@ aggregations keyed by the table keys; everything else is narrow.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +22,6 @@ from fieldbill.sources import archive as archive_source
 from fieldbill.sources.receipts import DOCUMENT_IDENTITY, with_fetch_arrival
 from fieldbill.sources.workbooks import read_workbook_rows, with_file_arrival
 
-log = logging.getLogger(__name__)
-
 TICKET_CHANGE_ORDER = ["_arrival", "link_index"]
 INVOICE_CHANGE_ORDER = ["_arrival"]
 
