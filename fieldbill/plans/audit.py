@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbill.functions import collated
+from fieldbill.functions.text import LEDGER_COLLATION
 from fieldbill.functions.channel import AUTOMATED
 from fieldbill.operators.ordering import numbered
 
 AUDIT_COLUMNS = ["receipt_id", "ticket_number", "supplier", "ticket_created_timestamp"]
 
 
+def _key(column: str, name: str, collation: str):
+    """``column`` under ``collation``, named ``name``, for ledger joins and counts."""
+    return collated(column, collation).alias(name)
+
+
 def _created_order(rows: DataFrame) -> DataFrame:
     order = [F.col("ticket_created_timestamp").asc_nulls_first(), F.col("receipt_id").asc()]
     return numbered(rows, ["ticket_number"], order, name="created_order", group_size="cnt")
@@ -94,14 +100,16 @@ def dedupe_ticket_invoices(links: DataFrame) -> DataFrame:
     return kept.unionByName(links.where(F.col("invoice_number").isNull()).select(*cols))
 
 
-def flipped_ticket_counts(tickets: DataFrame, ledger_invoices: DataFrame) -> DataFrame:
+def flipped_ticket_counts(tickets: DataFrame, ledger_invoices: DataFrame,
+                          collation: str = LEDGER_COLLATION) -> DataFrame:
     """Per supplier and buyer, ticket matches against the invoice ledger.
 
     A ticket matches a ledger row with its supplier and buyer ids when the
     ledger number equals one element of the ticket's invoice list (spaces
-    removed), all compared under the ledger collation.  ``EMI_flipped_count``
-    counts (ticket, ledger row) matches; ``ticket_count`` counts joined rows,
-    that is matches plus one per unmatched ticket.
+    removed), all compared under ``collation`` (by default the ledger
+    collation).  ``EMI_flipped_count`` counts (ticket, ledger row) matches;
+    ``ticket_count`` counts joined rows, that is matches plus one per
+    unmatched ticket.
 
     Instead of a join on list membership, each ticket's distinct list elements
     are exploded and equi-joined to the ledger reduced to one row per key with
@@ -111,19 +119,19 @@ def flipped_ticket_counts(tickets: DataFrame, ledger_invoices: DataFrame) -> Dat
     ledger = (ledger_invoices
               .where(F.col("number").isNotNull() & F.col("remit_to_duns").isNotNull()
                      & F.col("bill_to_duns").isNotNull())
-              .groupBy(collated("number").alias("_num"), collated("remit_to_duns").alias("_sup"),
-                       collated("bill_to_duns").alias("_buy"))
+              .groupBy(_key("number", "_num", collation), _key("remit_to_duns", "_sup", collation),
+                       _key("bill_to_duns", "_buy", collation))
               .agg(F.count(F.lit(1)).alias("_rows")))
     elements = (tickets
                 .where(F.col("invoice_number").isNotNull() & F.col("supplier_duns").isNotNull()
                        & F.col("buyer_duns").isNotNull())
                 .select("receipt_id", "supplier", "buyer",
-                        collated("supplier_duns").alias("_sup"),
-                        collated("buyer_duns").alias("_buy"),
+                        _key("supplier_duns", "_sup", collation),
+                        _key("buyer_duns", "_buy", collation),
                         F.explode(F.split(F.replace(F.col("invoice_number"), F.lit(" "),
                                                     F.lit("")), ",", -1)).alias("_el"))
                 .select("receipt_id", "supplier", "buyer", "_sup", "_buy",
-                        collated("_el").alias("_num"))
+                        _key("_el", "_num", collation))
                 .distinct())
     per_ticket = (elements.join(ledger, ["_num", "_sup", "_buy"], "inner")
                   .groupBy("receipt_id", "supplier", "buyer").agg(F.sum("_rows").alias("_m")))
@@ -162,7 +170,8 @@ def _distinct_count_per_group(rows: DataFrame, group: list[str], value: str,
 
 
 def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: DataFrame,
-                      ledger_invoices: DataFrame) -> DataFrame:
+                      ledger_invoices: DataFrame, collation: str = LEDGER_COLLATION
+                      ) -> DataFrame:
     """Seven distinct counts per supplier and buyer across tickets, bridge and ledgers.
 
     Distinct counts are insensitive to row multiplication, so each count is
@@ -182,12 +191,12 @@ def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: Data
     ).withColumnRenamed("_ticket_number_count", "api_ticket_cnt")
 
     ledger_t = (ledger_tickets
-                .groupBy(collated("number").alias("_num"), collated("vendor_duns").alias("_sup"),
-                         collated("ship_to_duns").alias("_buy"))
+                .groupBy(_key("number", "_num", collation), _key("vendor_duns", "_sup", collation),
+                         _key("ship_to_duns", "_buy", collation))
                 .agg(F.max("invoice_operation_id").alias("_flipped")))
     tk = t.where(F.col("ticket_number").isNotNull()).select(
-        *group, collated("ticket_number").alias("_num"), collated("supplier_duns").alias("_sup"),
-        collated("buyer_duns").alias("_buy")).distinct()
+        *group, _key("ticket_number", "_num", collation), _key("supplier_duns", "_sup", collation),
+        _key("buyer_duns", "_buy", collation)).distinct()
     ticket_hits = _distinct_count_per_group(
         tk.join(ledger_t, ["_num", "_sup", "_buy"], "inner")
         .withColumn("_has_flip", F.col("_flipped").isNotNull()),
@@ -200,11 +209,11 @@ def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: Data
     bridge = _distinct_count_per_group(ti, group, "invoice_number", {}).withColumnRenamed(
         "_invoice_number_count", "api_flipped_invoice_cnt")
     ledger_i = (ledger_invoices
-                .select(collated("number").alias("_num"), collated("remit_to_duns").alias("_sup"),
-                        collated("bill_to_duns").alias("_buy")).distinct())
+                .select(_key("number", "_num", collation), _key("remit_to_duns", "_sup", collation),
+                        _key("bill_to_duns", "_buy", collation)).distinct())
     ik = ti.where(F.col("invoice_number").isNotNull()).select(
-        *group, collated("invoice_number").alias("_num"), collated("supplier_duns").alias("_sup"),
-        collated("buyer_duns").alias("_buy")).distinct()
+        *group, _key("invoice_number", "_num", collation), _key("supplier_duns", "_sup", collation),
+        _key("buyer_duns", "_buy", collation)).distinct()
     invoice_hits = _distinct_count_per_group(
         ik.join(ledger_i, ["_num", "_sup", "_buy"], "inner"), group, "_num", {}
     ).withColumnRenamed("__num_count", "db_flipped_invoice_cnt_EMI")
