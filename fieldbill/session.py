@@ -25,7 +25,8 @@ def build_session(master: str | None = None, app_name: str = "fieldbill",
         builder = builder.master(master)
     for key, value in RUNTIME_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    builder = (builder.config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
