@@ -114,10 +114,12 @@ def canonical_names(rows: DataFrame, id_col: str, name_col: str) -> DataFrame:
 
 
 def supplier_names(latest: DataFrame) -> DataFrame:
+    """Canonical supplier name per supplier id over the latest logged tickets."""
     return canonical_names(latest, "supplier_duns", "supplier")
 
 
 def buyer_names(latest: DataFrame) -> DataFrame:
+    """Canonical buyer name per buyer id over the latest logged tickets."""
     return canonical_names(latest, "buyer_duns", "buyer")
 
 
@@ -192,4 +194,5 @@ def invoice_turnaround_named(latest_statuses: DataFrame) -> DataFrame:
 
 
 def invoice_supplier_names(latest_statuses: DataFrame) -> DataFrame:
+    """Canonical supplier name per supplier id over the latest invoice statuses."""
     return canonical_names(latest_statuses, "supplier_duns", "supplier")
