@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges are harmless; edges with a null are left out.
     """
     one, other = edges.columns
-    links = (edges.where(F.col(one) != F.col(other))
-             .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to")).distinct())
+    links = cut_lineage(edges.where(F.col(one) != F.col(other))
+                        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to")).distinct())
     before = None
     while True:
         both = links.union(links.select("to", "node"))

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbill.llm.documents import documents, id_remainder, stored
+from fieldbill.llm.documents import documents, id_remainder, one_by_one, stored
 from fieldbill.llm.textblocks import chain, find_words, hash_words, text_blocks
 
 BLOCK_TOKENS = 1_000_000
@@ -90,16 +90,15 @@ def _requests(ranges: int):
     bounds = np.array([(r << 64) // ranges for r in range(ranges)], dtype=np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, tokens, pairs, places, trains = _grams(row)
-                rows = []
-                for kind, keys, of in ((WORDS, words, tokens), (PAIRS, pairs, places)):
-                    counts = np.bincount(of[trains], minlength=len(keys)).astype(np.uint32)
-                    cuts = np.append(np.searchsorted(keys, bounds), len(keys))
-                    rows += [(row["block"], kind, r, _gaps(keys[a:b]), _planes(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                                                 ["block", "kind", "range", "keys", "counts"])
+        for row in one_by_one(batches):
+            words, tokens, pairs, places, trains = _grams(row)
+            rows = []
+            for kind, keys, of in ((WORDS, words, tokens), (PAIRS, pairs, places)):
+                counts = np.bincount(of[trains], minlength=len(keys)).astype(np.uint32)
+                cuts = np.append(np.searchsorted(keys, bounds), len(keys))
+                rows += [(row["block"], kind, r, _gaps(keys[a:b]), _planes(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                                             ["block", "kind", "range", "keys", "counts"])
 
     return send
 
@@ -137,13 +136,12 @@ def _cells(seen: int):
         return np.where(chance > 0, np.round(-np.log2(np.where(chance > 0, chance, 1)) * STEPS_PER_OCTAVE), -1).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, pair, context, trains = _counted(row)
-                word, pair, context = word[trains] - 1, pair[trains] - 1, context[trains] - 1
-                cells = (_bucket(context + 1) << 40) + ((step(pair / np.maximum(context, 1)) + 1) << 20) + step(word / max(seen - 1, 1)) + 1
-                kinds, tokens = np.unique(cells, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(tokens)], ["cell", "tokens"])
+        for row in one_by_one(batches):
+            word, pair, context, trains = _counted(row)
+            word, pair, context = word[trains] - 1, pair[trains] - 1, context[trains] - 1
+            cells = (_bucket(context + 1) << 40) + ((step(pair / np.maximum(context, 1)) + 1) << 20) + step(word / max(seen - 1, 1)) + 1
+            kinds, tokens = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(tokens)], ["cell", "tokens"])
 
     return count
 
@@ -164,15 +162,14 @@ def learn_weights(cells: np.ndarray, tokens: np.ndarray, distinct: int, rounds:
 
 def _score(seen: int, distinct: int, weights: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, pair, context, _ = _counted(row)
-                w = weights[_bucket(context)]
-                mixed = w[:, 0] / (distinct + 1) + w[:, 1] * word / max(seen, 1) + w[:, 2] * pair / np.maximum(context, 1)
-                first = np.cumsum(row["sizes"]) - row["sizes"]
-                sums = [np.add.reduceat(x, first) for x in ((word > 0).astype(np.int64), np.log10((word + 1) / (seen + distinct + 1)), np.log10(mixed))]
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(row["sizes"], pa.int64()), *map(pa.array, sums)],
-                                                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+        for row in one_by_one(batches):
+            word, pair, context, _ = _counted(row)
+            w = weights[_bucket(context)]
+            mixed = w[:, 0] / (distinct + 1) + w[:, 1] * word / max(seen, 1) + w[:, 2] * pair / np.maximum(context, 1)
+            first = np.cumsum(row["sizes"]) - row["sizes"]
+            sums = [np.add.reduceat(x, first) for x in ((word > 0).astype(np.int64), np.log10((word + 1) / (seen + distinct + 1)), np.log10(mixed))]
+            yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(row["sizes"], pa.int64()), *map(pa.array, sums)],
+                                             ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return score
 

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbill.llm.documents import documents, stored
@@ -162,8 +162,8 @@ def keep_mask(size: int, spans: list[dict]) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, length: int, piece: int) -> DataFrame:
-    """``doc_key, start, stop`` of bytes to remove, overlapping; ``docs`` has ``rank, doc_key, text``."""
-    filed = stored(docs.mapInArrow(_file(length, piece), STRETCHES), "stretches")
+    """``doc_key, start, stop`` of bytes to remove, overlapping; ``docs`` has ``doc_id, rank, doc_key, text``."""
+    filed = stored(docs.select("rank", "doc_key", "text").mapInArrow(_file(length, piece), STRETCHES), "stretches")
     place = F.struct("rank", "doc_key", "start")
     shared = (filed.where("not repeats").drop("repeats")
               .withColumn("of_piece", F.count(F.lit(1)).over(Window.partitionBy("piece"))).where("of_piece > 1")
@@ -175,17 +175,21 @@ def repeated_spans(docs: DataFrame, length: int, piece: int) -> DataFrame:
     copies = filed.where("repeats").select("doc_key", "start", stop.alias("stop")).union(
         shared.where("not leads").select("doc_key", "start", stop.alias("stop")))
     wanted = shared.where("leads").groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "strings")).alias("wanted"))
-    texts = docs.join(wanted, "doc_key").select("rank", "doc_key", "text", "wanted").mapInArrow(
+    texts = docs.drop("rank").join(wanted, "doc_key").select(_rank().alias("rank"), "doc_key", "text", "wanted").mapInArrow(
         _cut(length), "piece long, rank long, doc_key long, start int, bytes binary")
     sorted_texts = texts.repartition("piece").sortWithinPartitions("piece")
     return copies.union(sorted_texts.mapInArrow(_find_repeats(length), "doc_key long, start int, stop int"))
 
 
-def _identified(docs: DataFrame, *more: str) -> DataFrame:
-    """Documents in the order of their ids, null ids last; ``doc_key`` tells rows of one id with different texts apart."""
+def _rank() -> Column:
+    """Documents come in the order of their ids, null ids last."""
+    return F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1))
+
+
+def _identified(docs: DataFrame, *more: Column) -> DataFrame:
+    """Documents with a ``doc_key`` that tells rows of one id with different texts apart."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    return docs.select(*more, rank.alias("rank"), F.xxhash64("doc_id", text).alias("doc_key"), text.alias("text"))
+    return docs.select(*more, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("doc_key"), text.alias("text")).withColumn("rank", _rank())
 
 
 def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,9 +214,9 @@ def removed_repeats(docs: DataFrame, length: int = REPEATED_BYTES, piece: int =
     Documents come in the order of their ids, null ids last.  Rows repeated in
     full count as one document, and a null text is empty.
     """
-    rows = _identified(docs, F.col("doc_id").cast("long").alias("doc_id"))
-    spans = repeated_spans(rows.drop("doc_id"), length, piece).groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return rows.join(spans, "doc_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    rows = _identified(docs)
+    spans = repeated_spans(rows, length, piece).groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return rows.drop("rank").join(spans, "doc_key", "left").select("doc_id", "text", "spans").mapInArrow(
         _removal, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
