@@ -35,12 +35,15 @@ def parse_amount(text: Column | str) -> Column:
 def round_1dp_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` rounded half up to one decimal, as a double.
 
-    Both are whole numbers; the quotient is an exact decimal and is rounded
-    once.  A zero or NULL denominator gives NULL.
+    Both are whole numbers, the denominator above zero.  Tenths are counted in
+    whole numbers, as a decimal quotient would already be rounded.  A zero or
+    NULL denominator gives NULL.
     """
     num = numerator.cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    return F.round(F.try_divide(num, F.when(den != 0, den)), 1).cast("double")
+    den = F.nullif(denominator.cast("decimal(28,0)"), F.lit(0))
+    doubled = F.abs(num).cast("decimal(27,0)") * 20 + den
+    tenths = (doubled - doubled % (den * 2)) / (den * 2)
+    return (F.signum(num) * tenths.cast("double") / 10).cast("double")
 
 
 def percent_1dp(part: Column, total: Column) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # An API time: date, optionally 'T' or one space and a clock time with an
 # optional fraction and an optional 'Z' or +-HH:MM offset.
 TICKET_TIME_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
-                       r"([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$")
+                       r"([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z")
 # A workbook cell time: ISO date with an optional clock time, or the report's
 # US format with a 12-hour clock.
-INVOICE_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-INVOICE_US_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2} (AM|PM)$"
+INVOICE_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+INVOICE_US_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2} (AM|PM)\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldbill.schemas import (INVOICE_DATA, INVOICE_GUARDED, INVOICE_KEY, INVOICE_TABLE,
                                TICKET_DATA, TICKET_GUARDED, TICKET_TABLE)
+from fieldbill.session import written
 
 _ARRIVAL = "_arrival"
 
@@ -77,25 +78,14 @@ def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED
                          F.col("_w._winner_arrival").alias("_winner_arrival"))
 
 
-#: Largest batch (in rows) whose key set is split off by broadcast.  Keys are short ids,
-#: so this stays far below a broadcast's memory budget.
-SPLIT_KEY_LIMIT = 2_000_000
+def split_touched(stored: DataFrame, changes: DataFrame, key: Sequence[str]
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose key the changes touch, and the rest.
 
-
-def split_touched(stored: DataFrame, changes: DataFrame, key: Sequence[str],
-                  limit: int = SPLIT_KEY_LIMIT) -> tuple[DataFrame, DataFrame] | None:
-    """Stored rows whose key the changes touch, and the rest; None for large batches.
-
-    When the batch has at most ``limit`` rows (a count that Catalyst answers
-    from the few columns it needs, and an upper bound on its distinct keys),
-    the keys are broadcast and the stored table is split by a hash filter
-    without a shuffle, so only touched keys are re-aggregated.  A larger batch
-    (a backfill, say) touches much of the table anyway; then the caller merges
-    everything in one aggregation instead of paying two shuffled joins.
+    Only the touched rows need to be aggregated again.  The changed keys are
+    stored first, so the planner chooses the joins by their size in bytes.
     """
-    if changes.select(*key).count() > limit:
-        return None
-    keys = F.broadcast(changes.select(*key).distinct())
+    keys = written(changes.select(*key).distinct(), "changed-keys")
     return (stored.join(keys, list(key), "left_semi"),
             stored.join(keys, list(key), "left_anti"))
 
@@ -110,10 +100,8 @@ def upsert_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence
     a tie keeps the earlier row; other columns keep the first row's values.
     Returns the 32 data columns.
     """
-    split = split_touched(stored, changes, ["receipt_id"])
-    if split is None:
-        return _merge_tickets(stored, changes, change_order, guarded)
-    touched, untouched = split
+    changes = written(changes, "changes")
+    touched, untouched = split_touched(stored, changes, ["receipt_id"])
     return untouched.select(*TICKET_DATA).unionByName(
         _merge_tickets(touched, changes, change_order, guarded))
 
@@ -132,11 +120,11 @@ def upsert_tickets_stamped(stored: DataFrame, changes: DataFrame, change_order:
     Untouched stored rows keep their stamps; only touched keys are compared
     with their stored values.
     """
-    split = split_touched(stored, changes, ["receipt_id"])
-    touched, untouched = split if split is not None else (stored, None)
+    changes = written(changes, "changes")
+    touched, untouched = split_touched(stored, changes, ["receipt_id"])
     merged = _merge_tickets(touched, changes, change_order, guarded)
     stamped = stamp_audit_columns(touched, merged, as_of).select(*TICKET_TABLE)
-    return stamped if untouched is None else untouched.select(*TICKET_TABLE).unionByName(stamped)
+    return untouched.select(*TICKET_TABLE).unionByName(stamped)
 
 
 def invoice_state(rows: DataFrame, arrival: Column, extra: Sequence[str] = ()) -> DataFrame:
@@ -191,10 +179,8 @@ def upsert_invoices(stored: DataFrame, changes: DataFrame, change_order: Sequenc
     freezes the key.  ``supplier_duns``, ``buyer_duns`` and ``invoice_type``
     keep the first row's values.  Returns the 13 data columns.
     """
-    split = split_touched(stored, changes, INVOICE_KEY)
-    if split is None:
-        return _merge_invoices(stored, changes, change_order)
-    touched, untouched = split
+    changes = written(changes, "changes")
+    touched, untouched = split_touched(stored, changes, INVOICE_KEY)
     return untouched.select(*INVOICE_DATA).unionByName(
         _merge_invoices(touched, changes, change_order))
 
@@ -209,12 +195,12 @@ def _merge_invoices(touched: DataFrame, changes: DataFrame, change_order: Sequen
 def upsert_invoices_stamped(stored: DataFrame, changes: DataFrame,
                             change_order: Sequence[str], as_of: Column) -> DataFrame:
     """:func:`upsert_invoices` with ``created_at`` and ``last_updated`` (15 columns)."""
-    split = split_touched(stored, changes, INVOICE_KEY)
-    touched, untouched = split if split is not None else (stored, None)
+    changes = written(changes, "changes")
+    touched, untouched = split_touched(stored, changes, INVOICE_KEY)
     merged = _merge_invoices(touched, changes, change_order)
     stamped = stamp_audit_columns(touched, merged, as_of, key=INVOICE_KEY,
                                   data=INVOICE_DATA).select(*INVOICE_TABLE)
-    return stamped if untouched is None else untouched.select(*INVOICE_TABLE).unionByName(stamped)
+    return untouched.select(*INVOICE_TABLE).unionByName(stamped)
 
 
 def add_absent_pairs(target: DataFrame, candidates: DataFrame) -> DataFrame:

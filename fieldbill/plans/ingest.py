@@ -138,11 +138,11 @@ def rebuild_tickets(ticket_log: DataFrame) -> DataFrame:
 
 
 def replay_archive(stored: DataFrame, archive_docs: DataFrame) -> DataFrame:
-    """Latest archived invoice number per receipt (file time, file name, position)."""
+    """Latest archived invoice number per receipt (file time, position, file name)."""
     docs = archive_docs.select(F.col("itemID").alias("receipt_id"),
                                F.col("invoiceNumber").alias("invoice_number"),
                                "file_time", "file_name", "position")
-    return merge.latest_invoice_numbers(docs, ["file_time", "file_name", "position"]).join(
+    return merge.latest_invoice_numbers(docs, ["file_time", "position", "file_name"]).join(
         stored.select("receipt_id"), "receipt_id", "left_semi")
 
 

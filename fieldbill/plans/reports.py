@@ -95,8 +95,7 @@ def ticket_quarterly_kpis(monthly: DataFrame) -> DataFrame:
     n = F.col("ticket_count")
 
     def lag(col: str) -> Column:
-        den = n.cast("decimal(38,0)")
-        return F.round(F.try_divide(F.col(col), F.when(den != 0, den)), 1).cast("double")
+        return round_1dp_ratio(F.col(col) * 10, n * 10)
 
     return agg.select(
         "supplier", "quarter", "submission_source", "ticket_count", "ticket_amount",

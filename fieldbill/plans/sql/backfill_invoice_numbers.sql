@@ -14,7 +14,7 @@ WITH docs AS (
 ), latest AS (
     SELECT receipt_id, invoice_number FROM docs
     WHERE receipt_id IS NOT NULL AND invoice_number IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY receipt_id ORDER BY file_time DESC, file_name DESC, position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY receipt_id ORDER BY file_time DESC, position DESC, file_name DESC) = 1
 )
 SELECT t.receipt_id, l.invoice_number, t.invoice_number AS old_invoice_number
 FROM ticket_store t JOIN latest l ON t.receipt_id = l.receipt_id

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 # {duns}-{yyyyMMdd}-{HHmmss}.json; the duns may itself contain hyphens, so the
 # pattern is anchored on the trailing date and time.
-ARCHIVE_NAME = r"^(.*)-(\d{8})-(\d{6})\.json$"
+ARCHIVE_NAME = r"^(.*)-(\d{8})-(\d{6})\.json\z"
 ARCHIVE_TIME_FORMAT = "yyyyMMdd-HHmmss"
 
 
@@ -53,7 +53,10 @@ def parse_payloads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     payloads that are not valid JSON.
     """
     parts = name_parts(F.col("file_name"))
-    elements = F.from_json(F.col("payload"), T.ArrayType(T.StringType()))
+    # The JSON reader stops at the end of a value; inside an array, text behind it is an error.
+    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")),
+                          T.ArrayType(T.ArrayType(T.StringType())))
+    elements = F.when(F.size(wrapped) == 1, wrapped[0])
     parsed = files.select("file_name", "payload", parts["supplier_duns"].alias("supplier_duns"),
                           parts["file_time"].alias("file_time"), elements.alias("_elements"))
     empty = F.trim(F.col("payload")) == F.lit("null")

@@ -68,8 +68,7 @@ def merge_batch(prev: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Data
     state = merge.invoice_state(
         changes.withColumn("created_at", ts).withColumn("last_updated", ts),
         merge.change_arrival(["_arrival"]), STATE_EXTRA)
-    split = merge.split_touched(prev, state, INVOICE_KEY)
-    touched, untouched = split if split is not None else (prev, None)
+    touched, untouched = merge.split_touched(prev, state, INVOICE_KEY)
     merged = merge.merge_invoice_state(touched.unionByName(state), extra=["created_at"])
     data = [c for c in INVOICE_DATA if c not in INVOICE_KEY]
     old = touched.select(*INVOICE_KEY, *[F.col(c).alias(f"_old_{c}") for c in data],
@@ -83,7 +82,7 @@ def merge_batch(prev: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Data
     stamped = joined.withColumn("last_updated",
                                 F.when(keep, F.col("_old_updated")).otherwise(ts))
     stamped = stamped.select(*prev.columns)
-    return stamped if untouched is None else untouched.unionByName(stamped)
+    return untouched.unionByName(stamped)
 
 
 class InvoiceUploadStream:

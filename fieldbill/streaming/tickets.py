@@ -66,8 +66,7 @@ def merge_batch(prev: DataFrame, conformed: DataFrame, as_of: dt.datetime) -> Da
     changes = merge.ticket_state(
         conformed.withColumn("created_at", ts).withColumn("last_updated", ts), arrival,
         STATE_EXTRA)
-    split = merge.split_touched(prev, changes, ["receipt_id"])
-    touched, untouched = split if split is not None else (prev, None)
+    touched, untouched = merge.split_touched(prev, changes, ["receipt_id"])
     merged = merge.merge_ticket_state(touched.unionByName(changes), extra=["created_at"])
     old = touched.select("receipt_id", *[F.col(c).alias(f"_old_{c}") for c in TICKET_DATA
                                          if c != "receipt_id"],
@@ -82,7 +81,7 @@ def merge_batch(prev: DataFrame, conformed: DataFrame, as_of: dt.datetime) -> Da
     stamped = joined.withColumn(
         "last_updated", F.when(stored & ~changed, F.col("_old_updated")).otherwise(ts))
     stamped = stamped.select(*prev.columns)
-    return stamped if untouched is None else untouched.unionByName(stamped)
+    return untouched.unionByName(stamped)
 
 
 class TicketArchiveStream:

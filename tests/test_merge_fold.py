@@ -120,16 +120,16 @@ def test_merging_in_two_parts_equals_merging_at_once(spark):
     assert sorted(map(repr, at_once.collect())) == sorted(map(repr, in_parts.collect()))
 
 
-def test_large_batches_merge_without_the_split(spark, monkeypatch):
+def test_untouched_keys_pass_through_the_merge(spark):
     rng = random.Random(9)
     stored_rows = [{"receipt_id": f"R{i}", "last_action_timestamp": BASE,
                     "ticket_status": "STORED", "href": "stored"} for i in range(0, 12, 2)]
-    rows = _ticket_rows(rng, 100)
-    stored = tickets(spark, stored_rows)
-    changes = tickets(spark, rows).withColumn("_arrival", F.monotonically_increasing_id()) \
-        .withColumn("link_index", F.lit(0))
-    assert merge.split_touched(stored, changes, ["receipt_id"], limit=0) is None
-    split = merge.upsert_tickets(stored, changes, ["_arrival", "link_index"])
-    monkeypatch.setattr(merge.split_touched, "__defaults__", (0,))
-    whole = merge.upsert_tickets(stored, changes, ["_arrival", "link_index"])
+    stored = tickets(spark, [*stored_rows, {"receipt_id": "untouched", "href": "stored"}])
+    changes = tickets(spark, _ticket_rows(rng, 100)).withColumn(
+        "_arrival", F.monotonically_increasing_id()).withColumn("link_index", F.lit(0))
+    touched, untouched = merge.split_touched(stored, changes, ["receipt_id"])
+    assert "untouched" in {r.receipt_id for r in untouched.collect()}
+    order = ["_arrival", "link_index"]
+    split = merge.upsert_tickets(stored, changes, order)
+    whole = merge._merge_tickets(stored, changes, order, merge.TICKET_GUARDED)
     assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
