@@ -81,9 +81,11 @@ def _file(length: int, piece: int):
                 doc, start, strings, under, content = stretches(block, length, piece)
                 order = np.lexsort((start, key[doc], rank[doc]))
                 doc, start, strings, under, content = (x[order] for x in (doc, start, strings, under, content))
-                first = np.unique(mix(under) + content, return_index=True)[1]
-                repeats = np.ones(len(doc), dtype=bool)
-                repeats[first] = False
+                _, first, of = np.unique(mix(under) + content, return_index=True, return_inverse=True)
+                lead = first[of]
+                repeats = (key[doc] != key[doc[lead]]) | (start != start[lead])
+                own = repeats | (lead == np.arange(len(doc)))  # a row repeated in full files its stretches once
+                doc, start, strings, under, content, repeats = (x[own] for x in (doc, start, strings, under, content, repeats))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rank[doc]), pa.array(key[doc]), pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int32)),
                      pa.array(under.view(np.int64)), pa.array(content.view(np.int64)), pa.array(repeats)],
@@ -138,6 +140,8 @@ def _find_repeats(length: int):
             rank, key, start = (table.column(c).to_numpy() for c in ("rank", "doc_key", "start"))
             texts = table.column("bytes").to_pylist()
             order = np.lexsort((start, key, rank))  # an earlier place in the corpus is an earlier place in the text
+            once = np.append(True, (key[order][1:] != key[order][:-1]) | (start[order][1:] != start[order][:-1]))
+            order = order[once]
             sizes = np.array([len(texts[i]) for i in order])
             ends = np.cumsum(sizes)
             text = np.frombuffer(b"".join([texts[i] for i in order]), dtype=np.uint8)
