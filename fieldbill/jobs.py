@@ -19,7 +19,7 @@ from fieldbill.plans import audit, ingest, reports, turnaround, views
 from fieldbill.schemas import INVOICE_DATA, TICKET_GUARDED, TICKET_GUARDED_STORED
 from fieldbill.session import cut_lineage, prepare, run_dir
 from fieldbill.sources import archive as archive_source
-from fieldbill.sources import export, logs, receipts, workbooks
+from fieldbill.sources import api, export, logs, receipts, workbooks
 from fieldbill.sources.receipts import DOCUMENT_IDENTITY, FETCH_ORDER
 from fieldbill.sources.tables import read_table
 
@@ -99,6 +99,12 @@ def combined_monthly_by_buyer_wide(spark: SparkSession, tables_dir: str) -> Data
     return reports.combined_monthly_by_buyer_wide(combined_monthly_by_buyer(spark, tables_dir))
 
 
+def invoice_status_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each supplier's invoices of a month and channel spread over payment statuses."""
+    t = _tables(spark, tables_dir)
+    return reports.invoice_status_turnaround(t("invoice_store"))
+
+
 def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly ticket report in its published order, with positions."""
     return reports.order_report(ticket_monthly_kpis(spark, tables_dir))
@@ -307,22 +313,23 @@ def _docs(t) -> DataFrame:
 def flatten_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt documents flattened to ticket text columns, one row per link."""
     t = _tables(spark, tables_dir)
-    return normalize.flatten_receipts(_docs(t), DOCUMENT_IDENTITY)
+    return normalize.flatten_receipts(t("receipt_docs"), DOCUMENT_IDENTITY).distinct()
 
 
 def extract_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creation, cancellation and last-dispute details per document."""
     t = _tables(spark, tables_dir)
     acts = normalize.extract_actions(F.col("actions"))
-    return _docs(t).select(*DOCUMENT_IDENTITY, *[v.alias(k) for k, v in acts.items()])
+    return t("receipt_docs").select(*DOCUMENT_IDENTITY,
+                                    *[v.alias(k) for k, v in acts.items()]).distinct()
 
 
 def enforce_ticket_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed times and amount per document."""
     t = _tables(spark, tables_dir)
-    docs = _docs(t)
-    return docs.select(*DOCUMENT_IDENTITY, *[v.alias(k) for k, v in
-                                             normalize.enforce_ticket_schema(docs).items()])
+    docs = t("receipt_docs")
+    typed = normalize.enforce_ticket_schema(docs)
+    return docs.select(*DOCUMENT_IDENTITY, *[v.alias(k) for k, v in typed.items()]).distinct()
 
 
 def normalize_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,22 +353,21 @@ def split_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier and buyer ids with names from the documents, suppliers first."""
     t = _tables(spark, tables_dir)
-    return normalize.extract_parties(_docs(t), FETCH_ORDER)
+    return normalize.extract_parties(t("receipt_docs"), FETCH_ORDER)
 
 
 def merge_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parties to add: extracted ids not yet registered."""
     t = _tables(spark, tables_dir)
     return merge.add_unseen_parties(t("party_registry"),
-                                    normalize.extract_parties(_docs(t), FETCH_ORDER))
+                                    normalize.extract_parties(t("receipt_docs"), FETCH_ORDER))
 
 
 def merge_ticket_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bridge pairs to add from the documents' invoice lists."""
     t = _tables(spark, tables_dir)
-    docs = _docs(t)
-    return merge.add_absent_pairs(t("ticket_invoice_links"),
-                                  ingest.bridge_candidates(docs, t("ticket_store")))
+    candidates = ingest.bridge_candidates(t("receipt_docs"), t("ticket_store"))
+    return merge.add_absent_pairs(t("ticket_invoice_links"), candidates)
 
 
 def _upsert(spark, tables_dir, guarded):
@@ -416,6 +422,13 @@ def backfill_fetch_requests(spark: SparkSession, tables_dir: str,
     return receipts.backfill_requests(t("party_registry"), start_date, end_date)
 
 
+def missed_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of dates that no weekly fetch covered, per supplier, to plan a catch-up fetch."""
+    t = _tables(spark, tables_dir)
+    return receipts.missed_windows(archive_source.fetches(t("receipt_archive")),
+                                   t("party_registry"))
+
+
 def check_ticket_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint violations of the conformed document rows; violators are quarantined."""
     t = _tables(spark, tables_dir)
@@ -427,6 +440,13 @@ def check_ticket_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def unreconciled_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice numbers that only the tickets or only the external ledger know."""
+    t = _tables(spark, tables_dir)
+    return audit.unreconciled_invoices(t("ticket_store"), t("ticket_invoice_links"),
+                                       t("ledger_invoices"))
+
+
 def check_party_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint violations of the party table."""
     t = _tables(spark, tables_dir)
@@ -603,6 +623,15 @@ def _write_ticket_ingest(spark, result: ingest.TicketIngest, out: str) -> DataFr
     return spark.read.parquet(f"{out}/tickets")
 
 
+def weekly_ticket_run(spark: SparkSession, tables_dir: str, as_of: dt.date,
+                      transport: str = "https", **options: str) -> DataFrame:
+    """The regular run: every supplier's last seven days, asked of the API and ingested."""
+    t = _tables(spark, tables_dir)
+    requests = receipts.weekly_request(t("party_registry"), as_of).distinct()
+    answers = api.read_receipts(spark, requests, transport, **options)
+    return _ingest_fetch(spark, t, answers)
+
+
 def ingest_ticket_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly ticket ingest of the fetched documents into tickets, bridge and parties.
 
@@ -611,11 +640,15 @@ def ingest_ticket_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     bridge pairs and parties.  Returns the new ticket table.
     """
     t = _tables(spark, tables_dir)
+    return _ingest_fetch(spark, t, t("receipt_docs"))
+
+
+def _ingest_fetch(spark, t, fetched: DataFrame) -> DataFrame:
     out = run_dir(spark, "ingest_ticket_fetch")
-    as_of = _fetch_time(t)
     # The distinct documents feed five writes; materialising them once in the
     # shared folder saves re-reading and re-deduplicating the input each time.
-    docs = cut_lineage(_docs(t))
+    docs = cut_lineage(normalize.distinct_documents(ingest.fetched_documents(fetched)))
+    as_of = _run_time(docs, "fetched_at")
     archive_source.write_archive(archive_source.documents_for_archive(docs), f"{out}/archive")
     result = ingest.ingest_tickets(t("ticket_store"), t("ticket_invoice_links"),
                                    t("party_registry"), docs, DOCUMENT_IDENTITY, as_of,
@@ -630,10 +663,20 @@ def ingest_invoice_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows breaking constraints, writes the merged invoice table and returns it.
     """
     t = _tables(spark, tables_dir)
+    return _ingest_invoices(spark, t, t("workbooks"), t("workbook_lines"), workbooks.FILE_ORDER)
+
+
+def ingest_invoice_uploads(spark: SparkSession, tables_dir: str, uploads: str) -> DataFrame:
+    """:func:`ingest_invoice_workbooks` for the .xlsx files of the folder ``uploads``."""
+    t = _tables(spark, tables_dir)
+    decoded = cut_lineage(workbooks.read_xlsx_uploads(spark, uploads))
+    return _ingest_invoices(spark, t, *workbooks.upload_tables(decoded), workbooks.UPLOAD_ORDER)
+
+
+def _ingest_invoices(spark, t, files: DataFrame, lines: DataFrame, order: list[str]) -> DataFrame:
     out = run_dir(spark, "ingest_invoice_workbooks")
-    as_of = _upload_time(t)
-    rows, file_rejects = ingest.invoice_rows(t("workbooks"), t("workbook_lines"),
-                                             t("party_registry"), as_of)
+    as_of = _run_time(files, "uploaded_at")
+    rows, file_rejects = ingest.invoice_rows(files, lines, t("party_registry"), as_of, order=order)
     # The typed rows feed the merge, the violations and the rejects; they are
     # materialised once in the shared folder instead of being rebuilt for each.
     result = ingest.ingest_invoices(t("invoice_store"), None, None, None, as_of,
@@ -645,6 +688,14 @@ def ingest_invoice_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/invoices")
 
 
+def rebuild_invoices_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current invoice table rebuilt from the legacy log, written as a new snapshot."""
+    t = _tables(spark, tables_dir)
+    out = run_dir(spark, "rebuild_invoices_from_log")
+    ingest.rebuild_invoices(t("invoice_log")).write.parquet(f"{out}/invoices")
+    return spark.read.parquet(f"{out}/invoices")
+
+
 def rebuild_tickets_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current ticket table rebuilt from the legacy log, written as a new snapshot."""
     t = _tables(spark, tables_dir)

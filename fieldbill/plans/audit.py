@@ -16,6 +16,8 @@ from fieldbill.functions.text import LEDGER_COLLATION
 from fieldbill.functions.channel import AUTOMATED
 from fieldbill.operators.ordering import numbered
 
+#: Ignores case and accents but not trailing spaces.
+ENTRY_COLLATION = "UNICODE_CI_AI"
 AUDIT_COLUMNS = ["receipt_id", "ticket_number", "supplier", "ticket_created_timestamp"]
 
 
@@ -35,8 +37,11 @@ def resubmitted_tickets(tickets: DataFrame) -> DataFrame:
     Adds the group's size ``cnt`` and each row's order of creation, NULL times
     first.
     """
-    out = _created_order(tickets.select(*AUDIT_COLUMNS)).where(F.col("cnt") > 1)
-    return out.select(*AUDIT_COLUMNS, "cnt", "created_order")
+    repeated = (tickets.groupBy(F.col("ticket_number").alias("_num"))
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    rows = tickets.select(*AUDIT_COLUMNS)
+    kept = rows.join(repeated, rows["ticket_number"].eqNullSafe(repeated["_num"]), "left_semi")
+    return _created_order(kept).select(*AUDIT_COLUMNS, "cnt", "created_order")
 
 
 def resubmitted_tickets_joined(tickets: DataFrame) -> DataFrame:
@@ -236,3 +241,61 @@ def reconcile_ledgers(tickets: DataFrame, links: DataFrame, ledger_tickets: Data
         F.coalesce("api_flipped_invoice_cnt", zero).alias("api_flipped_invoice_cnt"),
         F.coalesce("db_flipped_invoice_cnt_EMI", zero).alias("db_flipped_invoice_cnt_EMI"))
 
+
+def unreconciled_invoices(tickets: DataFrame, links: DataFrame, ledger_invoices: DataFrame,
+                          collation: str = ENTRY_COLLATION) -> DataFrame:
+    """Invoice entries of the tickets and of the ledger that the other side lacks.
+
+    An entry is an invoice number with its supplier and buyer ids, all three
+    compared under ``collation``; an entry with a NULL id matches nothing.  NULL
+    and empty numbers are no entries.  ``receipts`` counts the receipts behind a
+    ticket entry.  Both sides are reduced to distinct entries before they meet.
+    """
+    parts = ["number", "supplier_duns", "buyer_duns"]
+    of_tickets = (links.where(F.col("invoice_number") != "")
+                  .select("receipt_id", F.col("invoice_number").alias("number")).distinct()
+                  .join(tickets.select("receipt_id", "supplier_duns", "buyer_duns").distinct(),
+                        "receipt_id")
+                  .groupBy(*parts).agg(F.countDistinct("receipt_id").alias("receipts")))
+    of_ledger = (ledger_invoices.where(F.col("number") != "")
+                 .select("number", F.col("remit_to_duns").alias("supplier_duns"),
+                         F.col("bill_to_duns").alias("buyer_duns"))
+                 .distinct().withColumn("receipts", F.lit(None).cast("long")))
+
+    def only_in(entries: DataFrame, others: DataFrame, source: str) -> DataFrame:
+        known = others.select(*[_key(c, f"_{c}", collation) for c in parts]).distinct()
+        same = [collated(entries[c], collation) == known[f"_{c}"] for c in parts]
+        return entries.join(known, same, "left_anti").select(
+            F.lit(source).alias("source"), *parts, "receipts")
+
+    return only_in(of_tickets, of_ledger, "tickets").unionByName(
+        only_in(of_ledger, of_tickets, "ledger"))
+
+
+def ticket_invoice_lines(tickets: DataFrame, links: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Every ticket line beside its invoice, unmatched lines and invoices included.
+
+    A ticket has one line for each distinct invoice number linked to it, or one
+    without a number.  Line and invoice match on number, supplier id and buyer
+    id; a NULL matches nothing.
+    """
+    lines = ticket_lines(tickets, links).withColumn("is_line", F.lit(True))
+    ours, theirs = lines.alias("t"), invoices.alias("i")
+    key = ["invoice_number", "supplier_duns", "buyer_duns"]
+    joined = ours.join(theirs, [F.col(f"t.{c}") == F.col(f"i.{c}") for c in key], "full_outer")
+    has_line = F.col("t.is_line").isNotNull()
+    shared = ["invoice_number", "supplier", "supplier_duns", "buyer", "buyer_duns"]
+    return joined.select(
+        "t.receipt_id", "t.ticket_number", "t.ticket_status",
+        F.col("t.total_amount").alias("ticket_amount"),
+        *[F.when(has_line, F.col(f"t.{c}")).otherwise(F.col(f"i.{c}")).alias(c) for c in shared],
+        F.col("i.status").alias("invoice_status"), F.col("i.amount").alias("invoice_amount"))
+
+
+def ticket_lines(tickets: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per ticket and distinct linked invoice number, or with a NULL number."""
+    numbers = links.where(F.col("invoice_number") != "").select("receipt_id",
+                                                                "invoice_number").distinct()
+    return tickets.select("receipt_id", "ticket_number", "ticket_status", "total_amount",
+                          "supplier", "supplier_duns", "buyer", "buyer_duns").join(
+        numbers, "receipt_id", "left")

@@ -9,6 +9,7 @@ aggregations keyed by the table keys; everything else is narrow.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from fieldbill.functions import channel, parse_ticket_time
 from fieldbill.operators import constraints, merge, normalize, quarantine
 from fieldbill.operators.parties import resolve_party_ids
-from fieldbill.schemas import TICKET_DATA
+from fieldbill.schemas import INVOICE_DATA, TICKET_DATA
 from fieldbill.sources import archive as archive_source
 from fieldbill.sources.receipts import DOCUMENT_IDENTITY, with_fetch_arrival
-from fieldbill.sources.workbooks import read_workbook_rows, with_file_arrival
+from fieldbill.sources.workbooks import FILE_ORDER, read_workbook_rows, with_file_arrival
 
 TICKET_CHANGE_ORDER = ["_arrival", "link_index"]
 INVOICE_CHANGE_ORDER = ["_arrival"]
@@ -137,6 +138,21 @@ def rebuild_tickets(ticket_log: DataFrame) -> DataFrame:
     return merge.merge_ticket_state(merge.ticket_state(rows, arrival)).select(*TICKET_DATA)
 
 
+def rebuild_invoices(invoice_log: DataFrame) -> DataFrame:
+    """The current invoice table rebuilt from the log of every ingested status row.
+
+    Rows apply by ingest time, then status date with NULL last; rows tied on both
+    are ordered by their values.  They merge as uploaded rows do, and the channel
+    follows the current invoice rule.
+    """
+    rows = (invoice_log.select(*INVOICE_DATA).where(F.col("invoice_number").isNotNull())
+            .withColumn("submission_type", channel("submission_type", "current_invoice")))
+    arrival = F.struct(F.col("ingested_at").alias("_i"), F.col("status_date").isNull().alias("_n"),
+                       F.col("status_date").alias("_s"),
+                       *[F.col(c) for c in INVOICE_DATA if c not in ("ingested_at", "status_date")])
+    return merge.merge_invoice_state(merge.invoice_state(rows, arrival)).select(*INVOICE_DATA)
+
+
 def replay_archive(stored: DataFrame, archive_docs: DataFrame) -> DataFrame:
     """Latest archived invoice number per receipt (file time, position, file name)."""
     docs = archive_docs.select(F.col("itemID").alias("receipt_id"),
@@ -157,17 +173,18 @@ def replay_bridge_additions(links: DataFrame, stored: DataFrame, archive_docs: D
 # Invoices --------------------------------------------------------------------
 
 def invoice_rows(files: DataFrame, lines: DataFrame, parties: DataFrame, as_of: dt.datetime,
-                 raw_channel: bool = False) -> tuple[DataFrame, DataFrame]:
+                 raw_channel: bool = False, order: Sequence[str] = FILE_ORDER
+                 ) -> tuple[DataFrame, DataFrame]:
     """Normalised, typed invoice rows with party ids, and the rejected files.
 
-    Rows keep ``file_id``, ``row_no`` and an ``_arrival`` (upload time, file
-    id, row).  ``raw_channel`` keeps the submission type as written.
+    Rows keep ``file_id``, ``row_no`` and an ``_arrival`` (by default upload
+    time, file id, row).  ``raw_channel`` keeps the submission type as written.
     """
     rows, file_rejects = read_workbook_rows(files, lines)
     normal = normalize.normalize_invoices(rows, None if raw_channel else "current_invoice")
     typed = normalize.enforce_invoice_schema(normal)
     ids = resolve_party_ids(typed, parties)
-    out = with_file_arrival(ids).withColumn("ingested_at", _ts(as_of))
+    out = with_file_arrival(ids, order).withColumn("ingested_at", _ts(as_of))
     return out, file_rejects
 
 

@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbill.functions import (half_year_start, month_start, percent_1dp, quarter_start,
@@ -135,6 +135,24 @@ def invoice_monthly(invoices: DataFrame) -> DataFrame:
                  F.sum("amount").alias("invoice_amount")))
 
 
+def invoice_status_turnaround(invoices: DataFrame) -> DataFrame:
+    """Invoices per supplier, month, channel and status, with share and turnaround.
+
+    ``status_pct`` is the status's share of the supplier's invoices of that
+    month and channel; ``avg_status_days`` the mean of whole days from invoice
+    date to status date.  The share's total comes from the aggregated report.
+    """
+    group = ["supplier", "month", "submission_type"]
+    rows = (invoices.withColumn("month", month_start("invoice_date")).groupBy(*group, "status")
+            .agg(F.count(F.lit(1)).alias("invoice_count"),
+                 F.sum("amount").alias("invoice_amount"),
+                 F.avg(whole_days("invoice_date", "status_date")).alias("avg_status_days")))
+    total = F.sum("invoice_count").over(Window.partitionBy(*group))
+    return rows.select(*group, "status", "invoice_count", "invoice_amount",
+                       percent_1dp(F.col("invoice_count"), total).alias("status_pct"),
+                       "avg_status_days")
+
+
 def combined_keys(invoice_months: DataFrame, ticket_months: DataFrame) -> DataFrame:
     """Distinct union of the invoice and ticket report keys."""
     keys = ["supplier", "month", "submission_type"]

@@ -44,6 +44,13 @@ def name_parts(file_name: F.Column) -> dict[str, F.Column]:
     }
 
 
+def fetches(files: DataFrame) -> DataFrame:
+    """Supplier and time of every archived fetch, by file name; other names are left out."""
+    parts = name_parts(F.col("file_name"))
+    return files.select(*[c.alias(name) for name, c in parts.items()]).where(
+        F.col("file_time").isNotNull())
+
+
 def parse_payloads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents and rejects from ``(file_name, payload)`` rows.
 

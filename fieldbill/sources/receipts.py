@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbill.functions import parse_ticket_time
@@ -58,3 +58,25 @@ def weekly_request(parties: DataFrame, as_of: dt.date,
     start = as_of - dt.timedelta(days=lookback_days)
     return (parties.where(F.col("party_type") == F.lit("supplier"))
             .select("duns", F.lit(start).alias("start_date"), F.lit(as_of).alias("end_date")))
+
+
+def missed_windows(fetches: DataFrame, parties: DataFrame,
+                   lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """``duns, start_date, end_date, days``: unbroken runs of dates that no fetch covered.
+
+    ``fetches`` has ``supplier_duns, file_time``.  A fetch on a date covers the
+    ``lookback_days`` whole days before it.  The span checked is the same for
+    every supplier: from the first fetch of all to the day before the last.
+    """
+    day = F.to_date("file_time")
+    first, last = fetches.agg(F.min(day), F.max(day)).first()
+    suppliers = parties.where(F.col("party_type") == F.lit("supplier")).select("duns").distinct()
+    fetched = fetches.select(F.col("supplier_duns").alias("duns"), day.alias("day"))
+    # A fetch that would cover the days after the span closes each supplier's last gap.
+    closing = suppliers.withColumn("day", F.date_add(F.lit(last).cast("date"), lookback_days))
+    days = fetched.join(suppliers, "duns", "left_semi").unionByName(closing).distinct()
+    before = F.lag("day").over(Window.partitionBy("duns").orderBy("day"))
+    start, end = F.coalesce(before, F.lit(first).cast("date")), F.date_sub("day", lookback_days + 1)
+    return (days.select("duns", start.alias("start_date"), end.alias("end_date"))
+            .where(F.col("start_date") <= F.col("end_date"))
+            .withColumn("days", F.date_diff("end_date", "start_date") + 1))
