@@ -15,6 +15,7 @@ of its own, which reports only the links that connect something new.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,18 +29,34 @@ from fieldbill.llm.textblocks import chain, find_words, hash_words, mix, text_bl
 
 SHINGLE_WORDS = 5
 #: Two sets are linked if the first number times their common part is at least the second times their union.
-SIMILARITY = (100, 85)
-#: At a similarity of 0.85, 21 bands of 6 coordinates miss one pair in 20,000.
-BANDS, BAND_ROWS = 21, 6
+SIMILARITY = (100, 80)
+#: The closer links of the groups reported for the whole table.
+REPORTED_SIMILARITY = (100, 85)
+#: Bands miss at most this share of the pairs that are just similar enough, with about so many coordinates.
+MISSED, COORDINATES = 1 / 20_000, 126
 CIRCLE_BITS = 20
 SHINGLES_AT_ONCE = 1 << 14
 BLOCK_CLASSES = 500
 
 
-def circle_values() -> np.ndarray:
+def band_shape(similarity: tuple[int, int]) -> tuple[int, int]:
+    """Number of bands and coordinates in each: the longest bands that find pairs of this similarity.
+
+    Longer bands make fewer candidates of sets that are not similar, but take
+    more coordinates.  Bands of one coordinate are as many as it takes.
+    """
+    weight, least = similarity
+    shapes = []
+    for rows in range(1, COORDINATES + 1):
+        agree = min(least / weight, 0.999) ** rows
+        shapes.append((math.ceil(math.log(MISSED) / math.log1p(-agree)), rows))
+    return max((s for s in shapes if s[0] * s[1] <= COORDINATES), key=lambda s: s[1], default=shapes[0])
+
+
+def circle_values(coordinates: int) -> np.ndarray:
     """For each place of the circle, the values at it and at the places after it, one for each coordinate."""
     values = np.random.default_rng(20).permutation(1 << CIRCLE_BITS).astype(np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(np.append(values, values[: BANDS * BAND_ROWS - 1]), BANDS * BAND_ROWS)
+    return np.lib.stride_tricks.sliding_window_view(np.append(values, values[: coordinates - 1]), coordinates)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -52,41 +69,41 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
             yield np.unique(chain(own, min(size, len(own)))) if len(own) else own
 
 
-def band_keys(shingles: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """One key for each band of a set's signature."""
+def band_keys(shingles: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """One key for each band of a set's signature; ``shape`` is that of the bands."""
     place = (mix(shingles + np.uint64(1)) >> np.uint64(64 - CIRCLE_BITS)).astype(np.int64)
     signature = np.min([values[place[i : i + SHINGLES_AT_ONCE]].min(axis=0) for i in range(0, len(place), SHINGLES_AT_ONCE)], axis=0)
-    bands = signature.astype(np.uint64).reshape(BANDS, BAND_ROWS)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in range(BAND_ROWS):
+    bands = signature.astype(np.uint64).reshape(shape)
+    keys = np.arange(1, shape[0] + 1, dtype=np.uint64)
+    for row in range(shape[1]):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, row])
     return keys.view(np.int64)
 
 
-def _sign(size: int):
+def _sign(size: int, shape: tuple[int, int]):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = circle_values()
+        values = circle_values(math.prod(shape))
         for batch in batches:
             counts, keys, bands = [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 counts.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                bands.append(band_keys(shingles, values) if len(shingles) else None)
+                bands.append(band_keys(shingles, values, shape) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                                              ["doc_id", "n_shingles", "set_key", "bands"])
 
     return sign
 
 
-def _with_sets(size: int):
+def _with_sets(size: int, shape: tuple[int, int]):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = circle_values()
+        values = circle_values(math.prod(shape))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 sets = list(shingle_sets(part.column("text"), size))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([band_keys(s, values) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
+                    [*part.columns[1:], pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([band_keys(s, values, shape) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
                     [*part.schema.names[1:], "shingles", "bands"])
 
     return add
@@ -142,8 +159,9 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
     with that id is kept.  Texts without words are linked with nothing.  Rows of
     one id are one document; a row without an id joins only equal sets.
     """
+    shape = band_shape(similarity)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(rows.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+    signed = stored(rows.mapInArrow(_sign(shingle_words, shape), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     classes = (signed.where("n_shingles > 0").groupBy("set_key")
                .agg(F.min("doc_id").alias("class_id"), F.any_value("bands").alias("bands")))
     buckets = classes.where(F.col("class_id").isNotNull()).select("class_id", F.explode("bands").alias("bucket"))
@@ -154,7 +172,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
     areas = places.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).cast("int").alias("blocks"))
     places = places.join(areas, "area").withColumn("block", F.pmod(F.hash("class_id"), "blocks"))
     sets = (rows.join(places, F.col("doc_id") == F.col("class_id")).select("text", "class_id", "area", "blocks", "block")
-            .mapInArrow(_with_sets(shingle_words), "class_id long, area long, blocks int, block int, shingles binary, bands array<long>"))
+            .mapInArrow(_with_sets(shingle_words, shape), "class_id long, area long, blocks int, block int, shingles binary, bands array<long>"))
     dealt = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     links = (dealt.groupBy("area", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
              .applyInArrow(_confirm(similarity), "one long, other long"))
@@ -168,7 +186,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near duplicates in the whole ``documents`` table."""
-    return near_groups(documents(spark, tables_dir))
+    return near_groups(documents(spark, tables_dir), similarity=REPORTED_SIMILARITY)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:

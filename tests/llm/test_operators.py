@@ -55,6 +55,18 @@ def test_near_groups(docs):
     assert near_dedup.drop_near_copies(docs).count() == docs.count() - 3
 
 
+def test_near_copies_from_four_fifths_on_go(spark):
+    rows = [(2 * i + half, " ".join(f"{i}x{w}" for w in range(204 - half * cut)), cut) for i, cut in enumerate([35] * 30 + [50] * 30) for half in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cut int")  # 165 or 150 of 200 shingles in common
+    assert {r.cut: r["count"] for r in near_dedup.drop_near_copies(docs).groupBy("cut").count().collect()} == {35: 30, 50: 60}
+
+
+@pytest.mark.parametrize("similarity", [(100, 85), (100, 80), (2, 1), (100, 3), (1, 1)])
+def test_bands_suit_the_similarity(similarity):
+    bands, size = near_dedup.band_shape(similarity)
+    assert (1 - (similarity[1] / similarity[0]) ** size) ** bands <= 1 / 20_000
+
+
 def test_repeated_strings_go(docs):
     seen, expected = set(), {}
     for i, text in enumerate(t or "" for t in TEXTS):
