@@ -9,6 +9,10 @@ Equal stretches are reduced to the earliest, first within a block of documents
 and then across the corpus, so a passage with very many copies is compared
 once.  The text of the stretches that remain under a shared piece is sorted by
 its suffixes, and neighbours with long enough a common prefix are repeats.
+
+A common line puts very many different stretches under one piece.  The strings
+of such a crowded piece are told apart by hashes of the whole string instead, so
+they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ REPEATED_BYTES = 100
 PIECE_BYTES = 32
 BLOCK_BYTES = 2 << 20
 SORTED_BYTES = 4 << 20
+#: Pieces with about more stretches than this are crowded, judged by one stretch in ``COUNTED``.
+CROWDED, COUNTED = 1000, 16
 _PLACE_BITS = 30
 _PLACE = np.uint64((1 << _PLACE_BITS) - 1)
 
@@ -95,12 +101,12 @@ def _file(length: int, piece: int):
 
 
 def _cut(length: int):
-    """The text of each wanted stretch of a document."""
+    """The text of each wanted stretch of a document, save those of crowded pieces."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text, wanted = batch.column("text")[i].as_py().encode(), batch.column("wanted")[i].as_py()
+                text, wanted = batch.column("text")[i].as_py().encode(), [w for w in batch.column("wanted")[i].as_py() if not w["crowded"]]
                 n = len(wanted)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([w["piece"] for w in wanted], pa.int64()), pa.array([batch.column("rank")[i].as_py()] * n, pa.int64()),
@@ -111,6 +117,46 @@ def _cut(length: int):
     return cut
 
 
+STRINGS = "rank long, doc_key long, start int, stop int, piece long, content long, repeats boolean"
+
+
+def _hash_strings(length: int):
+    """The strings of crowded pieces; ``repeats`` marks runs of strings that start earlier in the same block."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+                rank, key = (batch.column(c).slice(block.first, len(block)).to_numpy() for c in ("rank", "doc_key"))
+                wanted = batch.column("wanted").slice(block.first, len(block))
+                owner, found = np.repeat(np.arange(len(block)), wanted.value_lengths().to_numpy()), wanted.flatten()
+                crowded = found.field("crowded").to_numpy(zero_copy_only=False)
+                if not crowded.any():
+                    continue
+                first, size, piece = (found.field(c).to_numpy()[crowded] for c in ("start", "strings", "piece"))
+                doc, piece = np.repeat(owner[crowded], size), np.repeat(piece, size)
+                start = np.arange(len(doc)) + np.repeat(first - (np.cumsum(size) - size), size)
+                order = np.lexsort((start, key[doc], rank[doc]))
+                doc, start, piece = doc[order], start[order], piece[order]
+                powers, inverse = POWERS.upto(len(block.data) + 1)
+                sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
+                np.cumsum(BYTE_CODES[block.data] * powers[: len(block.data)], out=sums[1:])
+                at = block.offsets[doc] + start
+                content = mix((sums[at + length] - sums[at]) * inverse[at])
+                _, lead, of = np.unique(mix(piece.view(np.uint64)) + content, return_index=True, return_inverse=True)
+                lead = lead[of]
+                repeats = (key[doc] != key[doc[lead]]) | (start != start[lead])
+                joins = np.append(False, repeats[1:] & repeats[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1))
+                opens = np.flatnonzero(~joins)
+                stop = start[np.append(opens[1:], len(start)) - 1] + length
+                doc, start, piece, content, repeats = (x[opens] for x in (doc, start, piece, content, repeats))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rank[doc]), pa.array(key[doc]), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+                     pa.array(piece), pa.array(content.view(np.int64)), pa.array(repeats)],
+                    ["rank", "doc_key", "start", "stop", "piece", "content", "repeats"])
+
+    return strings
+
+
 def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by piece in tables of about ``SORTED_BYTES``, each with all rows of its pieces."""
     held: list[pa.RecordBatch] = []
@@ -165,24 +211,34 @@ def keep_mask(size: int, spans: list[dict]) -> np.ndarray:
     return np.cumsum(depth[:size]) == 0
 
 
-def repeated_spans(docs: DataFrame, length: int, piece: int) -> DataFrame:
-    """``doc_key, start, stop`` of bytes to remove, overlapping; ``docs`` has ``doc_id, rank, doc_key, text``."""
+def repeated_spans(docs: DataFrame, length: int, piece: int, crowded: int = CROWDED) -> DataFrame:
+    """``doc_key, start, stop`` of bytes to remove, overlapping; ``docs`` has ``doc_id, rank, doc_key, text``.
+
+    Pieces with more than about ``crowded`` stretches have their strings compared by hashes.
+    """
     filed = stored(docs.select("rank", "doc_key", "text").mapInArrow(_file(length, piece), STRETCHES), "stretches")
     place = F.struct("rank", "doc_key", "start")
-    shared = (filed.where("not repeats").drop("repeats")
-              .withColumn("of_piece", F.count(F.lit(1)).over(Window.partitionBy("piece"))).where("of_piece > 1")
-              .withColumn("first", F.min(place).over(Window.partitionBy("piece", "content")))
+    first_in_block = filed.where("not repeats").drop("repeats")
+    counted = first_in_block.where(F.pmod(F.xxhash64("doc_key", "start"), F.lit(COUNTED)) == 0)
+    busy = stored(counted.groupBy("piece").count().where(F.col("count") * COUNTED > crowded).select("piece", F.lit(True).alias("crowded")), "crowded-pieces")
+    # stretches of a crowded piece meet only their equals here
+    shared = (first_in_block.join(busy, "piece", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+              .withColumn("part", F.when(F.col("crowded"), F.col("content")))
+              .withColumn("of_part", F.count(F.lit(1)).over(Window.partitionBy("piece", "part"))).where("crowded or of_part > 1")
+              .withColumn("first", F.min(place).over(Window.partitionBy("piece", "part", "content")))
               .withColumn("leads", F.col("first") == place))
-    shared = stored(shared.withColumn("contents", F.sum(F.col("leads").cast("int")).over(Window.partitionBy("piece")))
-                    .where("not leads or contents > 1").drop("first", "of_piece", "contents", "content"), "shared-stretches")
+    shared = stored(shared.withColumn("contents", F.sum(F.col("leads").cast("int")).over(Window.partitionBy("piece", "part")))
+                    .where("crowded or not leads or contents > 1").drop("first", "part", "of_part", "contents", "content"), "shared-stretches")
     stop = F.col("start") + F.col("strings") + (length - 1)
     copies = filed.where("repeats").select("doc_key", "start", stop.alias("stop")).union(
         shared.where("not leads").select("doc_key", "start", stop.alias("stop")))
-    wanted = shared.where("leads").groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "strings")).alias("wanted"))
-    texts = docs.drop("rank").join(wanted, "doc_key").select(_rank().alias("rank"), "doc_key", "text", "wanted").mapInArrow(
-        _cut(length), "piece long, rank long, doc_key long, start int, bytes binary")
-    sorted_texts = texts.repartition("piece").sortWithinPartitions("piece")
-    return copies.union(sorted_texts.mapInArrow(_find_repeats(length), "doc_key long, start int, stop int"))
+    wanted = shared.where("leads").groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "strings", "crowded")).alias("wanted"))
+    texts = docs.drop("rank").join(wanted, "doc_key").select(_rank().alias("rank"), "doc_key", "text", "wanted")
+    sorted_texts = texts.mapInArrow(_cut(length), "piece long, rank long, doc_key long, start int, bytes binary").repartition("piece").sortWithinPartitions("piece")
+    same = Window.partitionBy("piece", "content", F.when(F.col("repeats"), F.col("doc_key")))  # known repeats need not meet
+    strings = texts.mapInArrow(_hash_strings(length), STRINGS).withColumn("first", F.min(place).over(same))
+    return (copies.union(sorted_texts.mapInArrow(_find_repeats(length), "doc_key long, start int, stop int"))
+            .union(strings.where(F.col("repeats") | (F.col("first") < place)).select("doc_key", "start", "stop")))
 
 
 def _rank() -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,9 +68,10 @@ def test_bands_suit_the_similarity(similarity):
     assert (1 - (similarity[1] / similarity[0]) ** size) ** bands <= 1 / 20_000
 
 
-def test_repeated_strings_go(docs):
+def without_repeats(texts):
+    """Size, bytes removed and digest of the rest for each text, by looking up every string of 100 bytes."""
     seen, expected = set(), {}
-    for i, text in enumerate(t or "" for t in TEXTS):
+    for i, text in enumerate(t or "" for t in texts):
         data = text.encode()
         gone = np.zeros(len(data), dtype=bool)
         for at in range(len(data) - 99):
@@ -77,8 +79,33 @@ def test_repeated_strings_go(docs):
             gone[at : at + 100] |= piece in seen
             seen.add(piece)
         expected[i] = (len(data), int(gone.sum()), hashlib.sha256(np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()).hexdigest())
+    return expected
+
+
+def test_repeated_strings_go(docs):
     rows = suffix_dedup.removed_repeats(docs).where("doc_id is not null").collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in rows} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in rows} == without_repeats(TEXTS)
+
+
+def test_a_common_line_does_not_gather_its_documents(spark, monkeypatch):
+    line, ends = PASSAGE[:90], [prose(8) for _ in range(40)]
+    texts = [f"{prose(20)} {RANDOM.choice(ends)}\n{line}\n{RANDOM.choice(ends)} {prose(20)}" for _ in range(2500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    gathered, find = spark.sparkContext.accumulator(0), suffix_dedup._find_repeats
+
+    def counted(length):
+        def count(batches):
+            under = Counter()
+            for batch in batches:
+                under.update(batch.column("piece").to_pylist())
+                yield batch
+            gathered.add(sum(n > len(texts) / 2 for n in under.values()))
+        return lambda batches: find(length)(count(batches))
+
+    monkeypatch.setattr(suffix_dedup, "_find_repeats", counted)
+    rows = suffix_dedup.removed_repeats(docs).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in rows} == without_repeats(texts)
+    assert gathered.value == 0
 
 
 def test_suffix_array_sorts_suffixes():
