@@ -283,23 +283,24 @@ def removed_repeats(docs: DataFrame, length: int = REPEATED_BYTES, piece: int =
 def drop_repeats(docs: DataFrame, length: int = REPEATED_BYTES, piece: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with every repeated string cut out of ``text``; characters cut in part go whole.
 
-    Documents of which nothing but white space is left are dropped.
+    Documents of which cutting leaves nothing but white space are dropped; those that were blank before stay.
     """
     rows = _identified(docs, F.struct("*").alias("row"))
     spans = repeated_spans(rows.drop("row"), length, piece).groupBy("doc_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for text, own in zip(batch.column("text"), batch.column("spans"), strict=True):
+            kept, stays = [], []
+            for text, own in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
-                kept.append(data[keep_mask(len(data), own.as_py() or [])].tobytes().decode(errors="ignore"))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.string())], ["row", "left"])
+                kept.append(data[keep_mask(len(data), own or [])].tobytes().decode(errors="ignore"))
+                stays.append(not own or kept[-1].strip() != "")
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.string())], ["row", "left"]).filter(pa.array(stays, pa.bool_()))
 
     joined = rows.join(spans, "doc_key", "left").select("row", "text", "spans")
     left = joined.mapInArrow(cut, joined.select("row", F.col("text").alias("left")).schema)
-    return left.where(F.trim("left") != "").select(*[
-        F.col("left").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    return left.select(*[
+        F.when(F.col("row")["text"].isNotNull(), F.col("left")).alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def removed_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

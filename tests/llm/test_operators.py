@@ -87,6 +87,12 @@ def test_repeated_strings_go(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in rows} == without_repeats(TEXTS)
 
 
+def test_only_documents_emptied_by_cutting_go(docs):
+    left = {r.doc_id: r.text for r in suffix_dedup.drop_repeats(docs).collect()}
+    assert (left[0], left[1], left[2]) == (None, "", "  ") and left[4] == PASSAGE
+    assert 5 not in left
+
+
 def test_a_common_line_does_not_gather_its_documents(spark, monkeypatch):
     line, ends = PASSAGE[:90], [prose(8) for _ in range(40)]
     texts = [f"{prose(20)} {RANDOM.choice(ends)}\n{line}\n{RANDOM.choice(ends)} {prose(20)}" for _ in range(2500)]
