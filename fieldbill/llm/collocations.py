@@ -45,11 +45,16 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])])
 
 
-def sequences(block: Block, longest: int) -> tuple[pa.Array, np.ndarray]:
-    """For each word, it and up to ``longest - 1`` words after it in its piece, each followed by a space; and its document."""
+def sequences(block: Block, langs: np.ndarray, longest: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each word with up to ``longest - 1`` words after it in its piece, every word followed by a space.
+
+    ``langs`` numbers the languages of the block's documents.  Returns the
+    distinct sequences of each language, a document that has them, and how
+    often they occur.
+    """
     words = find_words(block, IN_WORD)
     if not len(words.starts):
-        return pa.array([], pa.large_binary()), np.zeros(0, dtype=np.int64)
+        return pa.array([], pa.large_binary()), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     sizes = words.ends - words.starts + 1
     begins = np.concatenate([[0], np.cumsum(sizes)])
     source = np.arange(begins[-1]) + np.repeat(words.starts - begins[:-1], sizes)
@@ -57,19 +62,25 @@ def sequences(block: Block, longest: int) -> tuple[pa.Array, np.ndarray]:
     packed[begins[1:] - 1] = WORD_END
     document = np.repeat(np.arange(len(block)), words.counts)
     pieces = np.concatenate([[0], np.cumsum(ENDS_PIECE[block.data])])[words.starts] + document
-    last_of_piece = np.searchsorted(pieces, pieces, side="right")
-    stop = np.minimum(np.arange(len(sizes)) + longest, last_of_piece)
-    return _slices(packed, begins[:-1], begins[stop]), document
+    stop = np.minimum(np.arange(len(sizes)) + longest, np.searchsorted(pieces, pieces, side="right"))
+
+    number = _slices(packed, begins[:-1], begins[1:]).dictionary_encode().indices.to_numpy().astype(np.int64) + 1
+    same = langs[document]
+    for step in range(longest):
+        after = np.arange(len(sizes)) + step
+        following = np.where(after < stop, number[np.minimum(after, len(sizes) - 1)], 0)
+        _, first, same, counts = np.unique(same * (number.max() + 1) + following, return_index=True, return_inverse=True, return_counts=True)
+    return _slices(packed, begins[first], begins[stop[first]]), document[first], counts
 
 
 def _count_sequences(longest: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            langs = batch.column("lang").dictionary_encode().indices.to_numpy().astype(np.int64)
             for block in text_blocks(batch.column("text")):
-                found, document = sequences(block, longest)
-                langs = batch.column("lang").take(pa.array(document + block.first))
-                counts = pa.table({"words": found, "lang": langs}).group_by(["words", "lang"]).aggregate([([], "count_all")])
-                yield from counts.select(["words", "lang", "count_all"]).rename_columns(["words", "lang", "n"]).cast(SEQUENCES).to_batches(max_chunksize=10_000)
+                found, document, counts = sequences(block, langs[block.first : block.first + len(block)], longest)
+                table = pa.table([found, batch.column("lang").take(pa.array(document + block.first)), pa.array(counts)], SEQUENCES.names)
+                yield from table.cast(SEQUENCES).to_batches(max_chunksize=10_000)
 
     return count
 
@@ -88,30 +99,26 @@ def _count_phrases(longest: int, least: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words = batch.column("words").cast(pa.large_binary())
+            words, lang, n = batch.column("words").cast(pa.large_binary()), batch.column("lang").dictionary_encode(), batch.column("n").to_numpy()
             offsets = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset : words.offset + len(words) + 1]
             data = np.frombuffer(words.buffers()[2], dtype=np.uint8)
             stops = np.flatnonzero(data[offsets[0] : offsets[-1]] == WORD_END) + offsets[0] + 1
             before = np.searchsorted(stops, offsets, side="right")
             for size in range(longest + 1):
                 rows = np.flatnonzero(np.diff(before) >= size)
-                ends = stops[before[rows] + size - 1] if size else offsets[rows]
-                found = _slices(data, offsets[rows], ends)
-                if not len(found):
+                if not len(rows):
                     continue
-                counts = (pa.table({"words": found, "lang": batch.column("lang").take(pa.array(rows)), "n": batch.column("n").take(pa.array(rows))})
-                          .group_by(["words", "lang"]).aggregate([("n", "sum")]).rename_columns(["words", "lang", "n"]))
-                edges = pa.array([_beginning(words[i].as_py(), size) for i in (0, -1)], pa.large_binary())
-                whole = pc.or_(pc.greater_equal(counts["n"], least), pc.is_in(counts["words"], edges))
-                yield from counts.filter(whole).cast(SEQUENCES).to_batches()
+                found = _slices(data, offsets[rows], stops[before[rows] + size - 1] if size else offsets[rows])
+                run = np.concatenate([[0], np.cumsum(pc.not_equal(found[1:], found[:-1]).to_numpy(zero_copy_only=False))])
+                _, first, group = np.unique(run * len(lang.dictionary) + lang.indices.to_numpy()[rows], return_index=True, return_inverse=True)
+                total = np.zeros(len(first), dtype=np.int64)
+                np.add.at(total, group, n[rows])
+                keep = (total >= least) | (run[first] == 0) | (run[first] == run[-1])
+                yield pa.RecordBatch.from_arrays([found.take(pa.array(first[keep])).cast(pa.binary()), lang.take(pa.array(rows[first[keep]])).cast(pa.string()), pa.array(total[keep])], schema=SEQUENCES)
 
     return count
 
 
-def _beginning(words: bytes, size: int) -> bytes:
-    return b"".join(word + b" " for word in words.split(b" ")[:-1][:size])
-
-
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, n`` for phrases of up to ``longest`` words with at least ``least`` occurrences.
 
