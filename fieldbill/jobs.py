@@ -9,6 +9,7 @@ the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from fieldbill.session import cut_lineage, prepare, run_dir
 from fieldbill.sources import archive as archive_source
 from fieldbill.sources import api, export, logs, receipts, workbooks
 from fieldbill.sources.receipts import DOCUMENT_IDENTITY, FETCH_ORDER
+from fieldbill.sources.lasting import TicketTables
 from fieldbill.sources.tables import read_table
 
 
@@ -132,7 +134,8 @@ def active_invoice_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ticket_turnaround(spark, tables_dir, dims, monthly=False):
     t = _tables(spark, tables_dir)
-    return turnaround.ticket_turnaround(turnaround.latest_tickets(t("ticket_log")), dims, monthly)
+    latest = turnaround.latest_tickets(t("ticket_log"), dims + turnaround.TICKET_MEASURED)
+    return turnaround.ticket_turnaround(latest, dims, monthly)
 
 
 def ticket_turnaround_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,18 +166,21 @@ def ticket_turnaround_buyer_monthly(spark: SparkSession, tables_dir: str) -> Dat
 def supplier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical supplier name per supplier id over the latest logged tickets."""
     t = _tables(spark, tables_dir)
-    return turnaround.supplier_names(turnaround.latest_tickets(t("ticket_log")))
+    return turnaround.supplier_names(turnaround.latest_tickets(
+        t("ticket_log"), ["supplier_duns", "supplier"]))
 
 
 def buyer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical buyer name per buyer id over the latest logged tickets."""
     t = _tables(spark, tables_dir)
-    return turnaround.buyer_names(turnaround.latest_tickets(t("ticket_log")))
+    return turnaround.buyer_names(turnaround.latest_tickets(
+        t("ticket_log"), ["buyer_duns", "buyer"]))
 
 
 def _named(spark, tables_dir, dims, monthly=False):
     t = _tables(spark, tables_dir)
-    latest = turnaround.latest_tickets(t("ticket_log"))
+    names = [turnaround.NAME_OF[d] for d in dims]
+    latest = turnaround.latest_tickets(t("ticket_log"), dims + names + turnaround.TICKET_MEASURED)
     return turnaround.ticket_turnaround_named(latest, dims, monthly)
 
 
@@ -206,21 +212,22 @@ def ticket_turnaround_buyer_monthly_named(spark: SparkSession, tables_dir: str)
 def invoice_turnaround_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy invoice turnaround per supplier name, channel and month of status date."""
     t = _tables(spark, tables_dir)
-    return turnaround.invoice_turnaround(turnaround.latest_invoice_statuses(t("invoice_log")))
+    return turnaround.invoice_turnaround(turnaround.latest_invoice_statuses(
+        t("invoice_log"), ["supplier", *turnaround.INVOICE_MEASURED]))
 
 
 def invoice_supplier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical supplier name per supplier id over the latest logged invoice statuses."""
     t = _tables(spark, tables_dir)
-    return turnaround.invoice_supplier_names(
-        turnaround.latest_invoice_statuses(t("invoice_log")))
+    return turnaround.invoice_supplier_names(turnaround.latest_invoice_statuses(
+        t("invoice_log"), ["supplier_duns", "supplier"]))
 
 
 def invoice_turnaround_monthly_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy invoice turnaround per supplier id, with the supplier's canonical name."""
     t = _tables(spark, tables_dir)
-    return turnaround.invoice_turnaround_named(
-        turnaround.latest_invoice_statuses(t("invoice_log")))
+    return turnaround.invoice_turnaround_named(turnaround.latest_invoice_statuses(
+        t("invoice_log"), ["supplier_duns", "supplier", *turnaround.INVOICE_MEASURED]))
 
 
 # Audits ----------------------------------------------------------------------
@@ -530,14 +537,16 @@ def archive_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
                             "document_count")
 
 
-def append_ticket_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append this ingest's conformed rows, raw channel kept, to the ticket log."""
+def append_ticket_log(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
+    """Append this ingest's conformed rows, raw channel kept, to the ticket log at ``log``.
+
+    Without ``log`` a new one is begun.  Returns the appended rows.
+    """
     t = _tables(spark, tables_dir)
     docs = ingest.fetched_documents(t("receipt_docs"))
-    rows = ingest.ticket_log_rows(docs, DOCUMENT_IDENTITY, _now())
-    path = f"{run_dir(spark, 'logs')}/ticket_log"
-    logs.append_log(rows, path)
-    return logs.read_log(spark, path).select(
+    as_of = _now()
+    rows = ingest.ticket_log_rows(docs, DOCUMENT_IDENTITY, as_of)
+    return logs.append_log(rows, log or f"{run_dir(spark, 'logs')}/ticket_log", as_of).select(
         "fetch_id", "position", "receipt_id", "href", "submission_source",
         "last_action_timestamp")
 
@@ -598,25 +607,32 @@ def upsert_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
         ingest.INVOICE_CHANGE_ORDER, F.lit(as_of))
 
 
-def append_invoice_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the workbooks' normalised rows, raw submission type kept, to the invoice log."""
+def append_invoice_log(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
+    """Append the workbooks' normalised rows, raw submission type kept, to the invoice log at ``log``.
+
+    Without ``log`` a new one is begun.  Returns the appended rows.
+    """
     t = _tables(spark, tables_dir)
+    as_of = _now()
     rows, _ = ingest.invoice_rows(t("workbooks"), t("workbook_lines"), t("party_registry"),
-                                  _now(), raw_channel=True)
-    path = f"{run_dir(spark, 'logs')}/invoice_log"
-    logs.append_log(rows.select("file_id", "row_no", *INVOICE_DATA), path)
-    return logs.read_log(spark, path).select(
+                                  as_of, raw_channel=True)
+    return logs.append_log(rows.select("file_id", "row_no", *INVOICE_DATA),
+                           log or f"{run_dir(spark, 'logs')}/invoice_log", as_of).select(
         "file_id", "row_no", "invoice_number", "supplier", "buyer", "supplier_duns",
         "status_date", "amount", "submission_type")
 
 
 # Ingest flows ----------------------------------------------------------------
 
-def _write_ticket_ingest(spark, result: ingest.TicketIngest, out: str) -> DataFrame:
+def _write_ticket_rejects(result: ingest.TicketIngest, out: str) -> None:
     quarantine.append_rejects(
         quarantine.rejects(result.rejects, quarantine.violation_rejects(
             result.violations, "receipt_docs", DOCUMENT_IDENTITY + ["link_index"])),
         f"{out}/rejects")
+
+
+def _write_ticket_ingest(spark, result: ingest.TicketIngest, out: str) -> DataFrame:
+    _write_ticket_rejects(result, out)
     result.tickets.write.parquet(f"{out}/tickets")
     result.bridge_added.write.mode("append").parquet(f"{out}/bridge_added")
     result.parties_added.write.mode("append").parquet(f"{out}/parties_added")
@@ -624,38 +640,70 @@ def _write_ticket_ingest(spark, result: ingest.TicketIngest, out: str) -> DataFr
 
 
 def weekly_ticket_run(spark: SparkSession, tables_dir: str, as_of: dt.date,
-                      transport: str = "https", **options: str) -> DataFrame:
-    """The regular run: every supplier's last seven days, asked of the API and ingested."""
+                      transport: str = "https", target: str | None = None, **options: str) -> DataFrame:
+    """The regular run: every supplier's last seven days, asked of the API and ingested.
+
+    ``target`` as for :func:`ingest_ticket_fetch`.
+    """
     t = _tables(spark, tables_dir)
     requests = receipts.weekly_request(t("party_registry"), as_of).distinct()
     answers = api.read_receipts(spark, requests, transport, **options)
-    return _ingest_fetch(spark, t, answers)
+    return _ingest_fetch(spark, t, answers, target)
 
 
-def ingest_ticket_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_ticket_fetch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Weekly ticket ingest of the fetched documents into tickets, bridge and parties.
 
     Archives each raw response, conforms and validates the documents,
     quarantines rejects, writes the merged ticket table and appends the new
     bridge pairs and parties.  Returns the new ticket table.
+
+    With ``target``, a folder of lasting tables, the run builds on what the runs
+    before left there; the first one starts from the stored tables.
     """
     t = _tables(spark, tables_dir)
-    return _ingest_fetch(spark, t, t("receipt_docs"))
+    return _ingest_fetch(spark, t, t("receipt_docs"), target)
 
 
-def _ingest_fetch(spark, t, fetched: DataFrame) -> DataFrame:
+def _ingest_fetch(spark, t, fetched: DataFrame, target: str | None = None) -> DataFrame:
     out = run_dir(spark, "ingest_ticket_fetch")
     # The distinct documents feed five writes; materialising them once in the
     # shared folder saves re-reading and re-deduplicating the input each time.
     docs = cut_lineage(normalize.distinct_documents(ingest.fetched_documents(fetched)))
     as_of = _run_time(docs, "fetched_at")
     archive_source.write_archive(archive_source.documents_for_archive(docs), f"{out}/archive")
-    result = ingest.ingest_tickets(t("ticket_store"), t("ticket_invoice_links"),
-                                   t("party_registry"), docs, DOCUMENT_IDENTITY, as_of,
+    stored = t("ticket_store"), t("ticket_invoice_links"), t("party_registry")
+    if target:
+        tables = TicketTables(spark, target, *stored)
+        _write_ticket_rejects(tables.ingest(docs, as_of)[1], out)
+        return tables.tickets()
+    result = ingest.ingest_tickets(*stored, docs, DOCUMENT_IDENTITY, as_of,
                                    deduplicated=True)
     return _write_ticket_ingest(spark, result, out)
 
 
+def successive_ticket_runs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The fetched history loaded in one run per year of fetching, each on the tables the last one left.
+
+    ``target`` is the folder of the lasting tables, by default a new one.  Returns
+    what each run read, rejected and changed.
+    """
+    t = _tables(spark, tables_dir)
+    out = run_dir(spark, "successive_ticket_runs")
+    tables = TicketTables(spark, target or f"{out}/tables", t("ticket_store"), t("ticket_invoice_links"), t("party_registry"))
+    docs = cut_lineage(_docs(t).withColumn("run_year", F.year("fetched_at")))
+    runs = []
+    for (year,) in sorted(docs.select("run_year").distinct().collect()):
+        fetched = docs.where(F.col("run_year") == year).drop("run_year")
+        read = fetched.agg(F.count(F.lit(1)).alias("documents"),
+                           F.count(normalize.document_rejections(fetched)).alias("rejected")).first()
+        changes, result = tables.ingest(fetched, _run_time(fetched, "fetched_at"))
+        _write_ticket_rejects(result, out)
+        runs.append({"run_year": year, **read.asDict(), **changes})
+    return spark.createDataFrame(runs, "run_year int, documents long, rejected long, tickets_inserted long, tickets_updated long, "
+                                       "tickets_total long, pairs_added long, parties_added long")
+
+
 def ingest_invoice_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice report ingest of the uploaded workbooks into the invoice table.
 
@@ -713,8 +761,8 @@ def evolve_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = _tables(spark, tables_dir)
     path = f"{run_dir(spark, 'evolve_table')}/tickets"
-    logs.append_log(t("ticket_log"), path)
-    logs.append_log(t("ticket_store"), path)
+    for rows in (t("ticket_log"), t("ticket_store")):
+        rows.write.mode("append").parquet(path)
     return merge.evolve_table(logs.read_log(spark, path), t("ticket_store"))
 
 
@@ -726,6 +774,25 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.read_csv(spark, path, report.schema)
 
 
+def export_ordered_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report that has a published order, written as CSV in that order.
+
+    One folder per report; its files, read by name, give the rows in order.
+    Returns the order: each exported row's position and what it is sorted by.
+    """
+    built = {name: job(spark, tables_dir) for name, job in {
+        "ticket_monthly_kpis": ticket_monthly_kpis, "invoice_monthly": invoice_monthly,
+        "combined_monthly": combined_monthly, "manual_entry_by_user": manual_entry_by_user,
+        "manual_entry_semiannual": manual_entry_semiannual, "combined_monthly_wide": combined_monthly_wide,
+        "combined_monthly_by_buyer_wide": combined_monthly_by_buyer_wide}.items()}
+    out, exported = run_dir(spark, "export_ordered_reports"), []
+    for name, report in built.items():
+        ordered = reports.in_published_order(report, reports.PUBLISHED_ORDER[name])
+        export.write_csv(ordered.drop("position"), f"{out}/{name}")
+        exported.append(reports.order_keys(ordered, name, reports.PUBLISHED_ORDER[name]))
+    return reduce(DataFrame.unionByName, exported)
+
+
 def publish_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the nine current and seventeen legacy reports as SQL views.
 

@@ -24,6 +24,7 @@ _ARRIVAL = "_arrival"
 #: Hidden columns that make a merged table mergeable again in any order: the
 #: arrival of each key's first row and of its current winner.
 TICKET_STATE = ["_first_arrival", "_winner_arrival"]
+STAMPS = ["created_at", "last_updated"]
 #: For invoices: the first row's arrival, whether its date was NULL (which
 #: freezes the key), its guarded values, and the best dated row so far.
 INVOICE_STATE = ["_first_arrival", "_first_frozen", "_first_guarded", "_best", "_best_guarded"]
@@ -45,15 +46,14 @@ def _descending(version: Column) -> Column:
     return F.coalesce(-F.unix_micros(version), F.lit(2 ** 63 - 1))
 
 
-def ticket_state(rows: DataFrame, arrival: Column,
-                 extra: Sequence[str] = ()) -> DataFrame:
+def ticket_state(rows: DataFrame, arrival: Column, extra: Sequence[str] = ()) -> DataFrame:
     """Ticket rows as merge state: each row is its own first row and winner."""
     return rows.select(*TICKET_DATA, *extra, arrival.alias("_first_arrival"),
                        arrival.alias("_winner_arrival"))
 
 
 def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED,
-                       extra: Sequence[str] = ()) -> DataFrame:
+                       stamped: bool = False, also: dict[str, Column] | None = None) -> DataFrame:
     """Merge ticket state rows per ``receipt_id``; the result is state again.
 
     The first row (least first arrival) supplies every column not in
@@ -61,21 +61,31 @@ def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED
     arrival on ties) supplies the guarded columns, NULLs included.  Both picks
     are ``min_by`` aggregations, associative and combinable on the map side,
     so merging batch by batch gives the same table as merging all at once.
-    ``extra`` columns travel with the first row.
+    Rows without an arrival are neither.
+
+    With ``stamped``, state rows carry ``created_at`` and ``last_updated``.  A
+    ticket was created with its earliest stamp.  Only a new winner or a new
+    first row changes its values, so the later stamp of the two is its last
+    change.  ``also`` names further aggregates of the key's rows.
     """
-    others = [c for c in TICKET_DATA if c != "receipt_id" and c not in guarded] + list(extra)
-    first = F.min_by(F.struct(*[F.col(c) for c in others], F.col("_first_arrival")),
+    stamps = [F.col("last_updated")] if stamped else []
+    others = [c for c in TICKET_DATA if c != "receipt_id" and c not in guarded]
+    first = F.min_by(F.struct(*[F.col(c) for c in others], F.col("_first_arrival"), *stamps),
                      F.col("_first_arrival"))
-    winner = F.min_by(F.struct(*[F.col(c) for c in guarded], F.col("_winner_arrival")),
-                      F.struct(_descending(F.col("last_action_timestamp")).alias("v"),
-                               F.col("_winner_arrival").alias("a")))
-    merged = state.groupBy("receipt_id").agg(first.alias("_f"), winner.alias("_w"))
+    order = F.struct(_descending(F.col("last_action_timestamp")).alias("v"),
+                     F.col("_winner_arrival").alias("a"))
+    winner = F.min_by(F.struct(*[F.col(c) for c in guarded], F.col("_winner_arrival"), *stamps),
+                      F.when(F.col("_winner_arrival").isNotNull(), order))
+    created = [F.min("created_at").alias("created_at")] if stamped else []
+    merged = state.groupBy("receipt_id").agg(first.alias("_f"), winner.alias("_w"), *created,
+                                             *[c.alias(name) for name, c in (also or {}).items()])
+    changed = [F.greatest("_f.last_updated", "_w.last_updated").alias("last_updated")]
     return merged.select(*[F.col(c) if c == "receipt_id" else
                            F.col(f"_w.{c}").alias(c) if c in guarded else
                            F.col(f"_f.{c}").alias(c) for c in TICKET_DATA],
-                         *[F.col(f"_f.{c}").alias(c) for c in extra],
+                         *([F.col("created_at"), *changed] if stamped else []),
                          F.col("_f._first_arrival").alias("_first_arrival"),
-                         F.col("_w._winner_arrival").alias("_winner_arrival"))
+                         F.col("_w._winner_arrival").alias("_winner_arrival"), *(also or {}))
 
 
 def split_touched(stored: DataFrame, changes: DataFrame, key: Sequence[str]
@@ -100,31 +110,31 @@ def upsert_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence
     a tie keeps the earlier row; other columns keep the first row's values.
     Returns the 32 data columns.
     """
-    changes = written(changes, "changes")
-    touched, untouched = split_touched(stored, changes, ["receipt_id"])
-    return untouched.select(*TICKET_DATA).unionByName(
-        _merge_tickets(touched, changes, change_order, guarded))
-
-
-def _merge_tickets(touched: DataFrame, changes: DataFrame, change_order: Sequence[str],
-                   guarded: Sequence[str]) -> DataFrame:
-    state = ticket_state(touched, stored_arrival(changes, change_order)).unionByName(
-        ticket_state(changes, change_arrival(change_order)))
-    return merge_ticket_state(state, guarded).select(*TICKET_DATA)
+    return _merge_tickets(stored, changes, change_order, guarded, [])
 
 
 def upsert_tickets_stamped(stored: DataFrame, changes: DataFrame, change_order: Sequence[str],
                            as_of: Column, guarded: Sequence[str] = TICKET_GUARDED) -> DataFrame:
     """:func:`upsert_tickets` with ``created_at`` and ``last_updated`` (34 columns).
 
-    Untouched stored rows keep their stamps; only touched keys are compared
-    with their stored values.
+    A stored ticket keeps its stamps unless a newer version replaces values.
     """
-    changes = written(changes, "changes")
-    touched, untouched = split_touched(stored, changes, ["receipt_id"])
-    merged = _merge_tickets(touched, changes, change_order, guarded)
-    stamped = stamp_audit_columns(touched, merged, as_of).select(*TICKET_TABLE)
-    return untouched.select(*TICKET_TABLE).unionByName(stamped)
+    changes = changes.withColumns({c: as_of.cast("timestamp") for c in STAMPS})
+    return _merge_tickets(stored, changes, change_order, guarded, STAMPS)
+
+
+def _merge_tickets(stored: DataFrame, changes: DataFrame, change_order: Sequence[str],
+                   guarded: Sequence[str], stamps: Sequence[str]) -> DataFrame:
+    """The changes are reduced to one row per key and stored before they meet the table,
+    so only tickets they touch are aggregated again."""
+    before = stored_arrival(changes, change_order)
+    new = written(merge_ticket_state(ticket_state(changes, change_arrival(change_order), stamps),
+                                     guarded, bool(stamps)), "changes")
+    keys = new.select("receipt_id")
+    touched = ticket_state(stored.join(keys, "receipt_id", "left_semi"), before, stamps)
+    merged = merge_ticket_state(touched.unionByName(new), guarded, bool(stamps))
+    return (stored.join(keys, "receipt_id", "left_anti").select(*TICKET_DATA, *stamps)
+            .unionByName(merged.select(*TICKET_DATA, *stamps)))
 
 
 def invoice_state(rows: DataFrame, arrival: Column, extra: Sequence[str] = ()) -> DataFrame:

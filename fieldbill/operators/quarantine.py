@@ -30,6 +30,14 @@ def document_rejects(docs: DataFrame, reason) -> DataFrame:
             .where(F.col("error").isNotNull()))
 
 
+def archived_document_rejects(docs: DataFrame, reason) -> DataFrame:
+    """Archived documents that cannot be merged, keyed ``file_name:position``."""
+    unit = F.concat_ws(":", "file_name", F.col("position").cast("string"))
+    return (docs.select(F.lit("receipt_archive").alias("source"), unit.alias("unit"),
+                        reason.alias("error"), F.lit(None).cast("string").alias("payload"))
+            .where(F.col("error").isNotNull()))
+
+
 def violation_rejects(found: DataFrame, source: str, unit_cols: list[str]) -> DataFrame:
     """Constraint violations as rejects: one row per unit, reasons joined."""
     unit = F.concat_ws(":", *[F.col(c).cast("string") for c in unit_cols])

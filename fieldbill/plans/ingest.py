@@ -97,10 +97,7 @@ def ingest_tickets(stored: DataFrame, links: DataFrame, parties: DataFrame, docs
     if unit == DOCUMENT_IDENTITY:
         doc_rejects = quarantine.document_rejects(rejected, F.col("_why"))
     else:
-        doc_rejects = rejected.where(F.col("_why").isNotNull()).select(
-            F.lit("receipt_archive").alias("source"),
-            F.concat_ws(":", *[F.col(c).cast("string") for c in unit]).alias("unit"),
-            F.col("_why").alias("error"), F.lit(None).cast("string").alias("payload"))
+        doc_rejects = quarantine.archived_document_rejects(rejected, F.col("_why"))
     found = constraints.ticket_violations(conformed, unit + ["link_index"])
     return TicketIngest(tickets, bridge_added, parties_added, doc_rejects, found)
 

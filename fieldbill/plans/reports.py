@@ -9,6 +9,8 @@ one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -251,12 +253,49 @@ def combined_monthly_by_buyer_wide(combined: DataFrame) -> DataFrame:
         "invoice_count": "oi_buyer_count", "invoice_amount": "oi_amount"})
 
 
-def order_report(monthly: DataFrame) -> DataFrame:
-    """The monthly report in published order, with each row's position.
+@dataclass(frozen=True)
+class Order:
+    """What a report is sorted by after its supplier: period, label, then falling volume."""
+
+    period: str = "month"
+    label: str | None = None
+    volume: str | None = None
+
+    def columns(self) -> list[Column]:
+        rising = [F.col(c).asc_nulls_first() for c in ("supplier", self.period, self.label) if c]
+        return rising + ([F.col(self.volume).desc()] if self.volume else [])
+
+
+PUBLISHED_ORDER = {
+    "ticket_monthly_kpis": Order(label="submission_source"),
+    "invoice_monthly": Order(label="submission_type"),
+    "combined_monthly": Order(label="submission_type"),
+    "manual_entry_by_user": Order("quarter", volume="cn"),
+    "manual_entry_semiannual": Order("semiannual", volume="ticket_count"),
+    "combined_monthly_wide": Order(),
+    "combined_monthly_by_buyer_wide": Order(label="buyer"),
+}
+
 
-    Ascending supplier, month and channel, NULL first, text in code-point
-    order.  The sort is distributed (range partitioning), and positions come
-    from per-partition counts rather than a single-task window.
+def in_published_order(report: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """The report's rows in published order, with each row's position.
+
+    NULL comes first, text is in code-point order, and the remaining columns
+    order equal rows.  The sort is distributed (range partitioning), and
+    positions come from per-partition counts rather than a single-task window.
     """
-    order = [F.col(c).asc_nulls_first() for c in MONTHLY_KEY]
-    return numbered(monthly, [], order, name="row_number")
+    rest = [F.col(c) for c in report.columns if c not in ("supplier", order.period, order.label, order.volume)]
+    return numbered(report, [], order.columns() + rest, name=name)
+
+
+def order_keys(ordered: DataFrame, report: str, order: Order) -> DataFrame:
+    """The position and sort columns of a report in published order."""
+    return ordered.select(
+        F.lit(report).alias("report"), "position", "supplier", F.col(order.period).alias("period"),
+        (F.col(order.label) if order.label else F.lit(None).cast("string")).alias("label"),
+        (F.col(order.volume) if order.volume else F.lit(None).cast("long")).alias("volume"))
+
+
+def order_report(monthly: DataFrame) -> DataFrame:
+    """The monthly ticket report in published order, with each row's position."""
+    return in_published_order(monthly, PUBLISHED_ORDER["ticket_monthly_kpis"], "row_number")

@@ -1,9 +1,9 @@
 -- Legacy invoice turnaround per supplier name, channel and month of status date.
 WITH latest AS (
-SELECT invoice_number, supplier, supplier_duns, buyer, buyer_duns, invoice_date, status, status_date, current_owner, amount, invoice_type, submission_type, ingested_at
+SELECT invoice_number, supplier, invoice_date, status, status_date, amount, submission_type, ingested_at
 FROM invoice_log
 QUALIFY row_number() OVER (PARTITION BY invoice_number, status
-                           ORDER BY ingested_at DESC, supplier DESC NULLS LAST, supplier_duns DESC NULLS LAST, buyer DESC NULLS LAST, buyer_duns DESC NULLS LAST, invoice_date DESC NULLS LAST, status_date DESC NULLS LAST, current_owner DESC NULLS LAST, amount DESC NULLS LAST, invoice_type DESC NULLS LAST, submission_type DESC NULLS LAST) = 1
+                           ORDER BY ingested_at DESC, supplier DESC NULLS LAST, invoice_date DESC NULLS LAST, status_date DESC NULLS LAST, amount DESC NULLS LAST, submission_type DESC NULLS LAST) = 1
 ), r AS (
     SELECT supplier,
            CASE WHEN submission_type IN ('B2B', 'EMI', 'API') THEN 'EMI' ELSE 'Direct Entry' END

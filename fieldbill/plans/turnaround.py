@@ -9,6 +9,8 @@ side and a hot key never gathers in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from fieldbill.functions import channel, month_start, whole_days
 from fieldbill.schemas import INVOICE_DATA, TICKET_DATA
 
 INVOICE_ACTIVE_EXCLUDED = ["Cancelled", "Disputed"]
+#: What the turnaround reports read of a log besides their keys.
+TICKET_MEASURED = ["submission_source", "submitted_timestamp", "last_submitted_timestamp",
+                   "approved_timestamp", "service_date_to", "total_amount"]
+INVOICE_MEASURED = ["submission_type", "invoice_date", "status_date", "amount"]
 
 
 def latest_per_key(log: DataFrame, key: list[str], order_col: str = "ingested_at") -> DataFrame:
@@ -32,14 +38,23 @@ def latest_per_key(log: DataFrame, key: list[str], order_col: str = "ingested_at
                            F.col(f"_b.{c}").alias(c) for c in log.columns])
 
 
-def latest_tickets(ticket_log: DataFrame) -> DataFrame:
-    """The most recently ingested logged version per ticket number."""
-    return latest_per_key(ticket_log.select(*TICKET_DATA), ["ticket_number"])
+def latest_tickets(ticket_log: DataFrame, columns: Sequence[str] = TICKET_DATA) -> DataFrame:
+    """The most recently ingested logged version per ticket number.
+
+    Only ``columns`` are read; they also break ties.
+    """
+    wanted = {*columns, "ticket_number", "ingested_at"}
+    return latest_per_key(ticket_log.select(*[c for c in TICKET_DATA if c in wanted]), ["ticket_number"])
 
 
-def latest_invoice_statuses(invoice_log: DataFrame) -> DataFrame:
-    """The most recently ingested logged row per invoice number and status."""
-    return latest_per_key(invoice_log.select(*INVOICE_DATA), ["invoice_number", "status"])
+def latest_invoice_statuses(invoice_log: DataFrame, columns: Sequence[str] = INVOICE_DATA) -> DataFrame:
+    """The most recently ingested logged row per invoice number and status.
+
+    Only ``columns`` are read; they also break ties.
+    """
+    wanted = {*columns, "invoice_number", "status", "ingested_at"}
+    return latest_per_key(invoice_log.select(*[c for c in INVOICE_DATA if c in wanted]),
+                          ["invoice_number", "status"])
 
 
 def active_invoice_events(invoices: DataFrame) -> DataFrame:
@@ -123,20 +138,6 @@ def buyer_names(latest: DataFrame) -> DataFrame:
     return canonical_names(latest, "buyer_duns", "buyer")
 
 
-def with_names(report: DataFrame, *lookups: tuple[DataFrame, str, str]) -> DataFrame:
-    """Add a name column per ``(names, id_col, name_col)`` by plain-equality left join.
-
-    Each lookup holds one row per id, so the join never multiplies rows.  The
-    lookups are small dimensions; adaptive execution broadcasts them once their
-    measured size is under the broadcast threshold and shuffles them otherwise.
-    """
-    out = report
-    for names, id_col, name_col in lookups:
-        right = names.select(F.col(id_col).alias("_id"), F.col(name_col).alias(name_col))
-        out = out.join(right, out[id_col] == right["_id"], "left").drop("_id")
-    return out
-
-
 def invoice_turnaround(latest_statuses: DataFrame, by: str = "supplier") -> DataFrame:
     """Legacy invoice turnaround per ``by``, channel and month of status date.
 

@@ -2,8 +2,8 @@
 
 Uploaded ``.xlsx`` reports are read with the ``binaryFile`` stream source and
 decoded on the executors.  Each micro-batch normalises its rows, resolves
-party ids, validates them and merges them into the invoice state, which is
-kept as versioned snapshots.  Files apply by upload time, then file name, then
+party ids, validates them, and writes the invoices that they change, merged with
+what they were before.  Files apply by upload time, then file name, then
 sheet row; the state keeps each key's first and best rows, so the result does
 not depend on batch boundaries, restarts or replays, and late files are
 accepted with no lateness limit.
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from fieldbill.operators import constraints, merge, normalize, quarantine
 from fieldbill.operators.parties import resolve_party_ids
 from fieldbill.schemas import INVOICE_DATA, INVOICE_KEY, INVOICE_TABLE
-from fieldbill.session import prepare
+from fieldbill.session import prepare, written
 from fieldbill.sources.workbooks import decode_uploads, read_workbook_rows, upload_tables
-from fieldbill.streaming.snapshots import BatchAppends, SnapshotTable
+from fieldbill.streaming.updates import BatchRows, finish
 
 STATE_EXTRA = ["created_at", "last_updated"]
 NO_LATENESS_LIMIT = "36500d"
@@ -62,33 +62,26 @@ def _initial_state(stored: DataFrame, arrival_type) -> DataFrame:
     return merge.invoice_state(stored.select(*INVOICE_TABLE), arrival, STATE_EXTRA)
 
 
-def merge_batch(prev: DataFrame, changes: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One batch merged into the invoice state; only the batch's keys are re-aggregated."""
+def merge_batch(prev: DataFrame, new: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The invoices that a batch touches: their state before (``prev``) merged with the batch's."""
     ts = F.lit(as_of).cast("timestamp")
-    state = merge.invoice_state(
-        changes.withColumn("created_at", ts).withColumn("last_updated", ts),
-        merge.change_arrival(["_arrival"]), STATE_EXTRA)
-    touched, untouched = merge.split_touched(prev, state, INVOICE_KEY)
-    merged = merge.merge_invoice_state(touched.unionByName(state), extra=["created_at"])
+    merged = merge.merge_invoice_state(prev.unionByName(new), extra=["created_at"])
     data = [c for c in INVOICE_DATA if c not in INVOICE_KEY]
-    old = touched.select(*INVOICE_KEY, *[F.col(c).alias(f"_old_{c}") for c in data],
-                         F.col("last_updated").alias("_old_updated"),
-                         F.lit(True).alias("_was_stored"))
+    old = prev.select(*INVOICE_KEY, *[F.col(c).alias(f"_old_{c}") for c in data],
+                      F.col("last_updated").alias("_old_updated"),
+                      F.lit(True).alias("_was_stored"))
     joined = merged.join(old, INVOICE_KEY, "left")
     changed = F.lit(False)
     for c in data:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
     keep = F.col("_was_stored").isNotNull() & ~changed
-    stamped = joined.withColumn("last_updated",
-                                F.when(keep, F.col("_old_updated")).otherwise(ts))
-    stamped = stamped.select(*prev.columns)
-    return untouched.unionByName(stamped)
+    return joined.withColumn("last_updated", F.when(keep, F.col("_old_updated")).otherwise(ts)).select(*new.columns)
 
 
 class InvoiceUploadStream:
     """Keeps the invoice table current from uploaded workbook files.
 
-    ``out_dir`` holds ``invoices`` (state snapshots) and ``rejects``.
+    ``out_dir`` holds ``invoices`` (the rows that each batch changed) and ``rejects``.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, stored: DataFrame,
@@ -96,8 +89,8 @@ class InvoiceUploadStream:
         self.spark = prepare(spark)
         self.out = out_dir.rstrip("/")
         self.stored, self.parties, self.as_of = stored, parties, as_of
-        self.state = SnapshotTable(spark, f"{self.out}/invoices")
-        self.rejects = BatchAppends(spark, f"{self.out}/rejects")
+        self.changed = BatchRows(spark, f"{self.out}/invoices")
+        self.rejects = BatchRows(spark, f"{self.out}/rejects")
 
     def process(self, files: DataFrame, batch_id: int) -> None:
         as_of = self.as_of or _now()
@@ -108,32 +101,42 @@ class InvoiceUploadStream:
             F.lit("null:invoice_number").alias("error"),
             F.lit(None).cast("string").alias("payload"))
         changes = rows.where(F.col("invoice_number").isNotNull())
-        arrival_type = changes.select(
-            merge.change_arrival(["_arrival"]).alias("a")).schema["a"].dataType
-        prev = self.state.latest(before=batch_id)
-        if prev is None:
-            prev = _initial_state(self.stored, arrival_type)
-        self.state.write(merge_batch(prev, changes, as_of), batch_id)
+        ts = F.lit(as_of).cast("timestamp")
+        new = merge.invoice_state(changes.withColumns({c: ts for c in STATE_EXTRA}),
+                                  merge.change_arrival(["_arrival"]), STATE_EXTRA)
+        new = written(merge.merge_invoice_state(new, extra=STATE_EXTRA), "changes")
+        self.changed.write(merge_batch(self._before(new, batch_id), new, as_of), batch_id)
         self.rejects.write(quarantine.rejects(
             file_rejects, null_numbers,
             quarantine.violation_rejects(found, "workbook_lines", ["file_name", "row_no"])),
             batch_id)
 
+    def _before(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The state of the invoices in ``new`` before the batch."""
+        keys = new.select(*INVOICE_KEY)
+        prev = _initial_state(self.stored.join(keys, INVOICE_KEY, "left_semi"),
+                              new.schema["_first_arrival"].dataType)
+        earlier = self.changed.latest(INVOICE_KEY, batch_id)
+        if earlier is None:
+            return prev
+        earlier = earlier.join(keys, INVOICE_KEY, "left_semi")
+        return prev.join(earlier.select(*INVOICE_KEY), INVOICE_KEY, "left_anti").unionByName(earlier)
+
     def run(self, source_dir: str, checkpoint_dir: str,
             max_files_per_trigger: int | None = None) -> None:
         query = (upload_stream(self.spark, source_dir, max_files_per_trigger)
                  .writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", checkpoint_dir)
                  .trigger(availableNow=True).start())
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        finish([query])
 
     def invoices(self) -> DataFrame:
-        latest = self.state.latest()
-        if latest is None:
-            return self.stored.select(*INVOICE_TABLE)
-        return latest.select(*INVOICE_TABLE)
+        """The current invoice table."""
+        stored, changed = self.stored.select(*INVOICE_TABLE), self.changed.latest(INVOICE_KEY)
+        if changed is None:
+            return stored
+        return (stored.join(changed.select(*INVOICE_KEY), INVOICE_KEY, "left_anti")
+                .unionByName(changed.select(*INVOICE_TABLE)))
 
 
 def stream_invoice_workbooks(spark: SparkSession, source_dir: str, out_dir: str,

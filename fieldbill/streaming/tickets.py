@@ -1,16 +1,19 @@
 """Streaming ticket ingest from arriving archive files.
 
 Files landing in a folder are read with the file stream source, one whole
-file per row.  Each micro-batch (``foreachBatch``) parses its files, merges
-the documents into the ticket state, and adds bridge pairs, parties and
-rejects.  Progress is checkpointed by the stream; the state is the merged
-table itself, kept as versioned snapshots (see
-:mod:`fieldbill.streaming.snapshots`).
+file per row.  Two streaming aggregations keep what the files have said so far
+in Spark's state store: per receipt its first and winning version and every
+invoice number named for it, per party its best candidate.  Each micro-batch
+writes the tickets, bridge pairs and parties that its files changed.  The
+number of a receipt that is still unknown waits in the receipt's state, and is
+written once any file makes the receipt known.
 
 No watermark is used: corrections may arrive arbitrarily late, and the merge
-rules decide whether they change anything.  The state carries each key's first
-and winning arrival, so the result does not depend on how files are grouped
-into batches, on restarts, or on a batch being replayed.
+rules decide whether they change anything.  File time, file name and position
+order the versions, never the arrival, so the result does not depend on how
+files are grouped into batches, on restarts, or on a batch being repeated.  On
+a cluster, keep large states on disk with Spark's RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -20,15 +23,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbill.functions import split_list
 from fieldbill.operators import merge, normalize, quarantine
 from fieldbill.plans import ingest
-from fieldbill.schemas import TICKET_DATA, TICKET_TABLE
+from fieldbill.schemas import TICKET_TABLE
 from fieldbill.session import prepare
-from fieldbill.streaming.snapshots import BatchAppends, SnapshotTable
+from fieldbill.streaming.updates import BatchRows, finish
 
 ARCHIVE_UNIT = ["file_name", "position"]
 ARCHIVE_ORDER = ["file_time", "file_name", "position"]
-STATE_EXTRA = ["created_at", "last_updated"]
 NO_LATENESS_LIMIT = "36500d"
 
 
@@ -44,52 +47,13 @@ def archive_file_stream(spark: SparkSession, source_dir: str,
                       F.col("value").alias("payload"))
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
-
-def _initial_state(stored: DataFrame, arrival_type) -> DataFrame:
-    arrival = F.struct(F.lit(0).alias("_b"), *[
-        F.lit(None).cast(f.dataType).alias(f.name) for f in arrival_type.fields[1:]])
-    return merge.ticket_state(stored.select(*TICKET_TABLE), arrival, STATE_EXTRA)
-
-
-def merge_batch(prev: DataFrame, conformed: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One batch merged into the ticket state; only the batch's keys are re-aggregated.
-
-    The state is split by the batch's keys (see
-    :func:`fieldbill.operators.merge.split_touched`), so untouched rows are
-    passed through without a shuffle.
-    """
-    ts = F.lit(as_of).cast("timestamp")
-    arrival = merge.change_arrival(ingest.TICKET_CHANGE_ORDER)
-    changes = merge.ticket_state(
-        conformed.withColumn("created_at", ts).withColumn("last_updated", ts), arrival,
-        STATE_EXTRA)
-    touched, untouched = merge.split_touched(prev, changes, ["receipt_id"])
-    merged = merge.merge_ticket_state(touched.unionByName(changes), extra=["created_at"])
-    old = touched.select("receipt_id", *[F.col(c).alias(f"_old_{c}") for c in TICKET_DATA
-                                         if c != "receipt_id"],
-                         F.col("last_updated").alias("_old_updated"),
-                         F.lit(True).alias("_was_stored"))
-    joined = merged.join(old, "receipt_id", "left")
-    changed = F.lit(False)
-    for c in TICKET_DATA:
-        if c != "receipt_id":
-            changed = changed | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    stored = F.col("_was_stored").isNotNull()
-    stamped = joined.withColumn(
-        "last_updated", F.when(stored & ~changed, F.col("_old_updated")).otherwise(ts))
-    stamped = stamped.select(*prev.columns)
-    return untouched.unionByName(stamped)
-
-
 class TicketArchiveStream:
     """Keeps the ticket table, bridge and parties current from arriving archive files.
 
-    ``out_dir`` holds ``tickets`` (state snapshots), ``bridge_added``,
+    ``out_dir`` holds ``tickets`` (changed rows), ``bridge_added``,
     ``parties_added`` and ``rejects``; ``stored``, ``links`` and ``parties``
-    are the tables before the stream started.
+    are the tables before the stream started.  New and changed tickets are
+    stamped with ``as_of``, or else with the time of their batch.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, stored: DataFrame, links: DataFrame,
@@ -97,63 +61,84 @@ class TicketArchiveStream:
         self.spark = prepare(spark)
         self.out = out_dir.rstrip("/")
         self.stored, self.links, self.parties = stored, links, parties
-        self.as_of = as_of
-        self.state = SnapshotTable(spark, f"{self.out}/tickets")
-        self.bridge = BatchAppends(spark, f"{self.out}/bridge_added")
-        self.new_parties = BatchAppends(spark, f"{self.out}/parties_added")
-        self.rejects = BatchAppends(spark, f"{self.out}/rejects")
-
-    def process(self, files: DataFrame, batch_id: int) -> None:
-        as_of = self.as_of or _now()
-        docs, file_rejects = ingest.archived_documents(files)
-        docs = normalize.distinct_documents(docs)
-        conformed = ingest.mergeable(ingest.conformed_tickets(docs, ARCHIVE_UNIT, as_of))
-        arrival_type = conformed.select(
-            merge.change_arrival(ingest.TICKET_CHANGE_ORDER).alias("a")).schema["a"].dataType
-        prev = self.state.latest(before=batch_id)
-        if prev is None:
-            prev = _initial_state(self.stored, arrival_type)
-        self.state.write(merge_batch(prev, conformed, as_of), batch_id)
-
-        added_before = self.bridge.read(before=batch_id)
-        links = self.links.select("receipt_id", "invoice_number")
-        if added_before is not None:
-            links = links.unionByName(added_before)
-        candidates = ingest.bridge_candidates(docs, prev.select("receipt_id"))
-        self.bridge.write(merge.add_absent_pairs(links, candidates), batch_id)
-
-        parties_before = self.new_parties.read(before=batch_id)
-        registry = self.parties.select("duns")
-        if parties_before is not None:
-            registry = registry.unionByName(parties_before.select("duns"))
-        extracted = normalize.extract_parties(docs, ARCHIVE_ORDER)
-        self.new_parties.write(merge.add_unseen_parties(registry, extracted), batch_id)
-
-        why = normalize.document_rejections(docs)
-        doc_rejects = docs.select(
-            F.lit("receipt_archive").alias("source"),
-            F.concat_ws(":", "file_name", F.col("position").cast("string")).alias("unit"),
-            why.alias("error"), F.lit(None).cast("string").alias("payload")).where(
-            F.col("error").isNotNull())
-        self.rejects.write(quarantine.rejects(file_rejects, doc_rejects), batch_id)
+        self.as_of = F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()
+        self.changed = BatchRows(spark, f"{self.out}/tickets")
+        self.bridge = BatchRows(spark, f"{self.out}/bridge_added")
+        self.new_parties = BatchRows(spark, f"{self.out}/parties_added")
+
+    def receipts(self, docs: DataFrame) -> DataFrame:
+        """Per receipt, its merge state over all files so far and the numbers they name for it."""
+        rows = ingest.conformed_tickets(docs, ARCHIVE_UNIT, self.as_of).where("receipt_id is not null")
+        arrival = F.when(F.col("last_action_timestamp").isNotNull(),
+                         merge.change_arrival(ingest.TICKET_CHANGE_ORDER))
+        rows = rows.withColumns({**{c: F.col("ingested_at") for c in merge.STAMPS},
+                                 "numbers": split_list("invoice_number")})
+        numbers = F.array_distinct(F.flatten(F.collect_set("numbers")))
+        return merge.merge_ticket_state(merge.ticket_state(rows, arrival, [*merge.STAMPS, "numbers"]),
+                                        stamped=True, also={"numbers": numbers})
+
+    def write_tickets(self, receipts: DataFrame, batch_id: int) -> None:
+        """Write the tickets and bridge pairs of the receipts that a batch's files name."""
+        receipts.persist()
+        arrival = receipts.schema["_first_arrival"].dataType
+        before = F.struct(F.lit(0).alias("_b"), *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                  for f in arrival.fields[1:]])
+        stored = self.stored.join(receipts.select("receipt_id"), "receipt_id", "left_semi")
+        merged = receipts.where(F.col("_winner_arrival").isNotNull()).drop("numbers")
+        rows = merge.ticket_state(stored, before, merge.STAMPS).unionByName(merged)
+        self.changed.write(merge.merge_ticket_state(rows, stamped=True).select(*TICKET_TABLE), batch_id)
+
+        known = stored.select("receipt_id").unionByName(merged.select("receipt_id")).distinct()
+        pairs = receipts.select("receipt_id", F.explode("numbers").alias("invoice_number"))
+        present, earlier = self.links.select("receipt_id", "invoice_number"), self.bridge.read(batch_id)
+        if earlier is not None:
+            present = present.unionByName(earlier.drop("batch"))
+        self.bridge.write(merge.add_absent_pairs(present, pairs.join(known, "receipt_id", "left_semi")),
+                          batch_id)
+        receipts.unpersist()
+
+    def write_parties(self, parties: DataFrame, batch_id: int) -> None:
+        """Write the unregistered parties that a batch's files name, each as all files so far have it."""
+        self.new_parties.write(merge.add_unseen_parties(self.parties, parties), batch_id)
 
     def run(self, source_dir: str, checkpoint_dir: str,
             max_files_per_trigger: int | None = None) -> None:
         """Process every file present now, in batches, then stop (``availableNow``)."""
-        query = (archive_file_stream(self.spark, source_dir, max_files_per_trigger)
-                 .writeStream.foreachBatch(self.process)
-                 .option("checkpointLocation", checkpoint_dir)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        files = archive_file_stream(self.spark, source_dir, max_files_per_trigger)
+        docs, file_rejects = ingest.archived_documents(files)
+        rejects = file_rejects.unionByName(quarantine.archived_document_rejects(
+            docs, normalize.document_rejections(docs)))
+        writers = {
+            "tickets": self.receipts(docs).writeStream.outputMode("update")
+            .foreachBatch(self.write_tickets),
+            "parties": normalize.extract_parties(docs, ARCHIVE_ORDER).writeStream
+            .outputMode("update").foreachBatch(self.write_parties),
+            "rejects": rejects.writeStream.format("parquet").option("path", f"{self.out}/rejects"),
+        }
+        running = [writer.option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
+                   .trigger(availableNow=True).start() for name, writer in writers.items()]
+        finish(running)
 
     def tickets(self) -> DataFrame:
         """The current ticket table (34 columns)."""
-        latest = self.state.latest()
-        if latest is None:
-            return self.stored.select(*TICKET_TABLE)
-        return latest.select(*TICKET_TABLE)
+        stored, changed = self.stored.select(*TICKET_TABLE), self.changed.latest(["receipt_id"])
+        if changed is None:
+            return stored
+        return stored.join(changed.select("receipt_id"), "receipt_id", "left_anti").unionByName(changed)
+
+    def bridge_added(self) -> DataFrame:
+        """The (receipt_id, invoice_number) pairs added to the bridge so far."""
+        rows = self.bridge.read()
+        return self.links.select("receipt_id", "invoice_number").limit(0) if rows is None else rows.drop("batch")
+
+    def parties_added(self) -> DataFrame:
+        """The (duns, name, party_type) rows added to the party table so far."""
+        rows = self.new_parties.latest(["duns"])
+        return self.parties.select("duns", "name", "party_type").limit(0) if rows is None else rows
+
+    def rejects(self) -> DataFrame:
+        """The files and documents that could not be read or merged."""
+        return self.spark.read.parquet(f"{self.out}/rejects")
 
 
 def stream_ticket_archive(spark: SparkSession, source_dir: str, out_dir: str,
@@ -176,12 +161,12 @@ def stream_archive_to_log(spark: SparkSession, source_dir: str, log_dir: str,
     files are set aside under ``rejects``.  Returns the whole log.
     """
     prepare(spark)
-    log = BatchAppends(spark, f"{log_dir.rstrip('/')}/rows")
-    rejects = BatchAppends(spark, f"{log_dir.rstrip('/')}/rejects")
+    log = BatchRows(spark, f"{log_dir.rstrip('/')}/rows")
+    rejects = BatchRows(spark, f"{log_dir.rstrip('/')}/rejects")
 
     def process(files: DataFrame, batch_id: int) -> None:
         docs, file_rejects = ingest.archived_documents(files)
-        rows = ingest.ticket_log_rows(docs, ARCHIVE_UNIT, as_of or _now())
+        rows = ingest.ticket_log_rows(docs, ARCHIVE_UNIT, as_of or F.current_timestamp())
         log.write(rows.drop("_arrival", "fetched_at"), batch_id)
         rejects.write(file_rejects, batch_id)
 
@@ -189,7 +174,5 @@ def stream_archive_to_log(spark: SparkSession, source_dir: str, log_dir: str,
              .writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return log.read()
+    finish([query])
+    return log.read().drop("batch")

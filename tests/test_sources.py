@@ -49,11 +49,15 @@ def test_saved_response_files_are_read_whole(spark):
 def test_log_appends_and_reads_back(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     path = os.path.join(tempfile.mkdtemp(), "log")
-    rows = ingest.ticket_log_rows(ingest.fetched_documents(read_table(spark, d, "receipt_docs")),
-                                  ["fetch_id", "position"], dt.datetime(2030, 1, 1))
-    logs.append_log(rows, path)
-    logs.append_log(rows, path)
-    assert logs.read_log(spark, path).count() == 2 * rows.count()
+    docs = ingest.fetched_documents(read_table(spark, d, "receipt_docs"))
+    first, second = dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 8)
+    rows = ingest.ticket_log_rows(docs, ["fetch_id", "position"], first)
+    assert logs.append_log(rows, path, first).count() == rows.count()
+    files = {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path) if f.startswith("part")}
+    later = ingest.ticket_log_rows(docs.limit(7), ["fetch_id", "position"], second)
+    assert logs.append_log(later, path, second).count() == later.count()
+    assert files.items() <= {f: os.stat(os.path.join(path, f)).st_mtime_ns for f in os.listdir(path)}.items()
+    assert logs.read_log(spark, path).count() == rows.count() + later.count()
 
 
 def test_csv_export_round_trip(spark, data_root):

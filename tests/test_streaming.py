@@ -8,6 +8,9 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from fieldbill.plans import ingest
 from fieldbill.schemas import TICKET_DATA
 from fieldbill.streaming.tickets import TicketArchiveStream
@@ -86,20 +89,64 @@ def test_late_files_and_restart_match_batch(spark):
     assert got["R1"].ticket_status == "APPROVED" and got["R1"].buyer == "Early buyer"
     assert got["R2"].ticket_status == "CANCELLED"
     assert _rows(stream.tickets()) == _rows(_batch(spark, all_files))
-    assert stream.rejects.read().count() == 1
-    bridge = {(r.receipt_id, r.invoice_number) for r in stream.bridge.read().collect()}
+    assert stream.rejects().count() == 1
+    bridge = {tuple(r) for r in stream.bridge_added().collect()}
     assert bridge == {("R1", "I-1"), ("R1", "I-2")}
 
 
-def test_replaying_a_batch_changes_nothing(spark):
-    folder = tempfile.mkdtemp()
-    _write(folder, "S1-20250105-000000.json", [_doc("R1", "2025-01-04T00:00:00Z", "SUBMITTED")])
-    from fieldbill.sources.archive import read_response_files
-    files = read_response_files(spark, folder)
-    stored, links, parties = _empty_tables(spark)
-    stream = TicketArchiveStream(spark, tempfile.mkdtemp(), stored, links, parties, as_of=AS_OF)
-    stream.process(files, 0)
-    once = _rows(stream.tickets())
-    stream.process(files, 0)
-    assert _rows(stream.tickets()) == once
-    assert stream.new_parties.read().count() == 2
+#: A receipt named before any file makes it known, a buyer that turns out to be a supplier, and
+#: an older file with another name for it.
+WAVES = [("S1-20250105-000000.json", [_doc("R1", None, "SUBMITTED", number="I-1,I-2"),
+                                      _doc("R8", "junk", "SUBMITTED", number="I-8"),
+                                      _doc("K1", None, "SUBMITTED", number="I-3")]),
+         ("S1-20250110-000000.json", [_doc("R1", "2025-01-09T00:00:00Z", "APPROVED", number="I-2,I-4")]),
+         ("B-1-20250111-000000.json", [_doc("R2", "2025-01-09T00:00:00Z", "APPROVED")]),
+         ("B-1-20250101-000000.json", [{**_doc("R2", "2025-01-09T00:00:00Z", "SAVED"),
+                                        "supplierParty": {"name": "First name"}}])]
+
+
+def _tables_after(spark, waves, known, fail=None):
+    """Tickets, bridge and parties after the files of each wave have arrived, one wave after another."""
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _, links, parties = _empty_tables(spark)
+    stream = TicketArchiveStream(spark, out, known, links, parties, as_of=AS_OF)
+    for wave in waves:
+        for name, docs in wave:
+            _write(folder, name, docs)
+        if fail:
+            write, stream.changed.write = stream.changed.write, fail(stream.changed.write)
+            with pytest.raises(StreamingQueryException):
+                stream.run(folder, f"{out}/_checkpoint")
+            stream.changed.write = write
+        stream.run(folder, f"{out}/_checkpoint")
+    return [sorted(repr(tuple(r)) for r in df.collect())
+            for df in (stream.tickets(), stream.bridge_added(), stream.parties_added())]
+
+
+def test_batches_order_and_repeats_do_not_change_any_table(spark):
+    known = tickets(spark, [{"receipt_id": "K1", "last_action_timestamp": AS_OF, "created_at": AS_OF,
+                             "last_updated": AS_OF}])
+
+    def stop_after(write):
+        def stopped(rows, batch_id):
+            write(rows, batch_id)
+            raise OSError("stopped after the batch was written")
+        return stopped
+
+    at_once = _tables_after(spark, [WAVES], known)
+    assert at_once[1] == sorted(map(repr, [("K1", "I-3"), ("R1", "I-1"), ("R1", "I-2"), ("R1", "I-4")]))
+    assert "('B-1', 'First name', 'supplier')" in at_once[2]
+    assert _tables_after(spark, [[w] for w in WAVES], known) == at_once
+    assert _tables_after(spark, [[w] for w in WAVES[::-1]], known) == at_once
+    assert _tables_after(spark, [WAVES[:2], WAVES[2:]], known, fail=stop_after) == at_once
+
+
+def test_a_batch_writes_only_the_tickets_it_touches(spark):
+    known = tickets(spark, [{"receipt_id": f"K{i}", "last_action_timestamp": AS_OF} for i in range(20)])
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _, links, parties = _empty_tables(spark)
+    stream = TicketArchiveStream(spark, out, known, links, parties, as_of=AS_OF)
+    _write(folder, "S1-20250105-000000.json", [_doc("K3", "2031-01-01T00:00:00Z", "APPROVED")])
+    stream.run(folder, f"{out}/_checkpoint")
+    assert [r.receipt_id for r in stream.changed.read().collect()] == ["K3"]
+    assert stream.tickets().count() == 20
