@@ -76,20 +76,21 @@ def sequences(block: Block, langs: np.ndarray, longest: int) -> tuple[pa.Array,
 def _count_sequences(longest: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column("lang").dictionary_encode().indices.to_numpy().astype(np.int64)
+            names = batch.column("lang").cast(pa.large_binary())
+            langs = names.dictionary_encode().indices.to_numpy().astype(np.int64)
             for block in text_blocks(batch.column("text")):
                 found, document, counts = sequences(block, langs[block.first : block.first + len(block)], longest)
-                table = pa.table([found, batch.column("lang").take(pa.array(document + block.first)), pa.array(counts)], SEQUENCES.names)
-                yield from table.cast(SEQUENCES).to_batches(max_chunksize=10_000)
+                words = pc.binary_join_element_wise(names.take(pa.array(document + block.first)), found, pa.scalar(b" ", pa.large_binary()))
+                yield from pa.table([words, counts], COUNTED.names).cast(COUNTED).to_batches(max_chunksize=10_000)
 
     return count
 
 
-SEQUENCES = pa.schema({"words": pa.binary(), "lang": pa.string(), "n": pa.int64()})
+COUNTED = pa.schema({"words": pa.binary(), "n": pa.int64()})
 
 
 def _count_phrases(longest: int, least: int):
-    """Counts of the phrases that a sorted stream of sequences begins with, the empty phrase among them.
+    """Counts of what the sequences of a sorted stream begin with: a language, and up to ``longest`` words.
 
     Sequences with a common beginning are neighbours, so only the beginnings of
     a batch's first and last sequence can go on in another batch.
@@ -99,22 +100,21 @@ def _count_phrases(longest: int, least: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words, lang, n = batch.column("words").cast(pa.large_binary()), batch.column("lang").dictionary_encode(), batch.column("n").to_numpy()
+            words, n = batch.column("words").cast(pa.large_binary()), batch.column("n").to_numpy()
             offsets = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset : words.offset + len(words) + 1]
             data = np.frombuffer(words.buffers()[2], dtype=np.uint8)
             stops = np.flatnonzero(data[offsets[0] : offsets[-1]] == WORD_END) + offsets[0] + 1
             before = np.searchsorted(stops, offsets, side="right")
-            for size in range(longest + 1):
+            for size in range(1, longest + 2):
                 rows = np.flatnonzero(np.diff(before) >= size)
                 if not len(rows):
                     continue
-                found = _slices(data, offsets[rows], stops[before[rows] + size - 1] if size else offsets[rows])
-                run = np.concatenate([[0], np.cumsum(pc.not_equal(found[1:], found[:-1]).to_numpy(zero_copy_only=False))])
-                _, first, group = np.unique(run * len(lang.dictionary) + lang.indices.to_numpy()[rows], return_index=True, return_inverse=True)
-                total = np.zeros(len(first), dtype=np.int64)
-                np.add.at(total, group, n[rows])
-                keep = (total >= least) | (run[first] == 0) | (run[first] == run[-1])
-                yield pa.RecordBatch.from_arrays([found.take(pa.array(first[keep])).cast(pa.binary()), lang.take(pa.array(rows[first[keep]])).cast(pa.string()), pa.array(total[keep])], schema=SEQUENCES)
+                found = _slices(data, offsets[rows], stops[before[rows] + size - 1])
+                first = np.flatnonzero(np.concatenate([[True], pc.not_equal(found[1:], found[:-1]).to_numpy(zero_copy_only=False)]))
+                total = np.add.reduceat(n[rows], first)
+                keep = total >= least
+                keep[[0, -1]] = True
+                yield pa.RecordBatch.from_arrays([found.take(pa.array(first[keep])).cast(pa.binary()), pa.array(total[keep])], schema=COUNTED)
 
     return count
 
@@ -124,12 +124,14 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
 
     The empty phrase has the number of all words of its language.
     """
-    rows = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    schema = "words binary, lang string, n long"
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
+    rows = docs.select(F.col("text").cast("string").alias("text"), F.url_encode(lang).alias("lang"))  # leaves no space in it
+    schema = "words binary, n long"
     stream = rows.mapInArrow(_count_sequences(longest), schema).repartitionByRange("words").sortWithinPartitions("words")
-    return (stream.mapInArrow(_count_phrases(longest, least), schema)
-            .groupBy("lang", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.length("words") == 0))
-            .select("lang", F.rtrim(F.col("words").cast("string")).alias("phrase"), "n"))
+    counts = stream.mapInArrow(_count_phrases(longest, least), schema).groupBy(F.col("words").cast("string").alias("words")).agg(F.sum("n").alias("n"))
+    after = F.locate(" ", F.col("words")) + 1
+    return (counts.select(F.url_decode(F.substring_index("words", " ", 1)).alias("lang"), F.rtrim(F.substring("words", after, F.length("words"))).alias("phrase"), "n")
+            .where((F.col("n") >= least) | (F.col("phrase") == "")))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, absorbed: int = ABSORBED, reported: int = REPORTED) -> DataFrame:
