@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from fieldbill.functions import CHANNEL_RULES, channel, parse_ticket_time
 from fieldbill.operators import constraints, merge, normalize, parties, quarantine
-from fieldbill.plans import audit, ingest, reports, turnaround, views
+from fieldbill.plans import audit, ingest, refresh, reports, turnaround, views
 from fieldbill.schemas import INVOICE_DATA, TICKET_GUARDED, TICKET_GUARDED_STORED
-from fieldbill.session import cut_lineage, prepare, run_dir
+from fieldbill.session import cut_lineage, prepare, run_dir, written
 from fieldbill.sources import archive as archive_source
 from fieldbill.sources import api, export, logs, receipts, workbooks
 from fieldbill.sources.receipts import DOCUMENT_IDENTITY, FETCH_ORDER
@@ -112,6 +112,34 @@ def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.order_report(ticket_monthly_kpis(spark, tables_dir))
 
 
+def refresh_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily refresh: new tickets and invoices merged, and the monthly reports brought up to date.
+
+    Writes both tables and both reports.  Returns the report rows that differ
+    from those before.
+    """
+    t = _tables(spark, tables_dir)
+    out, found = run_dir(spark, "refresh_monthly_reports"), []
+    fetched, uploaded = _fetch_time(t), _upload_time(t)
+    changes = ingest.mergeable(ingest.conformed_tickets(_docs(t), DOCUMENT_IDENTITY, fetched))
+    rows, _ = ingest.invoice_rows(t("workbooks"), t("workbook_lines"), t("party_registry"), uploaded)
+    merged = {
+        "tickets": (refresh.TICKETS, t("ticket_store"), fetched, merge.upsert_tickets_stamped(
+            t("ticket_store"), changes, ingest.TICKET_CHANGE_ORDER, F.lit(fetched))),
+        "invoices": (refresh.INVOICES, t("invoice_store"), uploaded, merge.upsert_invoices_stamped(
+            t("invoice_store"), rows.where(F.col("invoice_number").isNotNull()), ingest.INVOICE_CHANGE_ORDER, F.lit(uploaded))),
+    }
+    for name, (report, before, as_of, table) in merged.items():
+        table.write.parquet(f"{out}/{name}")
+        after = spark.read.parquet(f"{out}/{name}")
+        changed = after.where(F.col("last_updated") == F.lit(as_of).cast("timestamp"))
+        stored = written(report.build(before), f"{name}-report")
+        keys = written(refresh.changed_keys(report, before, changed), f"{name}-keys")
+        refresh.refreshed(report, stored, keys, after).write.parquet(f"{out}/{name}_report")
+        found.append(refresh.differences(report, name, stored, spark.read.parquet(f"{out}/{name}_report")))
+    return found[0].unionByName(found[1])
+
+
 # Legacy turnaround reports ---------------------------------------------------
 
 def latest_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,9 +538,46 @@ def replay_receipt_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     updated = merge.apply_invoice_numbers(stored, ingest.replay_archive(stored, docs))
     updated.drop("changed").write.parquet(f"{out}/tickets")
     ingest.replay_bridge_additions(links, stored, docs).write.parquet(f"{out}/bridge_added")
-    written = spark.read.parquet(f"{out}/tickets")
+    after = spark.read.parquet(f"{out}/tickets")
     changed = updated.select("receipt_id", "changed")
-    return written.select("receipt_id", "invoice_number").join(changed, "receipt_id")
+    return after.select("receipt_id", "invoice_number").join(changed, "receipt_id")
+
+
+def retry_rejected_files(spark: SparkSession, tables_dir: str, repaired: DataFrame, attempts: int = 3) -> DataFrame:
+    """Archive files that could not be read, tried again with the ``repaired`` ones (``file_name, payload``).
+
+    A file that can be read is replayed once, together with all other files, so
+    its file time decides what it changes.  After ``attempts`` readings a file
+    stays rejected.  Writes the updated tickets, the bridge additions and the
+    remaining rejects; returns what became of each rejected file.
+    """
+    t = _tables(spark, tables_dir)
+    stored, out = t("ticket_store"), run_dir(spark, "retry_rejected_files")
+    archive = t("receipt_archive").select("file_name", "payload").where(F.col("payload").isNotNull())
+    docs, failed = archive_source.retry_files(archive, repaired.limit(0), 1)
+    left = rejected = written(failed, "rejected")
+    read, settled = [], []
+    for attempt in range(2, attempts + 1):
+        found, failed = archive_source.retry_files(left, repaired, attempt)
+        read.append(written(found, "repaired"))
+        failed = written(failed, "rejected")
+        settled.append(left.join(failed, "file_name", "left_anti").select("file_name", F.lit(attempt).alias("_attempts")))
+        left = failed
+    left.write.parquet(f"{out}/rejects")
+    repaired_docs = reduce(DataFrame.unionByName, read)
+    docs = docs.unionByName(repaired_docs)
+    latest = written(ingest.replay_archive(stored, docs), "latest")
+    merge.apply_invoice_numbers(stored, latest).drop("changed").write.parquet(f"{out}/tickets")
+    ingest.replay_bridge_additions(t("ticket_invoice_links"), stored, docs).write.parquet(f"{out}/bridge_added")
+    merged = reduce(DataFrame.unionByName, settled)
+    documents = repaired_docs.groupBy("file_name").agg(F.count(F.lit(1)).alias("documents"))
+    supplied = latest.groupBy("file_name").agg(F.count(F.lit(1)).alias("tickets_supplied"))
+    outcome = rejected.select("file_name")
+    for found in (merged, documents, supplied):
+        outcome = outcome.join(found, "file_name", "left")
+    return outcome.select(
+        "file_name", F.col("_attempts").isNotNull().alias("merged"), F.coalesce("_attempts", F.lit(attempts)).alias("attempts"),
+        F.coalesce("documents", F.lit(0)).alias("documents"), F.coalesce("tickets_supplied", F.lit(0)).alias("tickets_supplied"))
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

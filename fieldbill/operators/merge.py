@@ -225,10 +225,10 @@ def add_unseen_parties(registry: DataFrame, extracted: DataFrame) -> DataFrame:
 
 
 def latest_invoice_numbers(docs: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Per receipt, the invoice number text of its latest document that has one."""
+    """Per receipt, the invoice number text of its latest document that has one, and that document's file."""
     candidates = docs.where(F.col("receipt_id").isNotNull() & F.col("invoice_number").isNotNull())
-    pick = F.max_by(F.col("invoice_number"), F.struct(*[F.col(c) for c in order]))
-    return candidates.groupBy("receipt_id").agg(pick.alias("invoice_number"))
+    pick = F.max_by(F.struct("invoice_number", "file_name"), F.struct(*[F.col(c) for c in order]))
+    return candidates.groupBy("receipt_id").agg(pick.alias("_latest")).select("receipt_id", "_latest.*")
 
 
 def backfill_invoice_numbers(stored: DataFrame, latest: DataFrame) -> DataFrame:

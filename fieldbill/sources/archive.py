@@ -84,6 +84,20 @@ def parse_payloads(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs, rejects
 
 
+def retry_files(rejected: DataFrame, repaired: DataFrame, attempts: int) -> tuple[DataFrame, DataFrame]:
+    """Read rejected files again, each in its repaired form if there is one.
+
+    ``rejected`` and ``repaired`` have ``file_name, payload``; ``attempts`` is how
+    often the files will then have been read.  Returns the documents of the files
+    that can be read now, and the others with their ``error`` and ``attempts``.
+    """
+    forms = repaired.select("file_name", F.col("payload").alias("_repaired"))
+    files = rejected.select("file_name", "payload").join(forms, "file_name", "left").select(
+        "file_name", F.coalesce("_repaired", "payload").alias("payload"))
+    docs, failed = parse_payloads(files)
+    return docs, failed.select(F.col("unit").alias("file_name"), "payload", "error", F.lit(attempts).alias("attempts"))
+
+
 def as_fetched_documents(docs: DataFrame) -> DataFrame:
     """Archive documents in the shape of fetched documents.
 
