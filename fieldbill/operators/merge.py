@@ -64,11 +64,12 @@ def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED
     Rows without an arrival are neither.
 
     With ``stamped``, state rows carry ``created_at`` and ``last_updated``.  A
-    ticket was created with its earliest stamp.  Only a new winner or a new
+    stored ticket keeps the time of its creation, which for others is their
+    earliest stamp.  Only a new winner or a new
     first row changes its values, so the later stamp of the two is its last
     change.  ``also`` names further aggregates of the key's rows.
     """
-    stamps = [F.col("last_updated")] if stamped else []
+    stamps = [F.col(c) for c in STAMPS] if stamped else []
     others = [c for c in TICKET_DATA if c != "receipt_id" and c not in guarded]
     first = F.min_by(F.struct(*[F.col(c) for c in others], F.col("_first_arrival"), *stamps),
                      F.col("_first_arrival"))
@@ -76,14 +77,16 @@ def merge_ticket_state(state: DataFrame, guarded: Sequence[str] = TICKET_GUARDED
                      F.col("_winner_arrival").alias("a"))
     winner = F.min_by(F.struct(*[F.col(c) for c in guarded], F.col("_winner_arrival"), *stamps),
                       F.when(F.col("_winner_arrival").isNotNull(), order))
-    created = [F.min("created_at").alias("created_at")] if stamped else []
+    created = [F.min("created_at").alias("_created")] if stamped else []
     merged = state.groupBy("receipt_id").agg(first.alias("_f"), winner.alias("_w"), *created,
                                              *[c.alias(name) for name, c in (also or {}).items()])
-    changed = [F.greatest("_f.last_updated", "_w.last_updated").alias("last_updated")]
+    stored = F.col("_f._first_arrival._b") == 0
+    stamps = [F.when(stored, F.col("_f.created_at")).otherwise(F.col("_created")).alias("created_at"),
+              F.greatest("_f.last_updated", "_w.last_updated").alias("last_updated")]
     return merged.select(*[F.col(c) if c == "receipt_id" else
                            F.col(f"_w.{c}").alias(c) if c in guarded else
                            F.col(f"_f.{c}").alias(c) for c in TICKET_DATA],
-                         *([F.col("created_at"), *changed] if stamped else []),
+                         *(stamps if stamped else []),
                          F.col("_f._first_arrival").alias("_first_arrival"),
                          F.col("_w._winner_arrival").alias("_winner_arrival"), *(also or {}))
 

@@ -131,5 +131,7 @@ def test_untouched_keys_pass_through_the_merge(spark):
     assert "untouched" in {r.receipt_id for r in untouched.collect()}
     order = ["_arrival", "link_index"]
     split = merge.upsert_tickets(stored, changes, order)
-    whole = merge._merge_tickets(stored, changes, order, merge.TICKET_GUARDED)
+    state = merge.ticket_state(stored, merge.stored_arrival(changes, order)).unionByName(
+        merge.ticket_state(changes, merge.change_arrival(order)))
+    whole = merge.merge_ticket_state(state).select(*split.columns)
     assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
