@@ -2,17 +2,18 @@
 
 Every byte covered by a string of a given length that also starts earlier goes.
 Equal strings have to meet to be compared.  Each one is filed under its rarest
-short piece, the one with the smallest hash, which depends on its bytes alone.
-Neighbouring strings mostly share that piece and travel as one stretch.
+short piece, which depends on its bytes alone.  Neighbouring strings mostly
+share that piece and travel as one stretch.
+
+How common pieces are is estimated from a bounded number of documents, in a
+table of fixed size.  The estimate only decides where strings meet.  A line that
+very many documents share does not gather them, as strings that reach beyond it
+have rarer pieces; those within it are equal in all documents.
 
 Equal stretches are reduced to the earliest, first within a block of documents
 and then across the corpus, so a passage with very many copies is compared
 once.  The text of the stretches that remain under a shared piece is sorted by
 its suffixes, and neighbours with long enough a common prefix are repeats.
-
-A common line puts very many different stretches under one piece.  The strings
-of such a crowded piece are told apart by hashes of the whole string instead, so
-they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ REPEATED_BYTES = 100
 PIECE_BYTES = 32
 BLOCK_BYTES = 2 << 20
 SORTED_BYTES = 4 << 20
-#: Pieces with about more stretches than this are crowded, judged by one stretch in ``COUNTED``.
-CROWDED, COUNTED = 1000, 16
+#: Documents that show how common pieces are, and the bits of a piece's hash that number its place in the table.
+SAMPLED, TABLE_BITS = 1 << 14, 24
+#: Pieces are told apart by how common they are from this number of sampled documents on.
+COMMON = 8
 _PLACE_BITS = 30
 _PLACE = np.uint64((1 << _PLACE_BITS) - 1)
 
@@ -47,16 +50,50 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - size + step], values[size - step :]) if size > step else values
 
 
-def stretches(block: Block, length: int, piece: int) -> tuple[np.ndarray, ...]:
+def _piece_hashes(data: np.ndarray, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of the ``piece`` bytes from each place on, and the sums and inverse powers it comes from."""
+    powers, inverse = POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[piece:] - sums[:-piece]) * inverse[: len(data) - piece + 1]), sums, inverse
+
+
+def _sampled_pieces(piece: int):
+    """How many of the documents have a piece at each place of the table."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+                if len(block.data) < piece:
+                    continue
+                at = (_piece_hashes(block.data, piece)[0] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+                doc = np.searchsorted(block.offsets, np.arange(len(at)), side="right")
+                places, counts = np.unique(np.unique(doc << TABLE_BITS | at) & ((1 << TABLE_BITS) - 1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], ["place", "n"])
+
+    return count
+
+
+def piece_levels(docs: DataFrame, piece: int) -> np.ndarray:
+    """How common pieces are, by the first bits of their hashes: 0 if rare, then 1 more for each doubling."""
+    share = SAMPLED / max(1, docs.count())
+    sample = docs.where(F.pmod(F.xxhash64("doc_key"), F.lit(1 << 20)) < share * (1 << 20)).select("text")
+    common = (sample.mapInArrow(_sampled_pieces(piece), "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= COMMON).select(F.col("place").cast("int").alias("place"), F.floor(F.log2(F.col("n") / (COMMON / 2))).cast("byte").alias("level")).toArrow())
+    levels = np.zeros(1 << TABLE_BITS, dtype=np.uint8)
+    levels[common["place"].to_numpy()] = np.minimum(common["level"].to_numpy(), 15)
+    return levels
+
+
+def stretches(block: Block, length: int, piece: int, levels: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings filed under one piece: document, first string, number of strings, piece and content hash."""
     data, n = block.data, len(block.data) - length + 1
     if n <= 0:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(3)) + tuple(np.zeros(0, dtype=np.uint64) for _ in range(2))
-    powers, inverse = POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    pieces = mix((sums[piece:] - sums[:-piece]) * inverse[: len(data) - piece + 1])
-    filed = _sliding_min((pieces & ~_PLACE) | np.arange(len(pieces), dtype=np.uint64), length - piece + 1)
+    pieces, sums, inverse = _piece_hashes(data, piece)
+    level = levels[(pieces >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.uint64)
+    order = level << np.uint64(60) | (pieces & np.uint64((1 << 60) - 1) & ~_PLACE)
+    filed = _sliding_min(order | np.arange(len(pieces), dtype=np.uint64), length - piece + 1)
     within = np.zeros(n + 1, dtype=np.int8)  # strings may not reach into the next document
     sizes = block.sizes
     long = sizes >= length
@@ -76,7 +113,7 @@ def stretches(block: Block, length: int, piece: int) -> tuple[np.ndarray, ...]:
 STRETCHES = "rank long, doc_key long, start int, strings int, piece long, content long, repeats boolean"
 
 
-def _file(length: int, piece: int):
+def _file(length: int, piece: int, levels: np.ndarray):
     """Stretches of each document; ``repeats`` marks those that an earlier document of the same block has too."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +121,7 @@ def _file(length: int, piece: int):
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 rank = batch.column("rank").slice(block.first, len(block)).to_numpy()
                 key = batch.column("doc_key").slice(block.first, len(block)).to_numpy()
-                doc, start, strings, under, content = stretches(block, length, piece)
+                doc, start, strings, under, content = stretches(block, length, piece, levels)
                 order = np.lexsort((start, key[doc], rank[doc]))
                 doc, start, strings, under, content = (x[order] for x in (doc, start, strings, under, content))
                 _, first, of = np.unique(mix(under) + content, return_index=True, return_inverse=True)
@@ -101,12 +138,12 @@ def _file(length: int, piece: int):
 
 
 def _cut(length: int):
-    """The text of each wanted stretch of a document, save those of crowded pieces."""
+    """The text of each wanted stretch of a document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text, wanted = batch.column("text")[i].as_py().encode(), [w for w in batch.column("wanted")[i].as_py() if not w["crowded"]]
+                text, wanted = batch.column("text")[i].as_py().encode(), batch.column("wanted")[i].as_py()
                 n = len(wanted)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([w["piece"] for w in wanted], pa.int64()), pa.array([batch.column("rank")[i].as_py()] * n, pa.int64()),
@@ -117,46 +154,6 @@ def _cut(length: int):
     return cut
 
 
-STRINGS = "rank long, doc_key long, start int, stop int, piece long, content long, repeats boolean"
-
-
-def _hash_strings(length: int):
-    """The strings of crowded pieces; ``repeats`` marks runs of strings that start earlier in the same block."""
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                rank, key = (batch.column(c).slice(block.first, len(block)).to_numpy() for c in ("rank", "doc_key"))
-                wanted = batch.column("wanted").slice(block.first, len(block))
-                owner, found = np.repeat(np.arange(len(block)), wanted.value_lengths().to_numpy()), wanted.flatten()
-                crowded = found.field("crowded").to_numpy(zero_copy_only=False)
-                if not crowded.any():
-                    continue
-                first, size, piece = (found.field(c).to_numpy()[crowded] for c in ("start", "strings", "piece"))
-                doc, piece = np.repeat(owner[crowded], size), np.repeat(piece, size)
-                start = np.arange(len(doc)) + np.repeat(first - (np.cumsum(size) - size), size)
-                order = np.lexsort((start, key[doc], rank[doc]))
-                doc, start, piece = doc[order], start[order], piece[order]
-                powers, inverse = POWERS.upto(len(block.data) + 1)
-                sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
-                np.cumsum(BYTE_CODES[block.data] * powers[: len(block.data)], out=sums[1:])
-                at = block.offsets[doc] + start
-                content = mix((sums[at + length] - sums[at]) * inverse[at])
-                _, lead, of = np.unique(mix(piece.view(np.uint64)) + content, return_index=True, return_inverse=True)
-                lead = lead[of]
-                repeats = (key[doc] != key[doc[lead]]) | (start != start[lead])
-                joins = np.append(False, repeats[1:] & repeats[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1))
-                opens = np.flatnonzero(~joins)
-                stop = start[np.append(opens[1:], len(start)) - 1] + length
-                doc, start, piece, content, repeats = (x[opens] for x in (doc, start, piece, content, repeats))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rank[doc]), pa.array(key[doc]), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
-                     pa.array(piece), pa.array(content.view(np.int64)), pa.array(repeats)],
-                    ["rank", "doc_key", "start", "stop", "piece", "content", "repeats"])
-
-    return strings
-
-
 def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by piece in tables of about ``SORTED_BYTES``, each with all rows of its pieces."""
     held: list[pa.RecordBatch] = []
@@ -211,34 +208,23 @@ def keep_mask(size: int, spans: list[dict]) -> np.ndarray:
     return np.cumsum(depth[:size]) == 0
 
 
-def repeated_spans(docs: DataFrame, length: int, piece: int, crowded: int = CROWDED) -> DataFrame:
-    """``doc_key, start, stop`` of bytes to remove, overlapping; ``docs`` has ``doc_id, rank, doc_key, text``.
-
-    Pieces with more than about ``crowded`` stretches have their strings compared by hashes.
-    """
-    filed = stored(docs.select("rank", "doc_key", "text").mapInArrow(_file(length, piece), STRETCHES), "stretches")
-    place = F.struct("rank", "doc_key", "start")
-    first_in_block = filed.where("not repeats").drop("repeats")
-    counted = first_in_block.where(F.pmod(F.xxhash64("doc_key", "start"), F.lit(COUNTED)) == 0)
-    busy = stored(counted.groupBy("piece").count().where(F.col("count") * COUNTED > crowded).select("piece", F.lit(True).alias("crowded")), "crowded-pieces")
-    # stretches of a crowded piece meet only their equals here
-    shared = (first_in_block.join(busy, "piece", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
-              .withColumn("part", F.when(F.col("crowded"), F.col("content")))
-              .withColumn("of_part", F.count(F.lit(1)).over(Window.partitionBy("piece", "part"))).where("crowded or of_part > 1")
-              .withColumn("first", F.min(place).over(Window.partitionBy("piece", "part", "content")))
+def repeated_spans(docs: DataFrame, length: int, piece: int) -> DataFrame:
+    """``doc_key, start, stop`` of bytes to remove, overlapping; ``docs`` has ``doc_id, rank, doc_key, text``."""
+    filed = stored(docs.select("rank", "doc_key", "text").mapInArrow(_file(length, piece, piece_levels(docs, piece)), STRETCHES), "stretches")
+    place, under = F.struct("rank", "doc_key", "start"), Window.partitionBy("piece")
+    shared = (filed.where("not repeats").drop("repeats")
+              .withColumn("of_piece", F.count(F.lit(1)).over(under)).where("of_piece > 1")
+              .withColumn("first", F.min(place).over(Window.partitionBy("piece", "content")))
               .withColumn("leads", F.col("first") == place))
-    shared = stored(shared.withColumn("contents", F.sum(F.col("leads").cast("int")).over(Window.partitionBy("piece", "part")))
-                    .where("crowded or not leads or contents > 1").drop("first", "part", "of_part", "contents", "content"), "shared-stretches")
+    shared = stored(shared.withColumn("contents", F.sum(F.col("leads").cast("int")).over(under))
+                    .where("not leads or contents > 1").drop("first", "of_piece", "contents", "content"), "shared-stretches")
     stop = F.col("start") + F.col("strings") + (length - 1)
     copies = filed.where("repeats").select("doc_key", "start", stop.alias("stop")).union(
         shared.where("not leads").select("doc_key", "start", stop.alias("stop")))
-    wanted = shared.where("leads").groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "strings", "crowded")).alias("wanted"))
+    wanted = shared.where("leads").groupBy("doc_key").agg(F.collect_list(F.struct("piece", "start", "strings")).alias("wanted"))
     texts = docs.drop("rank").join(wanted, "doc_key").select(_rank().alias("rank"), "doc_key", "text", "wanted")
     sorted_texts = texts.mapInArrow(_cut(length), "piece long, rank long, doc_key long, start int, bytes binary").repartition("piece").sortWithinPartitions("piece")
-    same = Window.partitionBy("piece", "content", F.when(F.col("repeats"), F.col("doc_key")))  # known repeats need not meet
-    strings = texts.mapInArrow(_hash_strings(length), STRINGS).withColumn("first", F.min(place).over(same))
-    return (copies.union(sorted_texts.mapInArrow(_find_repeats(length), "doc_key long, start int, stop int"))
-            .union(strings.where(F.col("repeats") | (F.col("first") < place)).select("doc_key", "start", "stop")))
+    return copies.union(sorted_texts.mapInArrow(_find_repeats(length), "doc_key long, start int, stop int"))
 
 
 def _rank() -> Column:
@@ -291,16 +277,15 @@ def drop_repeats(docs: DataFrame, length: int = REPEATED_BYTES, piece: int = PIE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, stays = [], []
-            for text, own in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-                data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
-                kept.append(data[keep_mask(len(data), own or [])].tobytes().decode(errors="ignore"))
+            for text, own in zip(batch.column("row").field("text").cast(pa.string()), batch.column("spans").to_pylist(), strict=True):
+                data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
+                kept.append(data[keep_mask(len(data), own or [])].tobytes().decode(errors="ignore") if text.is_valid else None)
                 stays.append(not own or kept[-1].strip() != "")
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.string())], ["row", "left"]).filter(pa.array(stays, pa.bool_()))
 
-    joined = rows.join(spans, "doc_key", "left").select("row", "text", "spans")
-    left = joined.mapInArrow(cut, joined.select("row", F.col("text").alias("left")).schema)
-    return left.select(*[
-        F.when(F.col("row")["text"].isNotNull(), F.col("left")).alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    joined = rows.select("doc_key", "row").join(spans, "doc_key", "left").select("row", "spans")
+    left = joined.mapInArrow(cut, joined.select("row").schema.add("left", "string"))
+    return left.select(*[F.col("left").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def removed_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
