@@ -35,7 +35,7 @@ PIECE_BYTES = 32
 BLOCK_BYTES = 2 << 20
 SORTED_BYTES = 4 << 20
 #: Documents that show how common pieces are, and the bits of a piece's hash that number its place in the table.
-SAMPLED, TABLE_BITS = 1 << 14, 24
+SAMPLED, TABLE_BITS = 1 << 11, 22
 #: Pieces are told apart by how common they are from this number of sampled documents on.
 COMMON = 8
 _PLACE_BITS = 30
