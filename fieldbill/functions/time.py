@@ -51,8 +51,7 @@ def whole_days(start: Column | str, end: Column | str) -> Column:
     ``end`` is earlier.
     """
     diff = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
-    return F.when(diff >= 0, F.floor(diff / MICROS_PER_DAY)).otherwise(
-        -F.floor(-diff / MICROS_PER_DAY)).cast("long")
+    return F.call_function("div", diff, F.lit(MICROS_PER_DAY))
 
 
 def month_start(ts: Column | str) -> Column:

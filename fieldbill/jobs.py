@@ -23,7 +23,7 @@ from fieldbill.sources import archive as archive_source
 from fieldbill.sources import api, export, logs, receipts, workbooks
 from fieldbill.sources.receipts import DOCUMENT_IDENTITY, FETCH_ORDER
 from fieldbill.sources.lasting import TicketTables
-from fieldbill.sources.tables import read_table
+from fieldbill.sources.tables import read_if_written, read_table
 
 
 def _tables(spark: SparkSession, tables_dir: str):
@@ -716,6 +716,42 @@ def weekly_ticket_run(spark: SparkSession, tables_dir: str, as_of: dt.date,
     return _ingest_fetch(spark, t, answers, target)
 
 
+def catch_up_ticket_run(spark: SparkSession, tables_dir: str, as_of: dt.date, transport: str = "https",
+                        positions: str | None = None, target: str | None = None, **options: str) -> DataFrame:
+    """A regular run that asks for all that was missed since each supplier's last fetch.
+
+    ``positions`` is the table of how far each supplier was fetched, which the run
+    extends; without one, the archived responses
+    tell.  ``target`` as for :func:`ingest_ticket_fetch`.  Returns each supplier's
+    window and how many documents and tickets it brought.
+    """
+    t = _tables(spark, tables_dir)
+    day = F.to_date("file_time")
+    fetched = archive_source.fetches(t("receipt_archive")).where(day < F.lit(as_of)).select(
+        F.col("supplier_duns").alias("duns"), day.alias("fetched_to"))
+    saved = positions or f"{run_dir(spark, 'catch_up_ticket_run')}/positions"
+    if positions and (before := read_if_written(spark, positions)) is not None:
+        fetched = before
+    last = fetched.groupBy("duns").agg(F.max("fetched_to").alias("fetched_to"))
+    requests = written(receipts.catch_up_requests(t("party_registry"), last, as_of), "requests")
+    docs, failed = api.fetch_receipts(spark, requests, transport, **options)
+    before = t("ticket_store").select(F.col("receipt_id").alias("itemID"), F.col("last_action_timestamp").alias("_before"),
+                                      F.lit(True).alias("_stored"))
+    per_ticket = docs.groupBy(F.col("requested_duns").alias("duns"), "itemID").agg(
+        F.count(F.lit(1)).alias("_documents"), F.max(parse_ticket_time("lastActionDatetime")).alias("_latest"))
+    counts = written(per_ticket.join(before, "itemID", "left").groupBy("duns").agg(
+        F.sum("_documents").alias("documents"),
+        F.count_if(F.col("_stored").isNull() & F.col("itemID").isNotNull()).alias("tickets_new"),
+        F.count_if(F.col("_before") < F.col("_latest")).alias("tickets_advanced")), "counts")
+    _ingest_fetch(spark, t, docs, target)
+    # Positions are saved once the answers are merged; who did not answer is asked for the same dates again.
+    missed = failed.select("duns", F.lit(True).alias("_failed")).distinct()
+    reached = F.when(F.col("_failed"), F.col("start_date")).otherwise(F.col("end_date"))
+    requests.join(missed, "duns", "left").select("duns", reached.alias("fetched_to")).write.mode("append").parquet(saved)
+    return requests.join(counts, "duns", "left").select("duns", "start_date", "end_date", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("documents", "tickets_new", "tickets_advanced")])
+
+
 def ingest_ticket_fetch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Weekly ticket ingest of the fetched documents into tickets, bridge and parties.
 

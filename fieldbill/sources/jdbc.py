@@ -35,27 +35,25 @@ def read_table(spark: SparkSession, url: str, table: str,
     return spark.read.jdbc(url, table, properties=props)
 
 
-def read_ledgers(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
-                 schema: str = "", partitions: int = 8) -> dict[str, DataFrame]:
+#: The column that splits each table for reading.
+SPLIT_BY = {"party_registry": "duns", "ledger_invoices": "number", "ledger_tickets": "number"}
+
+
+def read_ledgers(spark: SparkSession, url: str, tables: Mapping[str, str],
+                 properties: Mapping[str, str] | None = None, partitions: int = 8) -> dict[str, DataFrame]:
     """The party table and both external ledgers, each read in ``partitions`` slices.
 
-    Ledgers carry no numeric key, so rows are split by a hash of their number
-    in the database; the party table is split the same way by id.
+    ``tables`` maps ``party_registry``, ``ledger_invoices`` and ``ledger_tickets``
+    to their names in the database.  Ledgers carry no numeric key, so rows are
+    split by a hash of their number in the database; the party table is split
+    the same way by id.
     """
-    prefix = f"{schema}." if schema else ""
-
     def sliced(column: str) -> list[str]:
         return [f"MOD(ABS(LENGTH({column}) * 31 + ASCII({column})), {partitions}) = {i}"
                 for i in range(partitions)] + [f"{column} IS NULL"]
 
-    return {
-        "party_registry": read_table(spark, url, f"{prefix}parties", properties,
-                                     predicates=sliced("duns")),
-        "ledger_invoices": read_table(spark, url, f"{prefix}data_invoice", properties,
-                                      predicates=sliced("number")),
-        "ledger_tickets": read_table(spark, url, f"{prefix}data_ticket", properties,
-                                     predicates=sliced("number")),
-    }
+    return {name: read_table(spark, url, tables[name], properties, predicates=sliced(column))
+            for name, column in SPLIT_BY.items()}
 
 
 def without_nan(df: DataFrame) -> DataFrame:

@@ -60,6 +60,17 @@ def weekly_request(parties: DataFrame, as_of: dt.date,
             .select("duns", F.lit(start).alias("start_date"), F.lit(as_of).alias("end_date")))
 
 
+def catch_up_requests(parties: DataFrame, positions: DataFrame, as_of: dt.date,
+                      lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """One window per supplier, back to where it was last fetched, but at least ``lookback_days`` long.
+
+    ``positions`` has ``duns, fetched_to``, one row for each supplier fetched before.
+    """
+    requests = weekly_request(parties, as_of, lookback_days)
+    return requests.join(positions, "duns", "left").select(
+        "duns", F.least("start_date", "fetched_to").alias("start_date"), "end_date")
+
+
 def missed_windows(fetches: DataFrame, parties: DataFrame,
                    lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """``duns, start_date, end_date, days``: unbroken runs of dates that no fetch covered.

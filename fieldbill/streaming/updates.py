@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldbill.sources.tables import read_if_written
+
 
 class BatchRows:
     """A table stored as one ``batch=<id>`` folder per micro-batch."""
@@ -27,12 +28,9 @@ class BatchRows:
         """All rows with their ``batch``, or None if no batch has written any yet."""
         if before == 0:
             return None
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except AnalysisException as missing:
-            if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
+        rows = read_if_written(self.spark, self.path)
+        if rows is None:
+            return None
         return rows if before is None else rows.where(F.col("batch") < before)
 
     def latest(self, key: Sequence[str], before: int | None = None) -> DataFrame | None:
