@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fieldbill.functions import CHANNEL_RULES, channel, parse_ticket_time
 from fieldbill.operators import constraints, merge, normalize, parties, quarantine
-from fieldbill.plans import audit, ingest, refresh, reports, turnaround, views
-from fieldbill.schemas import INVOICE_DATA, TICKET_GUARDED, TICKET_GUARDED_STORED
+from fieldbill.plans import audit, ingest, position, refresh, reports, turnaround, views
+from fieldbill.schemas import INVOICE_DATA, INVOICE_KEY, TICKET_GUARDED, TICKET_GUARDED_STORED
 from fieldbill.session import cut_lineage, prepare, run_dir, written
 from fieldbill.sources import archive as archive_source
 from fieldbill.sources import api, export, logs, receipts, workbooks
@@ -107,6 +107,12 @@ def invoice_status_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.invoice_status_turnaround(t("invoice_store"))
 
 
+def month_end_ticket_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets and money that awaited approval or an invoice at each month's end."""
+    t = _tables(spark, tables_dir)
+    return position.month_end_position(t("ticket_store"), t("ticket_invoice_links"))
+
+
 def order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly ticket report in its published order, with positions."""
     return reports.order_report(ticket_monthly_kpis(spark, tables_dir))
@@ -315,6 +321,16 @@ def reconcile_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    t("ledger_tickets"), t("ledger_invoices"))
 
 
+def verify_log_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets and invoices whose newest logged state the current tables lack."""
+    t = _tables(spark, tables_dir)
+    lacking = {"tickets": audit.lacking_versions(ingest.rebuild_tickets(t("ticket_log")), t("ticket_store"), ["receipt_id"], "last_action_timestamp"),
+               "invoices": audit.lacking_versions(ingest.rebuild_invoices(t("invoice_log")), t("invoice_store"), INVOICE_KEY, "status_date")}
+    rows = lacking["tickets"].withColumn("source", F.lit("tickets")).unionByName(
+        lacking["invoices"].withColumn("source", F.lit("invoices")), allowMissingColumns=True)
+    return rows.select("source", "receipt_id", *INVOICE_KEY, "problem", "logged_version", "stored_version")
+
+
 # Receipt documents -----------------------------------------------------------
 
 def _now() -> dt.datetime:

@@ -299,3 +299,11 @@ def ticket_lines(tickets: DataFrame, links: DataFrame) -> DataFrame:
     return tickets.select("receipt_id", "ticket_number", "ticket_status", "total_amount",
                           "supplier", "supplier_duns", "buyer", "buyer_duns").join(
         numbers, "receipt_id", "left")
+
+
+def lacking_versions(logged: DataFrame, stored: DataFrame, key: list[str], version: str) -> DataFrame:
+    """Rows rebuilt from a log that the current table lacks (``missing``) or holds in an older version (``outdated``)."""
+    now = stored.select(*key, F.col(version).alias("stored_version"), F.lit(True).alias("_stored"))
+    problem = (F.when(F.col("_stored").isNull(), "missing").when(F.col("stored_version") < F.col("logged_version"), "outdated"))
+    return (logged.select(*key, F.col(version).alias("logged_version")).join(now, key, "left")
+            .select(*key, problem.alias("problem"), "logged_version", "stored_version").where(F.col("problem").isNotNull()))
