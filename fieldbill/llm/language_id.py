@@ -24,9 +24,9 @@ from fieldbill.llm.documents import documents, id_remainder
 from fieldbill.llm.textblocks import LOWER, Block, mix, text_blocks
 from fieldbill.llm.toxicity import LETTERS
 
-#: About so many documents of each language are learnt from, and so many languages at most.
+#: About so many documents are learnt from at most: of each language, and of all together.
 DOCUMENTS_PER_LANGUAGE = 800
-LANGUAGES = 200
+DOCUMENTS = 40_000
 ORDER = 4
 LEAD = ORDER - 1
 DISCOUNT = 0.75
@@ -173,15 +173,17 @@ def learn_languages(docs: DataFrame, may_learn: Column, per_language: int = DOCU
     """Models of the languages in ``lang``, fitted on the documents for which ``may_learn`` holds.
 
     About ``per_language`` documents of each language are used, chosen by a hash
-    of their ids.  Without any labelled text there are no models.
+    of their ids; fewer with very many languages, so that the sample stays
+    bounded, but every language has a document in it.  Without any labelled text
+    there are no models.
     """
     labelled = docs.where(may_learn & F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not sizes:
-        return None
-    rate = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["count"]))])
     drawn = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(1 << 20)) / (1 << 20)
-    sample = labelled.where(drawn < rate[F.col("lang")]).select("lang", F.col("text").cast("string").alias("text"))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.min(drawn).alias("first"))
+    each = min(per_language, DOCUMENTS / max(1, sizes.count()))
+    bounds = sizes.select("lang", F.greatest(F.lit(each) / F.col("size"), "first").alias("drawn_to"))
+    sample = (labelled.withColumn("drawn", drawn).select("lang", "drawn", F.col("text").cast("string").alias("text"))
+              .join(F.broadcast(bounds), "lang").where("drawn <= drawn_to").select("lang", "text"))
     fitted = sample.groupBy().applyInArrow(_fit, "models binary").collect()
     return pickle.loads(fitted[0]["models"]) if fitted else None
 

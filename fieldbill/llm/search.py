@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fieldbill.llm.documents import documents, one_by_one, stored
 from fieldbill.llm.textblocks import find_words, hash_words, text_blocks
 from fieldbill.llm.toxicity import LETTERS
+from fieldbill.sources.tables import read_table
 
 K1, B = 1.2, 0.75
 RESULTS = 10
@@ -173,3 +174,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents closest to each one whose id is divisible by 50, out of the whole ``documents`` table."""
     docs = documents(spark, tables_dir)
     return search_documents(docs, docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def answered_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for each text of the ``search_queries`` table, out of the whole ``documents`` table."""
+    return search_documents(documents(spark, tables_dir), read_table(spark, tables_dir, "search_queries"))

@@ -167,6 +167,17 @@ def test_languages(spark):
     assert all(found[i] == lang for i, _, lang in rows) and found[100] == found[101] == "und"
 
 
+def test_every_language_has_a_model(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "DOCUMENTS", 402)
+    names = {f"l{i:03}": ["".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(3)] for i in range(201)}
+    rows = [(1000 * copy + i, " ".join(RANDOM.choices(words, k=9)), lang) for copy in range(3) for i, (lang, words) in enumerate(names.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language_id.learn_languages(docs, F.col("doc_id") < 2000)
+    assert models.languages == sorted(names)
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, models).where("doc_id >= 2000").collect()}
+    assert np.mean([found[i] == lang for i, _, lang in rows if i >= 2000]) > 0.95
+
+
 def test_text_scores(docs):
     rows = {r.doc_id: r for r in interpolated_lm.score_texts(docs, F.coalesce(F.col("doc_id") == 8, F.lit(False))).collect()}
     assert rows[0].n_tokens == 1 and rows[4].n_tokens == len(PASSAGE.split()) + 1 and rows[8].held_out
