@@ -28,7 +28,7 @@ from fieldbill.operators import merge, normalize, quarantine
 from fieldbill.plans import ingest
 from fieldbill.schemas import TICKET_TABLE
 from fieldbill.session import prepare
-from fieldbill.streaming.updates import BatchRows, finish
+from fieldbill.streaming.updates import BatchRows, finish, limited
 
 ARCHIVE_UNIT = ["file_name", "position"]
 ARCHIVE_ORDER = ["file_time", "file_name", "position"]
@@ -40,9 +40,7 @@ def archive_file_stream(spark: SparkSession, source_dir: str,
     """Arriving archive files as ``(file_name, payload)`` rows, one per file."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("maxFileAge", NO_LATENESS_LIMIT))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(source_dir)
+    raw = limited(reader, max_files_per_trigger).load(source_dir)
     return raw.select(F.col("_metadata.file_name").alias("file_name"),
                       F.col("value").alias("payload"))
 

@@ -10,11 +10,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fieldbill.sources.tables import read_if_written
 
 
+#: A batch costs seconds whatever its size, so small files are taken by the thousands; their total size bounds memory.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
+def limited(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    """``reader`` taking at most that many files in a batch or, by default, ``BATCH_BYTES`` of files."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+
+
 class BatchRows:
     """A table stored as one ``batch=<id>`` folder per micro-batch."""
 

@@ -13,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 
 from fieldbill.plans import ingest
 from fieldbill.schemas import TICKET_DATA
-from fieldbill.streaming.tickets import TicketArchiveStream
+from fieldbill.streaming import updates
+from fieldbill.streaming.tickets import TicketArchiveStream, stream_archive_to_log
 
 from builders import tickets
 
@@ -150,3 +151,14 @@ def test_a_batch_writes_only_the_tickets_it_touches(spark):
     stream.run(folder, f"{out}/_checkpoint")
     assert [r.receipt_id for r in stream.changed.read().collect()] == ["K3"]
     assert stream.tickets().count() == 20
+
+
+@pytest.mark.parametrize("limit, batches", [(1, 3), (updates.BATCH_BYTES, 1)])
+def test_the_size_of_the_files_decides_how_many_a_batch_takes(spark, monkeypatch, limit, batches):
+    monkeypatch.setattr(updates, "BATCH_BYTES", limit)
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for day in (1, 2, 3):
+        _write(folder, f"S1-2025010{day}-000000.json", [_doc(f"R{day}", "2025-01-01T00:00:00Z", "APPROVED")])
+    log = stream_archive_to_log(spark, folder, out, f"{out}/_checkpoint")
+    assert sorted(r.receipt_id for r in log.collect()) == ["R1", "R2", "R3"]
+    assert len([name for name in os.listdir(f"{out}/rows") if name.startswith("batch=")]) == batches
