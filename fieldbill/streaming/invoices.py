@@ -21,7 +21,7 @@ from fieldbill.operators.parties import resolve_party_ids
 from fieldbill.schemas import INVOICE_DATA, INVOICE_KEY, INVOICE_TABLE
 from fieldbill.session import prepare, written
 from fieldbill.sources.workbooks import decode_uploads, read_workbook_rows, upload_tables
-from fieldbill.streaming.updates import BatchRows, finish
+from fieldbill.streaming.updates import BatchRows, finish, limited
 
 STATE_EXTRA = ["created_at", "last_updated"]
 NO_LATENESS_LIMIT = "36500d"
@@ -32,9 +32,7 @@ def upload_stream(spark: SparkSession, source_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.xlsx").option("maxFileAge", NO_LATENESS_LIMIT))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source_dir)
+    return limited(reader, max_files_per_trigger).load(source_dir)
 
 
 def _now() -> dt.datetime:
@@ -43,8 +41,8 @@ def _now() -> dt.datetime:
 
 def upload_rows(files: DataFrame, parties: DataFrame, as_of: dt.datetime
                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed invoice rows of decoded uploads, rejected files and violations."""
-    decoded = decode_uploads(files)
+    """Typed invoice rows of the uploads, rejected files and violations; each file is decoded once."""
+    decoded = written(decode_uploads(files), "decoded")
     tables, lines = upload_tables(decoded)
     rows, file_rejects = read_workbook_rows(tables, lines)
     typed = normalize.enforce_invoice_schema(normalize.normalize_invoices(rows))
