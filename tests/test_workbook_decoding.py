@@ -1,12 +1,14 @@
 """Decoding uploaded .xlsx reports.  The workbooks are made up for the test."""
 
+import datetime as dt
 import io
 import os
 import tempfile
 import zipfile
 
 from fieldbill.schemas import WORKBOOK_HEADERS
-from fieldbill.sources.workbooks import decode_xlsx, read_xlsx_uploads, upload_tables
+from fieldbill.sources.workbooks import _decode_batches, decode_xlsx, read_xlsx_uploads, upload_tables
+from fieldbill.streaming.invoices import upload_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -74,3 +76,25 @@ def test_uploads_become_file_and_line_tables(spark):
     got = {r.file_name: (r.has_criteria_sheet, r.has_results_sheet) for r in files.collect()}
     assert got == {"a.xlsx": (True, True), "b.xlsx": (False, True)}
     assert sorted(r.invoice_no for r in lines.collect()) == ["INV-1", "INV-2"]
+
+
+def _uploads(spark, folder):
+    for name in ("a", "b"):
+        (folder / f"{name}.xlsx").write_bytes(_xlsx([
+            ("Search Criteria", [("A1", "Supplier"), ("A2", "Acme")]),
+            ("Results", [("A1", next(iter(WORKBOOK_HEADERS))), ("A2", f"first {name}"), ("A3", f"second {name}")])]))
+    return spark.read.format("binaryFile").load(str(folder))
+
+
+def test_small_workbooks_are_decoded_into_one_frame(spark, tmp_path):
+    files = _uploads(spark, tmp_path).select("path", "modificationTime", "content").toPandas()
+    frame, = _decode_batches(iter([files[:1], files[1:]]))
+    assert sorted(zip(frame["file_name"], frame["row_no"])) == [("a.xlsx", 2), ("a.xlsx", 3), ("b.xlsx", 2), ("b.xlsx", 3)]
+
+
+def test_a_batch_of_uploads_is_decoded_once(spark, tmp_path):
+    parties = spark.createDataFrame([], "duns string, name string, party_type string")
+    rows, rejects, _ = upload_rows(_uploads(spark, tmp_path), parties, dt.datetime(2025, 1, 1))
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.xlsx").unlink()
+    assert rows.count() == 4 and rejects.count() == 0
