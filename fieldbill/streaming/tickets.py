@@ -27,7 +27,7 @@ from fieldbill.functions import split_list
 from fieldbill.operators import merge, normalize, quarantine
 from fieldbill.plans import ingest
 from fieldbill.schemas import TICKET_TABLE
-from fieldbill.session import prepare
+from fieldbill.session import prepare, written
 from fieldbill.streaming.updates import BatchRows, finish, limited
 
 ARCHIVE_UNIT = ["file_name", "position"]
@@ -76,8 +76,11 @@ class TicketArchiveStream:
                                         stamped=True, also={"numbers": numbers})
 
     def write_tickets(self, receipts: DataFrame, batch_id: int) -> None:
-        """Write the tickets and bridge pairs of the receipts that a batch's files name."""
-        receipts.persist()
+        """Write the tickets and bridge pairs of the receipts that a batch's files name.
+
+        The receipts are stored first: every other use of them would update and save the stream's state again.
+        """
+        receipts = written(receipts, "batch-receipts")
         arrival = receipts.schema["_first_arrival"].dataType
         before = F.struct(F.lit(0).alias("_b"), *[F.lit(None).cast(f.dataType).alias(f.name)
                                                   for f in arrival.fields[1:]])
@@ -93,7 +96,6 @@ class TicketArchiveStream:
             present = present.unionByName(earlier.drop("batch"))
         self.bridge.write(merge.add_absent_pairs(present, pairs.join(known, "receipt_id", "left_semi")),
                           batch_id)
-        receipts.unpersist()
 
     def write_parties(self, parties: DataFrame, batch_id: int) -> None:
         """Write the unregistered parties that a batch's files name, each as all files so far have it."""
