@@ -28,6 +28,7 @@ from fieldbill.operators import merge, normalize, quarantine
 from fieldbill.plans import ingest
 from fieldbill.schemas import TICKET_TABLE
 from fieldbill.session import prepare, written
+from fieldbill.sources.archive import documents_and_failures
 from fieldbill.streaming.updates import BatchRows, finish, limited
 
 ARCHIVE_UNIT = ["file_name", "position"]
@@ -105,9 +106,9 @@ class TicketArchiveStream:
             max_files_per_trigger: int | None = None) -> None:
         """Process every file present now, in batches, then stop (``availableNow``)."""
         files = archive_file_stream(self.spark, source_dir, max_files_per_trigger)
-        docs, file_rejects = ingest.archived_documents(files)
-        rejects = file_rejects.unionByName(quarantine.archived_document_rejects(
-            docs, normalize.document_rejections(docs)))
+        docs, _ = ingest.archived_documents(files)
+        rows = documents_and_failures(files)
+        rejects = quarantine.archive_rejects(rows, normalize.document_rejections(rows))
         writers = {
             "tickets": self.receipts(docs).writeStream.outputMode("update")
             .foreachBatch(self.write_tickets),

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from fieldbill.plans import ingest
 from fieldbill.schemas import TICKET_DATA
+from fieldbill.streaming import tickets as streaming_tickets
 from fieldbill.streaming import updates
 from fieldbill.streaming.tickets import TicketArchiveStream, stream_archive_to_log
 
@@ -153,6 +154,24 @@ def test_a_batch_writes_only_the_tickets_it_touches(spark):
     assert stream.tickets().count() == 20
 
 
+def test_a_batch_reads_each_file_once_and_saves_its_state_once(spark, monkeypatch):
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for name, docs in WAVES:
+        _write(folder, name, docs)
+    with open(os.path.join(folder, "S1-20250112-000000.json"), "w") as f:
+        f.write("[{")
+    queries = []
+    monkeypatch.setattr(streaming_tickets, "finish", lambda running: (queries.extend(running), updates.finish(running)))
+    stream = TicketArchiveStream(spark, out, *_empty_tables(spark), as_of=AS_OF)
+    stream.run(folder, f"{out}/_checkpoint")
+    batches = [p for query in queries for p in query.recentProgress if p["numInputRows"]]
+    assert [p["numInputRows"] for p in batches] == [5, 5, 5]
+    assert sorted(s["numRowsTotal"] for p in batches for s in p["stateOperators"]) == [2, 4]  # parties, receipts
+    assert {(r.unit, r.error, r.payload) for r in stream.rejects().collect()} == {
+        ("S1-20250112-000000.json", "payload is not a valid JSON array", "[{"),
+        *[(f"S1-20250105-000000.json:{i}", "unparsable:last_action_timestamp", None) for i in range(3)]}
+
+
 @pytest.mark.parametrize("limit, batches", [(1, 3), (updates.BATCH_BYTES, 1)])
 def test_the_size_of_the_files_decides_how_many_a_batch_takes(spark, monkeypatch, limit, batches):
     monkeypatch.setattr(updates, "BATCH_BYTES", limit)
