@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -190,6 +191,18 @@ def test_search_equals_scoring_every_document(docs):
     assert len(few) == 6 and set(few) == {r for r in all_found if r["rank"] <= 3}
 
 
+def test_a_search_through_many_shards_returns_the_best_only():
+    texts = [prose(700) for _ in range(40)]  # the same in each shard, so equal scores meet
+    shards = [next(search._index(iter([pa.record_batch({"doc_id": range(40 * i, 40 * i + 40), "text": texts})]))).to_pylist()[0] for i in (2, 0, 1)]
+    terms = sorted({int(t) for t in search.postings(pa.array([texts[7]]))[0].view("int64")})
+    asked = [{"query_id": q, "terms": terms, "worth": [1 + t % 97 / 9 for t in terms]} for q in (1, 2)]
+    kind = pa.list_(pa.struct({"query_id": pa.int64(), "terms": pa.list_(pa.int64()), "worth": pa.list_(pa.float64())}))
+    rows = [pa.record_batch({**{k: pa.array([v]) for k, v in s.items()}, "group": pa.array([0]), "queries": pa.array([asked], kind)}) for s in shards]
+    found = [r for batch in search._search(2, 700.0)(iter(rows)) for r in batch.to_pylist()]
+    assert [r["query_id"] for r in found] == [1, 1, 2, 2]
+    assert all(a["score"] == b["score"] and b["doc_id"] == a["doc_id"] + 40 < 80 for a, b in zip(found[::2], found[1::2], strict=True))
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_groups, exact_dedup.drop_exact_copies, near_dedup.near_groups, suffix_dedup.removed_repeats, suffix_dedup.drop_repeats,
     license_scan.scan_licenses, lambda d: word_bpe.encode_documents(d, f"{VOCABULARIES}/word_bpe_49k.json"),
